@@ -1,0 +1,54 @@
+-- The staff history after applying clean snapshot 1 to staff_history at its
+-- load time.  Written from the load rules, independently of the Spark code.
+WITH snap AS (
+    SELECT CAST(trim(id, ' ' || chr(9)) AS BIGINT) AS id, first_name, last_name, company, role
+    FROM staff_snapshots
+    WHERE snap_id = 1 AND regexp_full_match(trim(id, ' ' || chr(9)), '[0-9]{1,18}')
+),
+snap_rows AS (SELECT DISTINCT * FROM snap),
+snap_keys AS (SELECT id, count(*) AS n FROM snap_rows GROUP BY id),
+hist AS (SELECT DISTINCT * FROM staff_history),
+alone AS (
+    SELECT id FROM hist GROUP BY id
+    HAVING count(*) FILTER (WHERE flag IS NULL) > 0 OR count(*) FILTER (WHERE flag) > 1
+    UNION
+    SELECT id FROM snap_keys WHERE n > 1
+),
+clean AS (
+    SELECT r.* FROM snap_rows r JOIN snap_keys k USING (id)
+    WHERE k.n = 1 AND r.id NOT IN (SELECT id FROM alone)
+),
+load_time AS (SELECT as_of FROM snapshot_loads WHERE snap_id = 1),
+top_key AS (SELECT coalesce(max(sk_id), 0) AS m FROM staff_history),
+open_h AS (SELECT * FROM hist WHERE flag AND id NOT IN (SELECT id FROM alone)),
+labels AS (
+    SELECT coalesce(h.id, c.id) AS id,
+        CASE
+            WHEN h.id IS NOT NULL AND c.id IS NOT NULL
+                AND h.company IS NOT DISTINCT FROM c.company
+                AND h.role IS NOT DISTINCT FROM c.role THEN 'NOCHANGE'
+            WHEN c.id IS NULL THEN 'DELETE'
+            WHEN h.id IS NULL THEN 'INSERT'
+            ELSE 'UPDATE'
+        END AS action
+    FROM open_h h FULL OUTER JOIN clean c ON h.id = c.id
+),
+new_rows AS (
+    SELECT c.*, row_number() OVER (
+        ORDER BY CASE WHEN l.action = 'INSERT' THEN 0 ELSE 1 END, c.id) AS rn
+    FROM labels l JOIN clean c ON c.id = l.id
+    WHERE l.action IN ('INSERT', 'UPDATE')
+)
+SELECT * FROM hist WHERE flag = false
+UNION ALL
+SELECT * FROM hist WHERE id IN (SELECT id FROM alone) AND (flag IS NULL OR flag)
+UNION ALL
+SELECT h.* FROM open_h h JOIN labels l ON l.id = h.id WHERE l.action = 'NOCHANGE'
+UNION ALL
+SELECT h.id, h.first_name, h.last_name, h.company, h.role, h.sk_id, h.effective_date,
+    (SELECT as_of FROM load_time), false
+FROM open_h h JOIN labels l ON l.id = h.id WHERE l.action IN ('DELETE', 'UPDATE')
+UNION ALL
+SELECT id, first_name, last_name, company, role, CAST((SELECT m FROM top_key) + rn AS BIGINT),
+    (SELECT as_of FROM load_time), '9999-12-31 23:59:59', true
+FROM new_rows
