@@ -121,17 +121,6 @@ def validate_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return snapshot_report(snaps, "id", PAYLOAD[1:], "snap_id")
 
 
-def land_snapshot(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
-    """Land snapshot ``k`` as a typed source table; rejected rows go to quarantine."""
-    from versiontrail.plans.publish import land
-
-    snaps = table(spark, tables, "staff_snapshots")
-    from versiontrail.session import scratch_path
-
-    landed = land(snaps.where(q("snap_id") == F.lit(k)), scratch_path(spark, "staff-landing"))
-    return landed
-
-
 def late_rows_report(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot rows that landed more than a day after their snapshot time."""
     snaps = table(spark, tables, "staff_snapshots")

@@ -1,0 +1,60 @@
+"""A Parquet table that takes upserts by surrogate key without a full rewrite.
+
+Rows are stored partitioned by ``key div bucket_size``.  A merge rewrites
+only the partitions its rows fall in: each touched partition is read, its
+rows with a merged key are replaced and new rows added, the result is staged
+completely, and the touched partitions are then overwritten from staging
+with dynamic partition overwrite.  Untouched partitions are never rewritten.
+Merging the same rows twice leaves the table as after the first merge.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from versiontrail.session import scratch_path
+
+BUCKET = "sk_bucket"
+
+
+@dataclass
+class SkPartitionedTable:
+    spark: SparkSession
+    root: str
+    key: str = "sk_id"
+    bucket_size: int = 100_000
+
+    def _bucket(self):
+        return F.floor(F.col(self.key) / F.lit(self.bucket_size)).cast("bigint")
+
+    def create(self, df: DataFrame) -> None:
+        df.withColumn(BUCKET, self._bucket()).write.mode("errorifexists").partitionBy(
+            BUCKET
+        ).parquet(self.root)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).drop(BUCKET)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Replace rows with the same key by ``rows`` and add the others."""
+        columns = self.read().columns
+        incoming = rows.select(*columns).withColumn(BUCKET, self._bucket())
+        touched = incoming.select(BUCKET).distinct()
+        current = self.spark.read.parquet(self.root)
+        # The semi join on the partition column lets Spark prune partitions.
+        kept = current.join(touched, BUCKET, "left_semi").join(
+            incoming.select(self.key), self.key, "left_anti"
+        )
+        merged = kept.unionByName(incoming)
+        staging = scratch_path(self.spark, "merge-staging")
+        merged.write.partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.root)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
