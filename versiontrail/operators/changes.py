@@ -35,6 +35,7 @@ from versiontrail.spec import (
 N_OPEN = "__vt_n_open"
 N_NULL_FLAG = "__vt_n_null_flag"
 N_ROWS = "__vt_n_rows"
+MIN_SK = "__vt_min_sk"
 
 
 def q(name: str) -> Column:
@@ -54,6 +55,7 @@ def open_side(history: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> D
         {
             N_OPEN: F.count(F.when(q(spec.flag), 1)).over(w),
             N_NULL_FLAG: F.count(F.when(q(spec.flag).isNull(), 1)).over(w),
+            MIN_SK: F.min(q(spec.sk)).over(w),
         }
     )
 
@@ -127,7 +129,7 @@ def label_changes(
     types = {f.name: f.dataType for f in snapshot.schema.fields}
     h = open_side(history.select(*[q(c) for c in hist_cols]), spec, dedupe_history)
     h = h.select(
-        *[q(c).alias(c + HISTORY_SUFFIX) for c in hist_cols], q(N_OPEN), q(N_NULL_FLAG)
+        *[q(c).alias(c + HISTORY_SUFFIX) for c in hist_cols], q(N_OPEN), q(N_NULL_FLAG), q(MIN_SK)
     )
     s = snapshot_side(snapshot, spec, payload)
     s = s.select(*[q(c).alias(c + CURRENT_SUFFIX) for c in payload], q(N_ROWS))
@@ -206,3 +208,26 @@ def left_alone_keys(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
         F.coalesce(q(k + HISTORY_SUFFIX), q(k + CURRENT_SUFFIX)).alias(k) for k in spec.keys
     ]
     return changes.where(q(spec.action) == F.lit(SKIPPED)).select(*key_cols).distinct()
+
+
+def change_metrics(spec: DimensionSpec) -> list[Column]:
+    """Aggregates gathered while a change set is written.
+
+    Per action, the number of keys (a left-alone key with several history rows
+    is counted at the row holding its smallest surrogate key); the number of
+    left-alone history rows; and snapshot rows with a null key.
+    """
+    a = q(spec.action)
+    has_history = q(spec.keys[0] + HISTORY_SUFFIX).isNotNull()
+    first_of_key = ~has_history | q(spec.sk + HISTORY_SUFFIX).eqNullSafe(q(MIN_SK))
+    null_key = None
+    for k in spec.keys:
+        term = q(k + CURRENT_SUFFIX).isNull()
+        null_key = term if null_key is None else null_key | term
+    out = [
+        F.count(F.when((a == F.lit(x)) & (first_of_key if x == SKIPPED else F.lit(True)), 1)).alias(x)
+        for x in (NOCHANGE, INSERT, UPDATE, DELETE, SKIPPED)
+    ]
+    out.append(F.count(F.when((a == F.lit(SKIPPED)) & has_history, 1)).alias("skipped_rows"))
+    out.append(F.count(F.when(q(N_ROWS).isNotNull() & null_key, 1)).alias("null_keys"))
+    return out

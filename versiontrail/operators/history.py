@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versiontrail.functions.columns import as_of_text, stamp_closed, stamp_open
+from pyspark.sql import Observation
+
 from versiontrail.operators.changes import (
     N_ROWS,
+    change_metrics,
     label_changes,
     q,
     snapshot_side,
@@ -27,7 +30,6 @@ from versiontrail.operators.changes import (
 from versiontrail.operators.keys import dense_number, history_bounds
 from versiontrail.session import materialize
 from versiontrail.spec import (
-    ACTIONS,
     CURRENT_SUFFIX,
     DELETE,
     HISTORY_SUFFIX,
@@ -76,8 +78,14 @@ def initial_load(
         payload = snapshot.columns
     check_spec(payload, None, spec)
     rows = snapshot_side(snapshot, spec, payload).where(q(N_ROWS) == 1)
-    rows = materialize(rows.select(*[q(c) for c in payload]))
-    numbered = dense_number(rows, list(spec.keys), spec.sk, offset=0)
+    observed = Observation("first_load")
+    rows = materialize(
+        rows.select(*[q(c) for c in payload]),
+        observed,
+        [F.count(F.lit(1)).alias("n")],
+        name="first-load",
+    )
+    numbered = dense_number(rows, list(spec.keys), spec.sk, offset=0, n=int(observed.get["n"]))
     return stamp_open(numbered, spec, as_of).select(*[q(c) for c in spec.history_columns(payload)])
 
 
@@ -152,7 +160,11 @@ class Transition:
             F.when(q(self.spec.action) == F.lit(INSERT), 0).otherwise(1).alias(ORDER_GROUP),
         )
         numbered = dense_number(
-            new, [ORDER_GROUP, *self.spec.keys], self.spec.sk, offset=self.max_sk_before
+            new,
+            [ORDER_GROUP, *self.spec.keys],
+            self.spec.sk,
+            offset=self.max_sk_before,
+            n=self.counts.get(INSERT, 0) + self.counts.get(UPDATE, 0),
         )
         return stamp_open(numbered, self.spec, self.as_of).select(*[q(c) for c in self.columns])
 
@@ -193,32 +205,6 @@ class Transition:
         )
 
 
-def summarize(changes: DataFrame, spec: DimensionSpec) -> dict:
-    """Distinct keys per action, and the number of snapshot rows with a null key."""
-    key = F.struct(
-        *[F.coalesce(q(k + HISTORY_SUFFIX), q(k + CURRENT_SUFFIX)) for k in spec.keys]
-    )
-    null_key = None
-    for k in spec.keys:
-        term = q(k + CURRENT_SUFFIX).isNull()
-        null_key = term if null_key is None else null_key | term
-    rows = (
-        changes.groupBy(q(spec.action).alias("a"))
-        .agg(
-            F.count_distinct(key).alias("n"),
-            F.count(F.when(q(N_ROWS).isNotNull() & null_key, 1)).alias("null_keys"),
-        )
-        .collect()
-    )
-    counts = {a: 0 for a in ACTIONS}
-    null_keys = 0
-    for r in rows:
-        counts[r["a"]] = int(r["n"])
-        null_keys += int(r["null_keys"])
-    counts["__null_keys"] = null_keys
-    return counts
-
-
 def check_as_of(as_of: str, latest_change: str | None) -> None:
     """Refuse a load time before the newest change already recorded."""
     if latest_change is not None and as_of < latest_change:
@@ -248,11 +234,15 @@ def apply_snapshot(
     check_drift(snapshot.columns, payload)
     max_sk, latest = bounds if bounds is not None else history_bounds(history, spec)
     check_as_of(as_of, latest)
+    observed = Observation("changes")
     changes = materialize(
-        label_changes(history, snapshot, spec, payload, dedupe_history=dedupe_history)
+        label_changes(history, snapshot, spec, payload, dedupe_history=dedupe_history),
+        observed,
+        change_metrics(spec),
+        name="changes",
     )
-    counts = summarize(changes, spec)
-    if counts.pop("__null_keys"):
+    counts = {k: int(v) for k, v in observed.get.items()}
+    if counts.pop("null_keys"):
         raise DimensionError("the snapshot holds rows with a null key")
     kept = closed_versions(history, spec)
     if dedupe_history:

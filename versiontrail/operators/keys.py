@@ -24,7 +24,7 @@ ROWS_PER_RANGE = 2_000_000
 SAMPLES_PER_RANGE = 50
 # Upper bound on ranges, which bounds both the sample and the per-range counts
 # that reach the driver.
-MAX_RANGES = 20_000
+MAX_RANGES = 4_096
 
 
 def max_surrogate_key(history: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -76,6 +76,7 @@ def dense_number(
     rows_per_range: int = ROWS_PER_RANGE,
     samples_per_range: int = SAMPLES_PER_RANGE,
     seed: int = 17,
+    n: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = offset + rank of each row in ascending ``order``, ranks 1..n.
 
@@ -83,9 +84,11 @@ def dense_number(
     ranks) and hold no nulls.  ``df`` is evaluated several times (a count, a
     sample, per-range counts, the numbering), so it must give the same rows
     each time: pass a checkpointed frame or a file scan, never one built from
-    nondeterministic expressions.
+    nondeterministic expressions.  ``n``, the number of rows, saves a count
+    when the caller already knows it.
     """
-    n = df.count()
+    if n is None:
+        n = df.count()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast(T.LongType()))
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from versiontrail.functions.columns import as_of_text
@@ -26,8 +26,12 @@ from versiontrail.operators.history import (
 )
 from versiontrail.operators.keys import history_bounds
 from versiontrail.session import materialize
+from versiontrail.operators.changes import q
 from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec
 
+# Marks the rows of a chain's state that the load closed.
+PART = "__vt_closed_now"
+
 
 @dataclass
 class Chain:
@@ -62,9 +66,12 @@ def closed_versions_condition(spec: DimensionSpec) -> Column:
 
 def start_chain_from_snapshot(snapshot: DataFrame, spec: DimensionSpec, as_of) -> Chain:
     """Begin a chain with a first load of ``snapshot``."""
-    first = materialize(initial_load(snapshot, spec, as_of))
+    observed = Observation("first")
+    first = materialize(
+        initial_load(snapshot, spec, as_of), observed, [F.count(F.lit(1)).alias("n")], name="first"
+    )
     columns = first.columns
-    n = first.count()
+    n = int(observed.get["n"])
     empty = first.limit(0)
     return Chain(
         spec,
@@ -87,10 +94,19 @@ def advance(chain: Chain, snapshot: DataFrame, as_of) -> Transition:
         dedupe_history=False,
         bounds=(chain.max_sk, chain.latest_change),
     )
-    closed_now = materialize(t.closed_now.select(*chain.columns))
-    active = materialize(t.active.select(*chain.columns))
-    chain.closed_parts.append(closed_now)
-    chain.active = active
+    # One write holds both the rows this load closed and the new active part.
+    state = materialize(
+        union_all(
+            [
+                t.closed_now.withColumn(PART, F.lit(True)),
+                t.active.withColumn(PART, F.lit(False)),
+            ],
+            chain.columns + [PART],
+        ),
+        name="chain-state",
+    )
+    chain.closed_parts.append(state.where(q(PART)).drop(PART))
+    chain.active = state.where(~q(PART)).drop(PART)
     chain.max_sk = t.max_sk_after
     if any(t.counts.get(a, 0) for a in (INSERT, UPDATE, DELETE)):
         chain.latest_change = t.as_of

@@ -37,11 +37,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/versiontrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back from there.
+def materialize(df: DataFrame, observation=None, metrics=None, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
 
     Later actions read the files instead of recomputing the plan, every action
-    sees the same rows, and the lineage stops here.
+    sees the same rows, and the lineage stops here.  Parquet keeps the table
+    columnar, so later passes read only the columns they use.  When
+    ``observation`` and ``metrics`` are given, the metrics are computed during
+    the same write (no extra pass over the data).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    if observation is not None:
+        df = df.observe(observation, *metrics)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from versiontrail.operators.changes import q
 # One field: a quoted run ending at a comma or the end of the line, or any
 # run of characters other than a comma.  The two quoted alternatives cannot
 # both match a character, so matching never backtracks.
-FIELD = '(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+FIELD = '(?:^|,)("(?:[^"]|"")*"(?=,|\\z)|[^,]*)'
 # The byte-order mark U+FEFF that some editors put before line 1.
 BOM = "\ufeff"
 
