@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from versiontrail.spec import DimensionSpec
 
-# Rows numbered by one task; more rows than this are split into ranges.
+# Most rows numbered by one task; more rows than this are split into ranges.
 ROWS_PER_RANGE = 2_000_000
+# Fewest rows worth a range of their own.  Below twice this many rows the
+# numbering runs in one task; above, there are about two ranges per core.
+MIN_ROWS_PER_RANGE = 256
 # Sampled keys per range when choosing range boundaries.
 SAMPLES_PER_RANGE = 50
 # Upper bound on ranges, which bounds both the sample and the per-range counts
@@ -73,7 +76,7 @@ def dense_number(
     order: list[str],
     out: str,
     offset: int = 0,
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     samples_per_range: int = SAMPLES_PER_RANGE,
     seed: int = 17,
     n: int | None = None,
@@ -91,6 +94,9 @@ def dense_number(
         n = df.count()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast(T.LongType()))
+    if rows_per_range is None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        rows_per_range = min(ROWS_PER_RANGE, max(MIN_ROWS_PER_RANGE, math.ceil(n / (2 * cores))))
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     fields = {f.name: f.dataType for f in df.schema.fields}
     key = F.struct(*[F.col(f"`{c}`") for c in order])
