@@ -99,6 +99,8 @@ def test_staged_and_resumed_publishes_match_the_series(spark, tiny):
     assert model.bag(staged, HIST_COLS) == model.bag(three, HIST_COLS)
     resumed = staff_publish.resume_interrupted_publish(spark, tiny).collect()
     assert model.bag(resumed, HIST_COLS) == model.bag(two, HIST_COLS)
+    concurrent = staff_publish.concurrent_dimension_loads(spark, tiny).collect()
+    assert model.bag(concurrent, HIST_COLS) == model.bag(three, HIST_COLS)
 
 
 def test_assignment_series_matches_model(spark, tiny):

@@ -128,3 +128,16 @@ def test_jdbc_options_for_range_reads_and_staged_writes(spark):
         store.read_options(partition_column="sk_id")
     w = store.write_options("public.staff_dim_staging")
     assert w["batchsize"] == "500" and w["truncate"] == "false"
+
+
+def test_two_writers_cannot_commit_the_same_version(spark):
+    from versiontrail.sources.files import ConcurrentPublish
+
+    store = VersionedFolder(spark, scratch_path(spark, "test-store"))
+    store.publish(spark.createDataFrame(ROWS[:1], HIST), label="1")
+    a = store.stage(spark.createDataFrame(ROWS[:2], HIST), label="2")
+    b = store.stage(spark.createDataFrame(ROWS, HIST), label="2")
+    store.publish_staged(a, version=2)
+    with pytest.raises(ConcurrentPublish):
+        store.publish_staged(b, version=2)
+    assert store.read().count() == 2

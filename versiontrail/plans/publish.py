@@ -177,3 +177,62 @@ def load_into_store(store, snapshot: DataFrame, spec: DimensionSpec, as_of: str,
         new = initial_load(snapshot, spec, as_of)
     store.overwrite(new)
     return store.read()
+
+
+def concurrent_loads(
+    store: VersionedFolder,
+    steps: list[LoadStep],
+    spec: DimensionSpec,
+    wait_seconds: float = 0.2,
+    timeout_seconds: float = 3600.0,
+) -> VersionedFolder:
+    """Several writers, one per step, loading the same dimension at once.
+
+    Each writer waits until the newest committed version is the one its
+    snapshot follows, applies its snapshot to that version, stages the result
+    and commits it with an exclusive create of the next version number.  If
+    another writer committed first, it rebases and tries again, and a writer
+    whose snapshot is already published stops.  The commit marker is the only
+    synchronisation, so the writers may run in separate jobs or processes.
+    """
+    import time
+
+    from pyspark import InheritableThread
+
+    from versiontrail.sources.files import ConcurrentPublish
+
+    errors: list[BaseException] = []
+    deadline = time.time() + timeout_seconds
+
+    def writer(step: LoadStep) -> None:
+        try:
+            while time.time() < deadline and not errors:
+                latest = store.latest()
+                done = -1 if latest is None else int(latest.get("label") or 0)
+                if step.label <= done:
+                    return
+                if step.label != done + 1:
+                    time.sleep(wait_seconds)
+                    continue
+                history = store._read_version(latest)
+                t = apply_snapshot(history, step.snapshot, spec, step.as_of)
+                expected = latest["rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
+                staged = store.stage(t.history(), label=str(step.label))
+                try:
+                    store.publish_staged(staged, expected_rows=expected, version=latest["version"] + 1)
+                    return
+                except ConcurrentPublish:
+                    continue
+            if not errors:
+                raise TimeoutError(f"load {step.label} did not publish in time")
+        except BaseException as e:
+            errors.append(e)
+
+    threads = [InheritableThread(target=writer, args=(s,)) for s in steps]
+    for th in threads:
+        th.start()
+    for th in threads:
+        th.join()
+    if errors:
+        raise errors[0]
+    return store

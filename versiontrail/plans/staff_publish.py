@@ -107,3 +107,14 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "staff-csv")
     write_csv(history, path)
     return csv_read(spark, path, history.schema)
+
+
+def concurrent_dimension_loads(spark: SparkSession, tables: str) -> DataFrame:
+    """Snapshots 1, 2 and 3 loaded by three writers at once into one history."""
+    from versiontrail.plans.publish import concurrent_loads
+
+    store = new_store(spark, "staff-concurrent")
+    history = table(spark, tables, "staff_history").distinct()
+    store.publish(history, label="0")
+    concurrent_loads(store, _steps(spark, tables, [3, 1, 2]), STAFF)
+    return store.read()

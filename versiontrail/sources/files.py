@@ -1,13 +1,14 @@
 """File stores: plain tables, headed CSV, and a versioned history folder.
 
 `VersionedFolder` is how a history is published safely to files.  Each new
-history is first written completely to a staging folder with a manifest of
-its row count; publishing moves it to ``versions/<n>`` and then writes the
-commit marker ``_commits/<n>``.  Readers take the newest committed version,
-so they see the old history or the new one, never a half-written one.  A
-stop at any point leaves either an unpublished staging folder (which
-`VersionedFolder.recover` publishes when complete) or a committed version.
-Nothing is ever deleted: older versions stay until their owner removes them.
+history is first written completely to its own staging folder, then a
+manifest with its row count is written next to it.  Publishing writes the
+commit marker ``_commits/<n>``, which names the staged folder, with an
+atomic create-if-absent.  Readers take the newest committed version, so they
+see the old history or the new one, never a half-written one.  Two writers
+racing for the same version number cannot both win: the loser gets
+`ConcurrentPublish` and can rebase onto the new version.  Nothing is moved
+or deleted; older versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -111,12 +112,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s, jvm = _fs(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+class ConcurrentPublish(RuntimeError):
+    """Another writer committed the version this writer tried to commit."""
+
+
+def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` holding ``text`` unless it exists; False when it already did."""
+    fs, p, jvm = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Exception as e:
+        if "FileAlreadyExists" in str(e) or fs.exists(p):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
 
 
 @dataclass
@@ -145,11 +158,13 @@ class VersionedFolder:
         rec = self.latest()
         if rec is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        path = f"{self.root}/versions/{rec['version']:09d}"
-        reader = self.spark.read.option("basePath", path)
+        return self._read_version(rec, schema)
+
+    def _read_version(self, rec: dict, schema: T.StructType | None = None) -> DataFrame:
+        path = f"{rec['path']}/data"
         if schema is None:
             schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        df = reader.schema(schema).parquet(path)
+        df = self.spark.read.option("basePath", path).schema(schema).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
     def stage(self, df: DataFrame, label: str | None = None) -> str:
@@ -168,18 +183,26 @@ class VersionedFolder:
         write_text(self.spark, f"{staging}/_MANIFEST", json.dumps(manifest))
         return staging
 
-    def publish_staged(self, staging: str, expected_rows: int | None = None) -> dict:
-        """Verify a staged result, move it into ``versions`` and commit it."""
+    def publish_staged(
+        self, staging: str, expected_rows: int | None = None, version: int | None = None
+    ) -> dict:
+        """Verify a staged result and commit it as the next version.
+
+        ``version`` is the version this writer expects to create (by default
+        the one after the newest); if another writer created it first,
+        `ConcurrentPublish` is raised and nothing is committed.
+        """
         manifest = json.loads(read_text(self.spark, f"{staging}/_MANIFEST"))
         if expected_rows is not None and manifest["rows"] != expected_rows:
             raise RuntimeError(
                 f"staged rows {manifest['rows']} differ from the expected {expected_rows}"
             )
-        commits = self._commits()
-        version = (commits[-1] + 1) if commits else 1
-        _rename(self.spark, f"{staging}/data", f"{self.root}/versions/{version:09d}")
-        record = {**manifest, "version": version}
-        write_text(self.spark, f"{self.root}/_commits/{version:09d}", json.dumps(record))
+        if version is None:
+            commits = self._commits()
+            version = (commits[-1] + 1) if commits else 1
+        record = {**manifest, "version": version, "path": staging}
+        if not create_exclusive(self.spark, f"{self.root}/_commits/{version:09d}", json.dumps(record)):
+            raise ConcurrentPublish(f"version {version} of {self.root} was committed by another writer")
         return record
 
     def publish(self, df: DataFrame, label: str | None = None, expected_rows: int | None = None) -> dict:
@@ -187,11 +210,16 @@ class VersionedFolder:
         return self.publish_staged(self.stage(df, label), expected_rows)
 
     def pending(self) -> list[str]:
-        """Staging folders left by a stop before their publish, complete ones only."""
+        """Complete staging folders that no commit names (a stop before publish)."""
+        committed = set()
+        for n in self._commits():
+            committed.add(json.loads(read_text(self.spark, f"{self.root}/_commits/{n:09d}"))["path"])
         out = []
         for name in list_names(self.spark, f"{self.root}/_staging"):
             path = f"{self.root}/_staging/{name}"
-            if path_exists(self.spark, f"{path}/_MANIFEST") and path_exists(self.spark, f"{path}/data"):
+            if path in committed:
+                continue
+            if path_exists(self.spark, f"{path}/_MANIFEST"):
                 out.append(path)
         return out
 
@@ -204,7 +232,9 @@ class VersionedFolder:
         simply run again.
         """
         done = []
-        for path in self.pending():
+        for path in sorted(self.pending(), key=lambda p: _label_key(
+            json.loads(read_text(self.spark, f"{p}/_MANIFEST")).get("label")
+        )):
             manifest = json.loads(read_text(self.spark, f"{path}/_MANIFEST"))
             latest = self.latest()
             if latest is not None and _label_key(manifest.get("label")) <= _label_key(latest.get("label")):
