@@ -1,7 +1,6 @@
 """Stores: versioned folders, merges by key, named sources, CSV round trips."""
 
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

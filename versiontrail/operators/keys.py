@@ -53,6 +53,36 @@ def history_bounds(history: DataFrame, spec: DimensionSpec) -> tuple[int, str |
     return int(row["m"]), row["latest"]
 
 
+# Types whose Spark ordering Python can reproduce, for sorting a sample.
+_PY_ORDERED = (
+    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DecimalType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType,
+)
+
+
+def _spark_order_key(value):
+    """Sort key agreeing with Spark's ascending order (nulls first, NaN last,
+    text by UTF-8 bytes)."""
+    if value is None:
+        return (0, 0)
+    if isinstance(value, float) and value != value:
+        return (2, 0)
+    if isinstance(value, str):
+        return (1, value.encode("utf-8"))
+    return (1, value)
+
+
+def _sorted_sample(df: DataFrame, order: list[str], fraction: float, seed: int) -> list:
+    sample = df.select(*[F.col(f"`{c}`") for c in order]).sample(
+        withReplacement=False, fraction=fraction, seed=seed
+    )
+    types = [df.schema[c].dataType for c in order]
+    if all(isinstance(t, _PY_ORDERED) for t in types):
+        rows = sample.collect()
+        return sorted(rows, key=lambda r: tuple(_spark_order_key(v) for v in r))
+    return sample.orderBy(*order).collect()
+
+
 def _literal(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
@@ -105,12 +135,7 @@ def dense_number(
         offsets = [0]
     else:
         fraction = min(1.0, samples_per_range * n_ranges / n)
-        sample = (
-            df.select(*[F.col(f"`{c}`") for c in order])
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*order)
-            .collect()
-        )
+        sample = _sorted_sample(df, order, fraction, seed)
         step = len(sample) / n_ranges
         picked = []
         for i in range(1, n_ranges):

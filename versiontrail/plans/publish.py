@@ -23,7 +23,7 @@ from versiontrail.operators.snapshots import CLEAN, classify_rows
 from versiontrail.session import materialize, scratch_path
 from versiontrail.sources.catalog import exists as listing_exists
 from versiontrail.sources.files import VersionedFolder, read_table, write_table
-from versiontrail.spec import INSERT, UPDATE, DimensionSpec, check_drift, check_spec
+from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec, check_drift, check_spec
 
 
 def land(
@@ -59,8 +59,45 @@ def land(
     return read_table(snapshot_rows.sparkSession, f"{root}/source")
 
 
-def _distinct_rows(df: DataFrame) -> int:
-    return df.distinct().count()
+def history_meta(history: DataFrame, spec: DimensionSpec) -> dict:
+    """What the next load needs to know of a copy-free history, from one pass."""
+    from versiontrail.operators.keys import history_bounds
+
+    max_sk, latest = history_bounds(history, spec)
+    return {"copy_free": True, "max_sk": max_sk, "latest_change": latest}
+
+
+def next_meta(meta: dict, t) -> dict:
+    """Bounds after a load: keys grow by the new versions; the newest change
+    is this load's time when it changed anything."""
+    changed = any(t.counts.get(a, 0) for a in (INSERT, UPDATE, DELETE))
+    return {
+        "copy_free": True,
+        "max_sk": t.max_sk_after,
+        "latest_change": t.as_of if changed else meta.get("latest_change"),
+    }
+
+
+def publish_first(store: VersionedFolder, history: DataFrame, spec: DimensionSpec, label: str = "0") -> dict:
+    """Publish a stored history, copies removed once, as the base of later loads."""
+    clean = history.distinct()
+    return store.publish(clean, label=label, meta=history_meta(clean, spec))
+
+
+def apply_to_version(store: VersionedFolder, rec: dict, step: "LoadStep", spec: DimensionSpec):
+    """Apply one step to a committed version, using what its manifest records."""
+    meta = rec.get("meta") or {}
+    history = store._read_version(rec)
+    bounds = None
+    if meta.get("copy_free"):
+        bounds = (int(meta["max_sk"]), meta.get("latest_change"))
+    t = apply_snapshot(
+        history, step.snapshot, spec, step.as_of, dedupe_history=not meta.get("copy_free"), bounds=bounds
+    )
+    expected = rec["rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
+    if not meta.get("copy_free"):
+        expected = None
+    return t, expected, next_meta(meta, t)
 
 
 @dataclass
@@ -84,10 +121,12 @@ def run_loads(
     result to staging, checks the staged row count against the count the load
     implies, and only then commits it.  With an empty store and
     ``first_history`` given, that history is published first (label 0).
+    Published histories are copy-free, so later loads neither de-duplicate
+    the history nor scan it for its largest key.
     """
     store.recover()
     if not store.exists() and first_history is not None:
-        store.publish(first_history, label="0", expected_rows=first_history.count())
+        publish_first(store, first_history, spec)
     for step in steps:
         latest = store.latest()
         done = -1 if latest is None else int(latest.get("label") or 0)
@@ -95,14 +134,10 @@ def run_loads(
             continue
         if latest is None:
             new = initial_load(step.snapshot, spec, step.as_of)
-            staged = store.stage(new, label=str(step.label))
-            store.publish_staged(staged)
+            store.publish(new, label=str(step.label), meta=history_meta(new, spec))
             continue
-        history = store.read()
-        prev_rows = _distinct_rows(history) if int(latest["label"] or 0) == 0 else latest["rows"]
-        t = apply_snapshot(history, step.snapshot, spec, step.as_of, dedupe_history=True)
-        expected = prev_rows + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
-        staged = store.stage(t.history(), label=str(step.label))
+        t, expected, meta = apply_to_version(store, latest, step, spec)
+        staged = store.stage(t.history(), label=str(step.label), meta=meta)
         store.publish_staged(staged, expected_rows=expected)
     return store
 
@@ -140,15 +175,16 @@ def load_dimension(
     landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
     if found:
         write_table(history_checks(stored_history, spec), f"{work}/history_checks")
+        checks = {
+            r["check"]: r["n"] for r in read_table(spark, f"{work}/history_checks").collect()
+        }
         # Conflicting keys must reach the load to be left alone, so the load
         # reads every row with a valid key, not only the landed clean rows.
         typed = snapshot_rows.select(
             parse_key(q(spec.keys[0])).alias(spec.keys[0]), *[q(c) for c in payload[1:]]
         ).where(q(spec.keys[0]).isNotNull())
         t = apply_snapshot(stored_history, typed, spec, as_of)
-        expected = (
-            _distinct_rows(stored_history) + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
-        )
+        expected = checks["distinct_rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
         new = t.history()
     else:
         new = materialize(initial_load(landed, spec, as_of, payload))
@@ -214,10 +250,8 @@ def concurrent_loads(
                 if step.label != done + 1:
                     time.sleep(wait_seconds)
                     continue
-                history = store._read_version(latest)
-                t = apply_snapshot(history, step.snapshot, spec, step.as_of)
-                expected = latest["rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
-                staged = store.stage(t.history(), label=str(step.label))
+                t, expected, meta = apply_to_version(store, latest, step, spec)
+                staged = store.stage(t.history(), label=str(step.label), meta=meta)
                 try:
                     store.publish_staged(staged, expected_rows=expected, version=latest["version"] + 1)
                     return

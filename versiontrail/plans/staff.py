@@ -36,7 +36,6 @@ from versiontrail.spec import (
     DELETE,
     INSERT,
     NOCHANGE,
-    SKIPPED,
     UPDATE,
     DimensionSpec,
     drift,

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot
-from versiontrail.plans.publish import LoadStep, land, load_dimension, new_store, run_loads
+from versiontrail.plans.publish import (
+    LoadStep,
+    apply_to_version,
+    land,
+    load_dimension,
+    new_store,
+    publish_first,
+    run_loads,
+)
 from versiontrail.plans.staff import (
     HISTORY_COLUMNS,
-    PAYLOAD,
     STAFF,
     load_times,
     table,
@@ -69,11 +76,10 @@ def resume_interrupted_publish(spark: SparkSession, tables: str) -> DataFrame:
     loads snapshot 2.
     """
     store = new_store(spark, "staff-resume")
-    history = table(spark, tables, "staff_history")
-    store.publish(history, label="0", expected_rows=history.count())
+    publish_first(store, table(spark, tables, "staff_history"), STAFF)
     first = _steps(spark, tables, [1])[0]
-    t = apply_snapshot(store.read(), first.snapshot, STAFF, first.as_of)
-    store.stage(t.history(), label="1")
+    t, _, meta = apply_to_version(store, store.latest(), first, STAFF)
+    store.stage(t.history(), label="1", meta=meta)
     run_loads(store, _steps(spark, tables, [1, 2]), STAFF)
     return store.read()
 
@@ -114,7 +120,6 @@ def concurrent_dimension_loads(spark: SparkSession, tables: str) -> DataFrame:
     from versiontrail.plans.publish import concurrent_loads
 
     store = new_store(spark, "staff-concurrent")
-    history = table(spark, tables, "staff_history").distinct()
-    store.publish(history, label="0")
+    publish_first(store, table(spark, tables, "staff_history"), STAFF)
     concurrent_loads(store, _steps(spark, tables, [3, 1, 2]), STAFF)
     return store.read()

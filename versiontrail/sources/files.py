@@ -167,11 +167,12 @@ class VersionedFolder:
         df = self.spark.read.option("basePath", path).schema(schema).parquet(path)
         return df.select(*[f.name for f in schema.fields])
 
-    def stage(self, df: DataFrame, label: str | None = None) -> str:
+    def stage(self, df: DataFrame, label: str | None = None, meta: dict | None = None) -> str:
         """Write ``df`` completely to a new staging folder, then its manifest.
 
         The manifest records the row count found in the written files, so a
-        staged result can later be verified without recomputing it.
+        staged result can later be verified without recomputing it, and any
+        ``meta`` the writer wants the next reader to know.
         """
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
@@ -179,7 +180,7 @@ class VersionedFolder:
             writer = writer.partitionBy(self.partition)
         writer.parquet(f"{staging}/data")
         rows = self.spark.read.schema(df.schema).parquet(f"{staging}/data").count()
-        manifest = {"rows": rows, "label": label, "schema": df.schema.json()}
+        manifest = {"rows": rows, "label": label, "schema": df.schema.json(), "meta": meta or {}}
         write_text(self.spark, f"{staging}/_MANIFEST", json.dumps(manifest))
         return staging
 
@@ -205,9 +206,15 @@ class VersionedFolder:
             raise ConcurrentPublish(f"version {version} of {self.root} was committed by another writer")
         return record
 
-    def publish(self, df: DataFrame, label: str | None = None, expected_rows: int | None = None) -> dict:
+    def publish(
+        self,
+        df: DataFrame,
+        label: str | None = None,
+        expected_rows: int | None = None,
+        meta: dict | None = None,
+    ) -> dict:
         """Stage ``df`` and publish it as the newest committed version."""
-        return self.publish_staged(self.stage(df, label), expected_rows)
+        return self.publish_staged(self.stage(df, label, meta), expected_rows)
 
     def pending(self) -> list[str]:
         """Complete staging folders that no commit names (a stop before publish)."""

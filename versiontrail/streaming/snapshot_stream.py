@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
-from versiontrail.operators.history import apply_snapshot
 from versiontrail.sources.files import VersionedFolder, list_names, path_exists, read_text, write_text
 from versiontrail.spec import ACTIONS, DimensionSpec
 
@@ -92,7 +91,9 @@ class SnapshotStreamLoader:
 
     def _applied(self) -> int:
         if not self.history.exists():
-            self.history.publish(self.base_history, label="0")
+            from versiontrail.plans.publish import publish_first
+
+            publish_first(self.history, self.base_history, self.spec)
         return int(self.history.latest()["label"])
 
     def on_time_rows(self, k: int) -> DataFrame:
@@ -137,14 +138,17 @@ class SnapshotStreamLoader:
                 parse_key(q(self.text_key)).alias(self.spec.keys[0]),
                 *[q(c) for c in self.payload[1:]],
             ).where(q(self.spec.keys[0]).isNotNull())
-            t = apply_snapshot(self.history.read(), typed, self.spec, as_of)
+            from versiontrail.plans.publish import LoadStep, apply_to_version
+
+            t, expected, meta = apply_to_version(
+                self.history, self.history.latest(), LoadStep(k, typed, as_of), self.spec
+            )
             counts = [(k, a, int(t.counts.get(a, 0))) for a in ACTIONS]
             self.spark.createDataFrame(counts, "snap_id int, Action string, n bigint").write.mode(
                 "overwrite"
             ).parquet(f"{self.counts}/snap_id={k}")
-            new = t.history()
-            self.history.publish(new, label=str(k))
-            self.current.publish(self.history.read().where(q(self.spec.flag)), label=str(k))
+            self.history.publish(t.history(), label=str(k), expected_rows=expected, meta=meta)
+            self.current.publish(t.active.where(q(self.spec.flag)), label=str(k))
             applied.append(k)
             done = k
         return applied
