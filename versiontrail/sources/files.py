@@ -260,3 +260,93 @@ def _label_key(label) -> tuple:
         return (int(label),)
     except (TypeError, ValueError):
         return (0, str(label))
+
+
+PART = "__vt_closed_now"
+
+
+@dataclass
+class ChainFolder:
+    """A history kept as immutable parts: closed rows per load, plus the active rows.
+
+    Closed versions never change, so a load adds one part holding the rows it
+    closed and replaces only the active part (open and null-flag rows).  A
+    commit marker ``_commits/<n>`` lists the parts of version ``n`` and is
+    created atomically, as in `VersionedFolder`; readers union the parts of
+    the newest commit.  A load therefore writes O(active rows), never the
+    whole history.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def _commits(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+
+    def exists(self) -> bool:
+        return bool(self._commits())
+
+    def latest(self) -> dict | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        return json.loads(read_text(self.spark, f"{self.root}/_commits/{commits[-1]:09d}"))
+
+    def _part(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def read_active(self, rec: dict | None = None) -> DataFrame:
+        rec = rec or self.latest()
+        schema = T.StructType.fromJson(json.loads(rec["schema"]))
+        return self._part(rec["active"], schema)
+
+    def read(self, rec: dict | None = None) -> DataFrame:
+        """Every row of a committed version (the newest by default)."""
+        rec = rec or self.latest()
+        if rec is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        schema = T.StructType.fromJson(json.loads(rec["schema"]))
+        out = self._part(rec["active"], schema)
+        for path in rec["closed"]:
+            out = self._part(path, schema).unionByName(out)
+        return out
+
+    def commit(
+        self,
+        closed_now: DataFrame,
+        active: DataFrame,
+        label: str,
+        meta: dict | None = None,
+        expected_rows: int | None = None,
+    ) -> dict:
+        """Write this load's closed rows and the new active part in one job, then commit."""
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        from pyspark.sql import functions as F
+
+        both = closed_now.withColumn(PART, F.lit(True)).unionByName(active.withColumn(PART, F.lit(False)))
+        both.write.partitionBy(PART).parquet(staging)
+        schema = active.schema
+        closed_path, active_path = f"{staging}/{PART}=true", f"{staging}/{PART}=false"
+        closed_rows = self._part(closed_path, schema).count() if path_exists(self.spark, closed_path) else 0
+        active_rows = self._part(active_path, schema).count() if path_exists(self.spark, active_path) else 0
+        if not path_exists(self.spark, active_path):
+            self.spark.createDataFrame([], schema).write.parquet(active_path)
+        latest = self.latest()
+        prev_closed = latest["closed"] if latest else []
+        prev_rows = latest["closed_rows"] if latest else 0
+        record = {
+            "version": (latest["version"] + 1) if latest else 1,
+            "label": label,
+            "schema": schema.json(),
+            "closed": prev_closed + ([closed_path] if closed_rows else []),
+            "closed_rows": prev_rows + closed_rows,
+            "active": active_path,
+            "rows": prev_rows + closed_rows + active_rows,
+            "meta": meta or {},
+        }
+        if expected_rows is not None and record["rows"] != expected_rows:
+            raise RuntimeError(f"committed rows {record['rows']} differ from the expected {expected_rows}")
+        path = f"{self.root}/_commits/{record['version']:09d}"
+        if not create_exclusive(self.spark, path, json.dumps(record)):
+            raise ConcurrentPublish(f"version {record['version']} of {self.root} was committed by another writer")
+        return record

@@ -7,9 +7,10 @@ snapshot time) into a side table, appends on-time rows to a landing table,
 and records how far landing time has advanced.  Snapshot ``k`` is complete
 once landing time has passed ``snap_time_k + late_seconds``: no more on-time
 rows can arrive for it.  Complete snapshots are applied in order, each by
-the batch rules of `apply_snapshot`, and published as committed versions of
-a `VersionedFolder` labelled with the snapshot id, together with the load's
-action counts and the current view.
+the batch rules of `apply_snapshot`, and committed as versions of a
+`ChainFolder` labelled with the snapshot id, so a load writes only the rows
+it closed and the new active rows; the load's action counts and the current
+view are published with it.
 
 Everything a batch writes is keyed by the batch id and overwritten when a
 batch is replayed, and a snapshot is applied only when its label is after the
@@ -29,7 +30,16 @@ from pyspark.sql import types as T
 
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
-from versiontrail.sources.files import VersionedFolder, list_names, path_exists, read_text, write_text
+from versiontrail.operators.history import apply_snapshot
+from versiontrail.session import materialize
+from versiontrail.sources.files import (
+    ChainFolder,
+    VersionedFolder,
+    list_names,
+    path_exists,
+    read_text,
+    write_text,
+)
 from versiontrail.spec import ACTIONS, DimensionSpec
 
 
@@ -52,7 +62,7 @@ class SnapshotStreamLoader:
     text_key: str = "id"
 
     def __post_init__(self) -> None:
-        self.history = VersionedFolder(self.spark, f"{self.root}/history")
+        self.history = ChainFolder(self.spark, f"{self.root}/history")
         self.current = VersionedFolder(self.spark, f"{self.root}/current", partition=None)
         self.landing = f"{self.root}/landing"
         self.late = f"{self.root}/late"
@@ -91,9 +101,14 @@ class SnapshotStreamLoader:
 
     def _applied(self) -> int:
         if not self.history.exists():
-            from versiontrail.plans.publish import publish_first
+            from versiontrail.plans.publish import history_meta
+            from versiontrail.plans.series import closed_versions_condition
 
-            publish_first(self.history, self.base_history, self.spec)
+            base = materialize(self.base_history.distinct(), name="stream-base")
+            closed = closed_versions_condition(self.spec)
+            self.history.commit(
+                base.where(closed), base.where(~closed), label="0", meta=history_meta(base, self.spec)
+            )
         return int(self.history.latest()["label"])
 
     def on_time_rows(self, k: int) -> DataFrame:
@@ -124,7 +139,7 @@ class SnapshotStreamLoader:
         current = self.current.latest()
         if done > 0 and (current is None or int(current["label"]) < done):
             # A stop after the history was published but before the view was.
-            self.current.publish(self.history.read().where(q(self.spec.flag)), label=str(done))
+            self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(done))
         applied = []
         for k in sorted(self.snapshot_times):
             if k <= done:
@@ -138,17 +153,27 @@ class SnapshotStreamLoader:
                 parse_key(q(self.text_key)).alias(self.spec.keys[0]),
                 *[q(c) for c in self.payload[1:]],
             ).where(q(self.spec.keys[0]).isNotNull())
-            from versiontrail.plans.publish import LoadStep, apply_to_version
-
-            t, expected, meta = apply_to_version(
-                self.history, self.history.latest(), LoadStep(k, typed, as_of), self.spec
+            from versiontrail.plans.publish import next_meta
+
+            rec = self.history.latest()
+            meta = rec["meta"]
+            t = apply_snapshot(
+                self.history.read_active(rec),
+                typed,
+                self.spec,
+                as_of,
+                dedupe_history=False,
+                bounds=(int(meta["max_sk"]), meta.get("latest_change")),
             )
             counts = [(k, a, int(t.counts.get(a, 0))) for a in ACTIONS]
             self.spark.createDataFrame(counts, "snap_id int, Action string, n bigint").write.mode(
                 "overwrite"
             ).parquet(f"{self.counts}/snap_id={k}")
-            self.history.publish(t.history(), label=str(k), expected_rows=expected, meta=meta)
-            self.current.publish(t.active.where(q(self.spec.flag)), label=str(k))
+            expected = rec["rows"] + t.counts.get("INSERT", 0) + t.counts.get("UPDATE", 0)
+            self.history.commit(
+                t.closed_now, t.active, label=str(k), meta=next_meta(meta, t), expected_rows=expected
+            )
+            self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(k))
             applied.append(k)
             done = k
         return applied
