@@ -320,15 +320,20 @@ class ChainFolder:
         expected_rows: int | None = None,
     ) -> dict:
         """Write this load's closed rows and the new active part in one job, then commit."""
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        from pyspark.sql import Observation
         from pyspark.sql import functions as F
 
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         both = closed_now.withColumn(PART, F.lit(True)).unionByName(active.withColumn(PART, F.lit(False)))
-        both.write.partitionBy(PART).parquet(staging)
+        written = Observation("chain_commit")
+        both.observe(
+            written,
+            F.count(F.when(F.col(PART), 1)).alias("closed"),
+            F.count(F.when(~F.col(PART), 1)).alias("active"),
+        ).write.partitionBy(PART).parquet(staging)
         schema = active.schema
         closed_path, active_path = f"{staging}/{PART}=true", f"{staging}/{PART}=false"
-        closed_rows = self._part(closed_path, schema).count() if path_exists(self.spark, closed_path) else 0
-        active_rows = self._part(active_path, schema).count() if path_exists(self.spark, active_path) else 0
+        closed_rows, active_rows = int(written.get["closed"]), int(written.get["active"])
         if not path_exists(self.spark, active_path):
             self.spark.createDataFrame([], schema).write.parquet(active_path)
         latest = self.latest()

@@ -24,7 +24,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,16 +72,17 @@ class SnapshotStreamLoader:
     # --- the sink -------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            late = late_condition(self.late_seconds)
-            batch.where(late).write.mode("overwrite").parquet(f"{self.late}/batch={batch_id}")
-            batch.where(~late).write.mode("overwrite").partitionBy("snap_id").parquet(
-                f"{self.landing}/batch={batch_id}"
-            )
-            horizon = batch.agg(F.max("landed_at")).first()[0]
-        finally:
-            batch.unpersist()
+        late = late_condition(self.late_seconds)
+        # How far landing time got is observed during the two writes.
+        seen_late, seen_on_time = Observation("late"), Observation("on_time")
+        batch.where(late).observe(seen_late, F.max("landed_at").alias("t")).write.mode(
+            "overwrite"
+        ).parquet(f"{self.late}/batch={batch_id}")
+        batch.where(~late).observe(seen_on_time, F.max("landed_at").alias("t")).write.mode(
+            "overwrite"
+        ).partitionBy("snap_id").parquet(f"{self.landing}/batch={batch_id}")
+        marks = [m.get["t"] for m in (seen_late, seen_on_time) if m.get["t"] is not None]
+        horizon = max(marks) if marks else None
         if horizon is not None:
             path = f"{self.progress}/{batch_id:012d}"
             if not path_exists(self.spark, path):
