@@ -206,3 +206,17 @@ def test_odd_rows_match_the_model(spark):
     t = apply_snapshot(spark.createDataFrame(hist, HIST), spark.createDataFrame(snap, SNAP), SPEC, T1)
     assert model.bag(t.history().collect(), cols) == model.bag(expected, cols)
     assert {a: n for a, n in t.counts.items() if a != "skipped_rows"} == model.counts(labels)
+
+
+def test_conflicts_can_refuse_the_load(spark):
+    spec = DimensionSpec(keys=("id",), tracked=("company", "role"), on_conflict="error")
+    h = first(spark, [(1, "a", "x", "r")])
+    with pytest.raises(DimensionError, match="two different rows"):
+        apply_snapshot(h, spark.createDataFrame([(1, "a", "x", "s"), (1, "a", "x", "t")], SNAP), spec, T1)
+
+
+def test_strict_key_parsing_job(spark, tiny):
+    from versiontrail.plans import staff
+
+    with pytest.raises(ValueError, match="invalid key value"):
+        staff.cast_snapshot_keys(spark, tiny, strict=True)

@@ -140,3 +140,22 @@ def test_two_writers_cannot_commit_the_same_version(spark):
     with pytest.raises(ConcurrentPublish):
         store.publish_staged(b, version=2)
     assert store.read().count() == 2
+
+
+def test_csv_snapshot_files_with_and_without_header(spark):
+    from versiontrail.sources.files import read_csv_snapshot
+
+    # Made-up snapshot files: one headed, one without a header line.
+    root = scratch_path(spark, "test-csv-in")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(f"{local}/headed")
+    os.makedirs(f"{local}/bare")
+    with open(f"{local}/headed/a.csv", "w") as f:
+        f.write('id,name,company,role\n0007,Ann,"Orrin, Vale",Clerk\n8,Bo,,""\n')
+    with open(f"{local}/bare/b.csv", "w") as f:
+        f.write("3,Cy,X,Y\n6,Di,X,Z\n")
+    cols = ["id", "name", "company", "role"]
+    headed = read_csv_snapshot(spark, f"{root}/headed", cols).collect()
+    assert [tuple(r) for r in headed] == [("0007", "Ann", "Orrin, Vale", "Clerk"), ("8", "Bo", None, "")]
+    bare = read_csv_snapshot(spark, f"{root}/bare", cols, header=False).collect()
+    assert sorted(r["id"] for r in bare) == ["3", "6"]

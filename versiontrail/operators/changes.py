@@ -229,5 +229,6 @@ def change_metrics(spec: DimensionSpec) -> list[Column]:
         for x in (NOCHANGE, INSERT, UPDATE, DELETE, SKIPPED)
     ]
     out.append(F.count(F.when((a == F.lit(SKIPPED)) & has_history, 1)).alias("skipped_rows"))
+    out.append(F.count(F.when(q(N_ROWS) > 1, 1)).alias("conflict_rows"))
     out.append(F.count(F.when(q(N_ROWS).isNotNull() & null_key, 1)).alias("null_keys"))
     return out

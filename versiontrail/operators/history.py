@@ -244,6 +244,16 @@ def apply_snapshot(
     counts = {k: int(v) for k, v in observed.get.items()}
     if counts.pop("null_keys"):
         raise DimensionError("the snapshot holds rows with a null key")
+    if counts.pop("conflict_rows") and spec.on_conflict == "error":
+        sample = (
+            changes.where(q(N_ROWS) > 1)
+            .select(*[q(k + CURRENT_SUFFIX) for k in spec.keys])
+            .limit(5)
+            .collect()
+        )
+        raise DimensionError(
+            f"the snapshot holds keys with two different rows, for example {[tuple(r) for r in sample]}"
+        )
     kept = closed_versions(history, spec)
     if dedupe_history:
         kept = kept.distinct()

@@ -26,7 +26,7 @@ from versiontrail.operators.changes import (
 )
 from versiontrail.operators.history import Transition, apply_snapshot, initial_load
 from versiontrail.operators.keys import dense_number, history_bounds, max_surrogate_key
-from versiontrail.operators.snapshots import CLEAN, classify_rows, snapshot_report
+from versiontrail.operators.snapshots import CLEAN, classify_rows, snapshot_report, strict_keys
 from versiontrail.functions.columns import parse_key
 from versiontrail.plans.series import Chain, run_chain, start_chain, start_chain_from_snapshot
 from versiontrail.session import materialize
@@ -89,9 +89,14 @@ def _first_load(spark: SparkSession, tables: str) -> Transition:
 # Snapshot hygiene -----------------------------------------------------------
 
 
-def cast_snapshot_keys(spark: SparkSession, tables: str) -> DataFrame:
-    """Every snapshot row's text employee number and its parsed bigint value."""
+def cast_snapshot_keys(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+    """Every snapshot row's text employee number and its parsed bigint value.
+
+    In strict mode the job fails, naming an invalid value, if any row has one.
+    """
     snaps = table(spark, tables, "staff_snapshots")
+    if strict:
+        strict_keys(snaps, "id")
     key = parse_key(q("id"))
     return snaps.select(
         "snap_id", q("id").alias("id_text"), key.alias("id"), key.isNotNull().alias("valid")

@@ -57,6 +57,25 @@ CSV_READ_OPTIONS = {
 }
 
 
+def read_csv_snapshot(
+    spark: SparkSession, path: str, columns: list[str], header: bool = True
+) -> DataFrame:
+    """A snapshot delivered as CSV files, every column read as text.
+
+    With ``header`` the first line of each file names the columns and is
+    skipped; without it the lines are data and ``columns`` names them.  Nothing
+    is inferred, so a key such as ``0007`` keeps its text for strict parsing.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return (
+        spark.read.schema(schema)
+        .options(**CSV_READ_OPTIONS)
+        .option("header", "true" if header else "false")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
 def csv_export(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write ``df`` to a folder as headed CSV files; an existing folder fails unless ``replace``."""
     df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -8,7 +8,7 @@ keyed on ``(emp_id, project_code)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +46,9 @@ class DimensionSpec:
     they change; every other snapshot column is carried along untracked.
     ``compare`` is ``"exact"`` (null-safe equality, the default) or ``"md5"``
     (a fingerprint of the tracked columns joined with no separator, nulls
-    skipped; it cannot see shifted boundaries or moved nulls).
+    skipped; it cannot see shifted boundaries or moved nulls).  A snapshot key
+    with two different rows is left alone when ``on_conflict`` is ``"skip"``
+    (the default) and refuses the load when it is ``"error"``.
     """
 
     keys: tuple[str, ...] = ("id",)
@@ -56,10 +58,9 @@ class DimensionSpec:
     valid_to: str = "expiration_date"
     flag: str = "flag"
     open_end: str = OPEN_END
-    time_format: str = TIME_FORMAT
     compare: str = COMPARE_EXACT
+    on_conflict: str = "skip"
     action: str = "Action"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "keys", tuple(self.keys))
@@ -68,6 +69,8 @@ class DimensionSpec:
             raise DimensionError("a dimension needs at least one key column")
         if self.compare not in (COMPARE_EXACT, COMPARE_MD5):
             raise DimensionError(f"unknown comparison mode {self.compare!r}")
+        if self.on_conflict not in ("skip", "error"):
+            raise DimensionError(f"unknown conflict handling {self.on_conflict!r}")
 
     @property
     def metadata(self) -> tuple[str, str, str, str]:
