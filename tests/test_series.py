@@ -159,3 +159,20 @@ def test_csv_ingest_matches_brute_force(spark, tiny, odd):
         cols = ["file_name", "line_no", "snap_id", *PAYLOAD]
         got = contractors.csv_snapshot_ingest(spark, folder).collect()
         assert model.bag(got, cols) == model.bag(expected, cols)
+
+
+def test_assignment_version_lookup_matches_model(spark, tiny):
+    hist, typed, loads = staff_inputs(tiny)
+    final, _ = model_series(hist, typed, loads)
+    assign = _rows(tiny, "SELECT DISTINCT snap_id, emp_id, project_code, "
+                         "strftime(snap_time, '%Y-%m-%d %H:%M:%S') AS t FROM '{path}/assignment_snapshots.parquet'")
+    versions = model.distinct(final, HIST_COLS)
+    expected = []
+    for a in assign:
+        hits = [v["sk_id"] for v in versions
+                if v["id"] == a["emp_id"] and v["effective_date"] <= a["t"] < v["expiration_date"]]
+        for sk in hits or [None]:
+            expected.append({"snap_id": a["snap_id"], "emp_id": a["emp_id"], "project_code": a["project_code"], "sk_id": sk})
+    cols = ["snap_id", "emp_id", "project_code", "sk_id"]
+    got = staff.assignment_version_lookup(spark, tiny).collect()
+    assert model.bag(got, cols) == model.bag(expected, cols)

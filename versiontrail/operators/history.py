@@ -44,6 +44,8 @@ from versiontrail.spec import (
 )
 
 ORDER_GROUP = "__vt_group"
+# Marks rows of the old side that this load closes.
+CLOSING = "__vt_closing"
 
 
 def open_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -136,9 +138,29 @@ class Transition:
         """Superseded rows of changed keys, closed at the load time."""
         return stamp_closed(self._history_side(UPDATE), self.spec, self.as_of)
 
+    @property
+    def old_side(self) -> DataFrame:
+        """Every history-side row of the change set in one projection: kept
+        as stored for unchanged and left-alone keys, closed at the load time
+        for deleted and changed keys.  ``closing`` marks the closed rows."""
+        a = q(self.spec.action)
+        closing = a.isin(DELETE, UPDATE)
+        kept = a.isin(NOCHANGE, DELETE, UPDATE) | (
+            (a == F.lit(SKIPPED)) & q(self.spec.keys[0] + HISTORY_SUFFIX).isNotNull()
+        )
+        cols = []
+        for c in self.columns:
+            h = q(c + HISTORY_SUFFIX)
+            if c == self.spec.valid_to:
+                h = F.when(closing, F.lit(self.as_of)).otherwise(h)
+            elif c == self.spec.flag:
+                h = F.when(closing, F.lit(False)).otherwise(h)
+            cols.append(h.alias(c))
+        return self.changes.where(kept).select(*cols, closing.alias(CLOSING))
+
     @property
     def closed_now(self) -> DataFrame:
-        return self.closed_deleted.unionByName(self.closed_updated)
+        return self.old_side.where(q(CLOSING)).drop(CLOSING)
 
     @property
     def max_sk_after(self) -> int:
@@ -184,7 +206,15 @@ class Transition:
     @property
     def active(self) -> DataFrame:
         """Non-closed rows after the load: unchanged, left alone and newly opened."""
-        return union_all([self.unchanged, self.skipped, self.opened], self.columns)
+        return union_all([self.old_side.where(~q(CLOSING)), self.opened], self.columns)
+
+    def state(self) -> DataFrame:
+        """The rows this load closed and the new active part, told apart by
+        ``CLOSING``; two scans of the change set in all."""
+        return union_all(
+            [self.old_side, self.opened.withColumn(CLOSING, F.lit(False))],
+            self.columns + [CLOSING],
+        )
 
     @property
     def delta(self) -> DataFrame:
@@ -198,11 +228,8 @@ class Transition:
         )
 
     def history(self) -> DataFrame:
-        """The next history: closed rows kept, then every part of this load."""
-        return union_all(
-            [self.kept_closed, self.unchanged, self.skipped, self.closed_now, self.opened],
-            self.columns,
-        )
+        """The next history: closed rows kept, the old side and the new versions."""
+        return union_all([self.kept_closed, self.old_side, self.opened], self.columns)
 
 
 def check_as_of(as_of: str, latest_change: str | None) -> None:

@@ -19,7 +19,7 @@ from versiontrail.functions.columns import parse_key
 from versiontrail.operators.analytics import history_checks
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot, initial_load
-from versiontrail.operators.snapshots import CLEAN, classify_rows
+from versiontrail.operators.snapshots import CLEAN, classify_rows, snapshot_report
 from versiontrail.session import materialize, scratch_path
 from versiontrail.sources.catalog import exists as listing_exists
 from versiontrail.sources.files import VersionedFolder, read_table, write_table
@@ -173,6 +173,12 @@ def load_dimension(
     if found:
         check_drift(payload, spec.payload_of_history(stored_history))
     landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
+    group = [c for c in ("snap_id",) if c in snapshot_rows.columns]
+    if group:
+        write_table(
+            snapshot_report(snapshot_rows, spec.keys[0], payload[1:], group[0]),
+            f"{work}/snapshot_checks",
+        )
     if found:
         write_table(history_checks(stored_history, spec), f"{work}/history_checks")
         checks = {

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from versiontrail.functions.columns import as_of_text
 from versiontrail.operators.history import (
+    CLOSING,
     Transition,
     apply_snapshot,
     closed_versions,
@@ -29,9 +30,6 @@ from versiontrail.session import materialize
 from versiontrail.operators.changes import q
 from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec
 
-# Marks the rows of a chain's state that the load closed.
-PART = "__vt_closed_now"
-
 
 @dataclass
 class Chain:
@@ -95,18 +93,9 @@ def advance(chain: Chain, snapshot: DataFrame, as_of) -> Transition:
         bounds=(chain.max_sk, chain.latest_change),
     )
     # One write holds both the rows this load closed and the new active part.
-    state = materialize(
-        union_all(
-            [
-                t.closed_now.withColumn(PART, F.lit(True)),
-                t.active.withColumn(PART, F.lit(False)),
-            ],
-            chain.columns + [PART],
-        ),
-        name="chain-state",
-    )
-    chain.closed_parts.append(state.where(q(PART)).drop(PART))
-    chain.active = state.where(~q(PART)).drop(PART)
+    state = materialize(t.state(), name="chain-state")
+    chain.closed_parts.append(state.where(q(CLOSING)).drop(CLOSING))
+    chain.active = state.where(~q(CLOSING)).drop(CLOSING)
     chain.max_sk = t.max_sk_after
     if any(t.counts.get(a, 0) for a in (INSERT, UPDATE, DELETE)):
         chain.latest_change = t.as_of

@@ -332,25 +332,29 @@ class ChainFolder:
 
     def commit(
         self,
-        closed_now: DataFrame,
-        active: DataFrame,
+        state: DataFrame,
+        marker: str,
         label: str,
         meta: dict | None = None,
         expected_rows: int | None = None,
     ) -> dict:
-        """Write this load's closed rows and the new active part in one job, then commit."""
+        """Write this load's closed rows and the new active part in one job, then commit.
+
+        ``state`` holds both; its boolean column ``marker`` is true for the
+        rows the load closed.
+        """
         from pyspark.sql import Observation
         from pyspark.sql import functions as F
 
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        both = closed_now.withColumn(PART, F.lit(True)).unionByName(active.withColumn(PART, F.lit(False)))
+        both = state.withColumnRenamed(marker, PART)
         written = Observation("chain_commit")
         both.observe(
             written,
             F.count(F.when(F.col(PART), 1)).alias("closed"),
             F.count(F.when(~F.col(PART), 1)).alias("active"),
         ).write.partitionBy(PART).parquet(staging)
-        schema = active.schema
+        schema = both.drop(PART).schema
         closed_path, active_path = f"{staging}/{PART}=true", f"{staging}/{PART}=false"
         closed_rows, active_rows = int(written.get["closed"]), int(written.get["active"])
         if not path_exists(self.spark, active_path):

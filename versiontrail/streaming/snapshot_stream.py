@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
-from versiontrail.operators.history import apply_snapshot
+from versiontrail.operators.history import CLOSING, apply_snapshot
 from versiontrail.session import materialize
 from versiontrail.sources.files import (
     ChainFolder,
@@ -106,10 +106,8 @@ class SnapshotStreamLoader:
             from versiontrail.plans.series import closed_versions_condition
 
             base = materialize(self.base_history.distinct(), name="stream-base")
-            closed = closed_versions_condition(self.spec)
-            self.history.commit(
-                base.where(closed), base.where(~closed), label="0", meta=history_meta(base, self.spec)
-            )
+            state = base.withColumn(CLOSING, closed_versions_condition(self.spec))
+            self.history.commit(state, CLOSING, label="0", meta=history_meta(base, self.spec))
         return int(self.history.latest()["label"])
 
     def on_time_rows(self, k: int) -> DataFrame:
@@ -172,7 +170,7 @@ class SnapshotStreamLoader:
             ).parquet(f"{self.counts}/snap_id={k}")
             expected = rec["rows"] + t.counts.get("INSERT", 0) + t.counts.get("UPDATE", 0)
             self.history.commit(
-                t.closed_now, t.active, label=str(k), meta=next_meta(meta, t), expected_rows=expected
+                t.state(), CLOSING, label=str(k), meta=next_meta(meta, t), expected_rows=expected
             )
             self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(k))
             applied.append(k)
