@@ -26,6 +26,7 @@ CASES = [
     (staff.cast_snapshot_keys, sql.SNAPSHOT_KEYS_PARSED),
     (staff.quarantine_snapshot_rows, sql.SNAPSHOT_ROWS_CLASSIFIED),
     (staff.late_rows_report, sql.LATE_SNAPSHOT_ROWS),
+    (staff.late_row_impact, sql.LATE_ROW_IMPACT),
     (staff.dense_surrogate_keys, sql.DISTINCT_VALID_KEYS_NUMBERED),
     (staff.snapshot_diff, sql.CONSECUTIVE_SNAPSHOT_DIFF),
     (staff.row_fingerprint, sql.HISTORY_FINGERPRINTS),

@@ -136,6 +136,16 @@ def late_rows_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def late_row_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Late snapshot rows classified as a new key, a difference or a repeat of
+    their snapshot's on-time rows."""
+    from versiontrail.operators.snapshots import late_row_impact as impact
+    from versiontrail.streaming.snapshot_stream import late_condition
+
+    snaps = table(spark, tables, "staff_snapshots")
+    return impact(snaps, "id", PAYLOAD[1:], "snap_id", late_condition(LATE_SECONDS))
+
+
 def approx_distinct_keys_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of the distinct valid keys of each snapshot."""
     snaps = table(spark, tables, "staff_snapshots")

@@ -357,3 +357,24 @@ SELECT c AS "column", 'snapshot_only' AS side FROM s WHERE c NOT IN (SELECT c FR
 UNION ALL
 SELECT c AS "column", 'history_only' AS side FROM h WHERE c NOT IN (SELECT c FROM s)
 """
+
+LATE_ROW_IMPACT = f"""
+WITH typed AS (
+    SELECT snap_id, {_key('id')} AS id, first_name, last_name, company, role,
+        epoch(landed_at) - epoch(snap_time) > 86400 AS late
+    FROM staff_snapshots WHERE {_valid('id')}
+),
+late AS (
+    SELECT snap_id, id, first_name, last_name, company, role, count(*) AS n_rows
+    FROM typed WHERE late GROUP BY ALL
+),
+on_time AS (SELECT DISTINCT snap_id, id, first_name, last_name, company, role FROM typed WHERE NOT late)
+SELECT l.snap_id, l.id, l.first_name, l.last_name, l.company, l.role,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM on_time o WHERE o.snap_id = l.snap_id AND o.id = l.id) THEN 'new_key'
+         WHEN EXISTS (SELECT 1 FROM on_time o WHERE o.snap_id = l.snap_id AND o.id = l.id
+             AND o.first_name IS NOT DISTINCT FROM l.first_name AND o.last_name IS NOT DISTINCT FROM l.last_name
+             AND o.company IS NOT DISTINCT FROM l.company AND o.role IS NOT DISTINCT FROM l.role) THEN 'same'
+         ELSE 'differs' END AS impact,
+    l.n_rows
+FROM late l
+"""
