@@ -1,15 +1,19 @@
 """Change detection: match the open history with a snapshot and label each key.
 
-Plan shape: the open (and null-flag) history rows are de-duplicated and
-clustered by key with a window that counts open and null-flag rows per key;
-the snapshot is de-duplicated and reduced to one row per key with a count of
-its distinct rows.  Both sides therefore arrive hash-partitioned on the key
-and the full outer join between them adds no exchange of its own.  Closed
-history rows never enter the join.
+Plan shape.  Open and null-flag history rows are de-duplicated and reduced
+to one row per key by an aggregate that combines map-side, so a key with
+any number of rows costs one shuffled row per task; the aggregate counts the
+key's rows and carries the row itself, which is exact when the key has a
+single row.  The snapshot is reduced to one row per key the same way.  The
+full outer join between the two is therefore one-to-one and cannot be
+skewed, and both sides arrive hash-partitioned on the key, so it adds no
+exchange of its own.  Closed history rows never enter the comparison.
 
 A key is left alone (``SKIPPED``) when its history holds a null-flag row or
 two open rows, or the snapshot holds two different rows for it: there is no
-safe way to decide what it should become.
+safe way to decide what it should become.  A left-alone key with several
+history rows keeps all of them; `left_alone_rows` fetches them with a join on
+those few keys.
 """
 
 from __future__ import annotations
@@ -35,28 +39,33 @@ from versiontrail.spec import (
 N_OPEN = "__vt_n_open"
 N_NULL_FLAG = "__vt_n_null_flag"
 N_ROWS = "__vt_n_rows"
-MIN_SK = "__vt_min_sk"
+N_HIST = "__vt_n_hist"
+ROW = "__vt_row"
+SINGLE = "__vt_single"
 
 
 def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def open_side(history: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:
-    """Open and null-flag history rows, copies once, with per-key counts.
+def open_rows(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Open and null-flag history rows; closed rows are final and never compared."""
+    return history.where(q(spec.flag).isNull() | q(spec.flag))
 
-    Closed rows are final and stay out of the comparison.
-    """
-    rows = history.where(q(spec.flag).isNull() | q(spec.flag))
+
+def open_side(history: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> DataFrame:
+    """One row per key of the open and null-flag history rows (copies once):
+    the number of rows, open rows and null-flag rows, and the row itself
+    (meaningful when there is a single row)."""
+    rows = open_rows(history, spec)
     if dedupe:
         rows = rows.distinct()
-    w = Window.partitionBy(*[q(k) for k in spec.keys])
-    return rows.withColumns(
-        {
-            N_OPEN: F.count(F.when(q(spec.flag), 1)).over(w),
-            N_NULL_FLAG: F.count(F.when(q(spec.flag).isNull(), 1)).over(w),
-            MIN_SK: F.min(q(spec.sk)).over(w),
-        }
+    others = [c for c in rows.columns if c not in spec.keys]
+    return rows.groupBy(*[q(k) for k in spec.keys]).agg(
+        F.count(F.lit(1)).alias(N_HIST),
+        F.count(F.when(q(spec.flag), 1)).alias(N_OPEN),
+        F.count(F.when(q(spec.flag).isNull(), 1)).alias(N_NULL_FLAG),
+        F.first(F.struct(*[q(c) for c in others])).alias(ROW),
     )
 
 
@@ -127,9 +136,18 @@ def label_changes(
         payload = spec.payload_of_history(history)
     hist_cols = spec.history_columns(payload)
     types = {f.name: f.dataType for f in snapshot.schema.fields}
-    h = open_side(history.select(*[q(c) for c in hist_cols]), spec, dedupe_history)
-    h = h.select(
-        *[q(c).alias(c + HISTORY_SUFFIX) for c in hist_cols], q(N_OPEN), q(N_NULL_FLAG), q(MIN_SK)
+    per_key = open_side(history.select(*[q(c) for c in hist_cols]), spec, dedupe_history)
+    # Exactly one non-closed row, and it is open: the only history rows compared.
+    single = (q(N_HIST) == 1) & (q(N_NULL_FLAG) == 0)
+    h = per_key.select(
+        *[
+            (q(c) if c in spec.keys else F.when(single, q(ROW)[c])).alias(c + HISTORY_SUFFIX)
+            for c in hist_cols
+        ],
+        q(N_HIST),
+        q(N_OPEN),
+        q(N_NULL_FLAG),
+        single.alias(SINGLE),
     )
     s = snapshot_side(snapshot, spec, payload)
     s = s.select(*[q(c).alias(c + CURRENT_SUFFIX) for c in payload], q(N_ROWS))
@@ -138,13 +156,9 @@ def label_changes(
         term = q(k + HISTORY_SUFFIX) == q(k + CURRENT_SUFFIX)
         cond = term if cond is None else cond & term
     joined = h.join(s, cond, "full_outer")
-    left_alone = (
-        (F.coalesce(q(N_NULL_FLAG), F.lit(0)) > 0)
-        | (F.coalesce(q(N_OPEN), F.lit(0)) > 1)
-        | (F.coalesce(q(N_ROWS), F.lit(0)) > 1)
-    )
     has_history = q(spec.keys[0] + HISTORY_SUFFIX).isNotNull()
     has_snapshot = q(N_ROWS).isNotNull()
+    left_alone = (has_history & ~q(SINGLE)) | (F.coalesce(q(N_ROWS), F.lit(0)) > 1)
     action = (
         F.when(left_alone, F.lit(SKIPPED))
         .when(has_history & has_snapshot & tracked_equal(spec, types), F.lit(NOCHANGE))
@@ -155,6 +169,20 @@ def label_changes(
     return joined.withColumn(spec.action, action)
 
 
+def left_alone_rows(
+    history: DataFrame, changes: DataFrame, spec: DimensionSpec, dedupe: bool = True
+) -> DataFrame:
+    """History rows of left-alone keys that have several (or null-flag) rows.
+
+    The keys come from the change set; they are few, so adaptive execution
+    can broadcast them and the history is filtered without a shuffle.
+    """
+    keys = changes.where((q(spec.action) == F.lit(SKIPPED)) & ~F.coalesce(q(SINGLE), F.lit(True)))
+    keys = keys.select(*[q(k + HISTORY_SUFFIX).alias(k) for k in spec.keys])
+    rows = open_rows(history, spec).join(keys, list(spec.keys), "left_semi")
+    return rows.distinct() if dedupe else rows
+
+
 def change_columns(spec: DimensionSpec, payload: list[str]) -> list[str]:
     """Public column order of a change set."""
     return (
@@ -211,24 +239,23 @@ def left_alone_keys(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def change_metrics(spec: DimensionSpec) -> list[Column]:
-    """Aggregates gathered while a change set is written.
+    """Aggregates gathered while a change set (one row per key) is written.
 
-    Per action, the number of keys (a left-alone key with several history rows
-    is counted at the row holding its smallest surrogate key); the number of
-    left-alone history rows; and snapshot rows with a null key.
+    Per action, the number of keys; the history rows of left-alone keys; the
+    snapshot keys with two different rows; and snapshot rows with a null key.
     """
     a = q(spec.action)
     has_history = q(spec.keys[0] + HISTORY_SUFFIX).isNotNull()
-    first_of_key = ~has_history | q(spec.sk + HISTORY_SUFFIX).eqNullSafe(q(MIN_SK))
     null_key = None
     for k in spec.keys:
         term = q(k + CURRENT_SUFFIX).isNull()
         null_key = term if null_key is None else null_key | term
-    out = [
-        F.count(F.when((a == F.lit(x)) & (first_of_key if x == SKIPPED else F.lit(True)), 1)).alias(x)
-        for x in (NOCHANGE, INSERT, UPDATE, DELETE, SKIPPED)
-    ]
-    out.append(F.count(F.when((a == F.lit(SKIPPED)) & has_history, 1)).alias("skipped_rows"))
+    out = [F.count(F.when(a == F.lit(x), 1)).alias(x) for x in (NOCHANGE, INSERT, UPDATE, DELETE, SKIPPED)]
+    out.append(
+        F.coalesce(F.sum(F.when((a == F.lit(SKIPPED)) & has_history, q(N_HIST))), F.lit(0)).alias(
+            "skipped_rows"
+        )
+    )
     out.append(F.count(F.when(q(N_ROWS) > 1, 1)).alias("conflict_rows"))
     out.append(F.count(F.when(q(N_ROWS).isNotNull() & null_key, 1)).alias("null_keys"))
     return out

@@ -22,8 +22,10 @@ from pyspark.sql import Observation
 
 from versiontrail.operators.changes import (
     N_ROWS,
+    SINGLE,
     change_metrics,
     label_changes,
+    left_alone_rows,
     q,
     snapshot_side,
 )
@@ -106,6 +108,8 @@ class Transition:
     kept_closed: DataFrame
     counts: dict = field(default_factory=dict)
     max_sk_before: int = 0
+    source: DataFrame | None = None
+    dedupe: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -115,9 +119,20 @@ class Transition:
         hist = [c + HISTORY_SUFFIX for c in self.columns]
         rows = self.changes.where(q(self.spec.action) == F.lit(action))
         if action == SKIPPED:
-            rows = rows.where(q(self.spec.keys[0] + HISTORY_SUFFIX).isNotNull())
+            rows = rows.where(q(SINGLE))
         return rows.select(*[q(h).alias(c) for h, c in zip(hist, self.columns)])
 
+    @property
+    def multi_rows(self) -> DataFrame:
+        """Rows of left-alone keys with several or null-flag history rows, as stored."""
+        if not self.counts.get(SKIPPED, 0) or self.source is None:
+            return self.changes.where(F.lit(False)).select(
+                *[q(c + HISTORY_SUFFIX).alias(c) for c in self.columns]
+            )
+        return left_alone_rows(self.source, self.changes, self.spec, self.dedupe).select(
+            *[q(c) for c in self.columns]
+        )
+
     @property
     def unchanged(self) -> DataFrame:
         """Open rows of ``NOCHANGE`` keys, exactly as stored."""
@@ -126,7 +141,7 @@ class Transition:
     @property
     def skipped(self) -> DataFrame:
         """Non-closed rows of left-alone keys, exactly as stored."""
-        return self._history_side(SKIPPED)
+        return union_all([self._history_side(SKIPPED), self.multi_rows], self.columns)
 
     @property
     def closed_deleted(self) -> DataFrame:
@@ -145,9 +160,7 @@ class Transition:
         for deleted and changed keys.  ``closing`` marks the closed rows."""
         a = q(self.spec.action)
         closing = a.isin(DELETE, UPDATE)
-        kept = a.isin(NOCHANGE, DELETE, UPDATE) | (
-            (a == F.lit(SKIPPED)) & q(self.spec.keys[0] + HISTORY_SUFFIX).isNotNull()
-        )
+        kept = a.isin(NOCHANGE, DELETE, UPDATE) | ((a == F.lit(SKIPPED)) & F.coalesce(q(SINGLE), F.lit(False)))
         cols = []
         for c in self.columns:
             h = q(c + HISTORY_SUFFIX)
@@ -206,13 +219,19 @@ class Transition:
     @property
     def active(self) -> DataFrame:
         """Non-closed rows after the load: unchanged, left alone and newly opened."""
-        return union_all([self.old_side.where(~q(CLOSING)), self.opened], self.columns)
+        return union_all(
+            [self.old_side.where(~q(CLOSING)), self.multi_rows, self.opened], self.columns
+        )
 
     def state(self) -> DataFrame:
         """The rows this load closed and the new active part, told apart by
         ``CLOSING``; two scans of the change set in all."""
         return union_all(
-            [self.old_side, self.opened.withColumn(CLOSING, F.lit(False))],
+            [
+                self.old_side,
+                self.multi_rows.withColumn(CLOSING, F.lit(False)),
+                self.opened.withColumn(CLOSING, F.lit(False)),
+            ],
             self.columns + [CLOSING],
         )
 
@@ -229,7 +248,7 @@ class Transition:
 
     def history(self) -> DataFrame:
         """The next history: closed rows kept, the old side and the new versions."""
-        return union_all([self.kept_closed, self.old_side, self.opened], self.columns)
+        return union_all([self.kept_closed, self.old_side, self.multi_rows, self.opened], self.columns)
 
 
 def check_as_of(as_of: str, latest_change: str | None) -> None:
@@ -292,6 +311,8 @@ def apply_snapshot(
         kept_closed=kept,
         counts=counts,
         max_sk_before=max_sk,
+        source=history,
+        dedupe=dedupe_history,
     )
 
 
