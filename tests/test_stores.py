@@ -159,3 +159,17 @@ def test_csv_snapshot_files_with_and_without_header(spark):
     assert [tuple(r) for r in headed] == [("0007", "Ann", "Orrin, Vale", "Clerk"), ("8", "Bo", None, "")]
     bare = read_csv_snapshot(spark, f"{root}/bare", cols, header=False).collect()
     assert sorted(r["id"] for r in bare) == ["3", "6"]
+
+
+def test_store_load_starts_with_a_first_load(spark):
+    from versiontrail.plans.publish import load_into_store
+    from versiontrail.spec import DimensionSpec
+
+    spec = DimensionSpec(keys=("id",), tracked=("company",))
+    store = ConnectorStore(spark, "parquet", scratch_path(spark, "test-conn-first"), table_option="path")
+    snap = spark.createDataFrame([(2, "b", "x"), (1, "a", "y")], "id int, name string, company string")
+    out = load_into_store(store, snap, spec, "2024-01-01 00:00:00", store_exists(store)).collect()
+    assert sorted((r["id"], r["sk_id"]) for r in out) == [(1, 1), (2, 2)]
+    snap2 = spark.createDataFrame([(1, "a", "z")], "id int, name string, company string")
+    out = load_into_store(store, snap2, spec, "2024-02-01 00:00:00", store_exists(store)).collect()
+    assert sorted((r["id"], r["sk_id"], r["flag"]) for r in out) == [(1, 1, False), (1, 3, True), (2, 2, False)]
