@@ -7,7 +7,7 @@ COLS = ["id", "first_name", "last_name", "company", "role"]
 # Made-up delivery lines for the test: quoting, escapes, a byte-order mark,
 # carriage returns, short and empty lines, a repeated line.
 LINES = [
-    ("a.csv", 1, "﻿id,first_name,last_name,company,role\r"),
+    ("a.csv", 1, "\ufeffid,first_name,last_name,company,role\r"),
     ("a.csv", 2, '17,Ana,"O""Neil","Orrin, Vale & Partners",Clerk\r'),
     ("a.csv", 3, "18,,\"\",Café,\r"),
     ("a.csv", 4, "\r"),
@@ -27,7 +27,7 @@ def test_scan_matches_brute_force(spark):
     got = {(r["file_name"], r["line_no"]): r for r in scan_lines(df, COLS).collect()}
     for f, n, line in LINES:
         text = line[:-1] if line.endswith("\r") else line
-        if n == 1 and text.startswith("﻿"):
+        if n == 1 and text.startswith("\ufeff"):
             text = text[1:]
         if text == "" or (n == 1 and text == ",".join(COLS)):
             assert (f, n) not in got

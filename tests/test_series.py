@@ -135,7 +135,7 @@ def parse_deliveries(lines):
     out, seen = [], {}
     for r in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
         text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
-        if r["line_no"] == 1 and text.startswith("﻿"):
+        if r["line_no"] == 1 and text.startswith("\ufeff"):
             text = text[1:]
         if text == "" or (r["line_no"] == 1 and text == header):
             continue
@@ -176,3 +176,21 @@ def test_assignment_version_lookup_matches_model(spark, tiny):
     cols = ["snap_id", "emp_id", "project_code", "sk_id"]
     got = staff.assignment_version_lookup(spark, tiny).collect()
     assert model.bag(got, cols) == model.bag(expected, cols)
+
+
+def test_csv_scan_matches_brute_force(spark, tiny, odd):
+    header = "id,first_name,last_name,company,role"
+    cols = ["file_name", "line_no", "snap_id", "n_fields", *PAYLOAD]
+    for folder in (tiny, odd):
+        expected = []
+        for r in _rows(folder, "SELECT * FROM '{path}/contractor_lines.parquet'"):
+            text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+            if r["line_no"] == 1 and text.startswith("\ufeff"):
+                text = text[1:]
+            if text == "" or (r["line_no"] == 1 and text == header):
+                continue
+            fields = model.parse_csv_line(text)
+            expected.append(dict(zip(cols, [r["file_name"], r["line_no"], r["snap_id"], len(fields),
+                                            *(fields + [None] * 5)[:5]])))
+        got = contractors.csv_scan(spark, folder).collect()
+        assert model.bag(got, cols) == model.bag(expected, cols)
