@@ -220,3 +220,12 @@ def test_strict_key_parsing_job(spark, tiny):
 
     with pytest.raises(ValueError, match="invalid key value"):
         staff.cast_snapshot_keys(spark, tiny, strict=True)
+
+
+def test_suffixes_are_appended_and_stripped_only_at_the_end(spark):
+    from versiontrail.functions.columns import strip_suffix, with_suffix
+
+    df = spark.createDataFrame([(1, "a")], "id int, job_history string")
+    out = with_suffix(df, "_history")
+    assert out.columns == ["id_history", "job_history_history"]
+    assert strip_suffix(out, "_history", ["id", "job_history"]).columns == ["id", "job_history"]

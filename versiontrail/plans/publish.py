@@ -19,7 +19,7 @@ from versiontrail.functions.columns import parse_key
 from versiontrail.operators.analytics import history_checks
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot, initial_load
-from versiontrail.operators.snapshots import CLEAN, classify_rows, snapshot_report
+from versiontrail.operators.snapshots import CLEAN, classify_rows, report_classified
 from versiontrail.session import materialize, scratch_path
 from versiontrail.sources.catalog import exists as listing_exists
 from versiontrail.sources.files import VersionedFolder, read_table, write_table
@@ -37,7 +37,8 @@ def land(
 
     Clean rows (one per key) are written with the parsed key; rows with a
     bad key, extra exact copies and all rows of conflicting keys go to
-    ``root/quarantine`` with their status and copy count.  Returns the typed
+    ``root/quarantine`` with their status and copy count, and per-snapshot
+    counts of those problems to ``root/snapshot_checks``.  Returns the typed
     table as written.
     """
     payload = list(payload)
@@ -56,6 +57,9 @@ def land(
         .withColumn("reason", F.lit("copy"))
     )
     write_table(rejected, f"{root}/quarantine")
+    group_col = group[0] if group else None
+    if group_col is not None:
+        write_table(report_classified(classified, text_key, group_col), f"{root}/snapshot_checks")
     return read_table(snapshot_rows.sparkSession, f"{root}/source")
 
 
@@ -173,12 +177,6 @@ def load_dimension(
     if found:
         check_drift(payload, spec.payload_of_history(stored_history))
     landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
-    group = [c for c in ("snap_id",) if c in snapshot_rows.columns]
-    if group:
-        write_table(
-            snapshot_report(snapshot_rows, spec.keys[0], payload[1:], group[0]),
-            f"{work}/snapshot_checks",
-        )
     if found:
         write_table(history_checks(stored_history, spec), f"{work}/history_checks")
         checks = {

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from versiontrail.functions.columns import fingerprint
+from versiontrail.functions.columns import fingerprint, parse_key
 from versiontrail.operators import analytics
 from versiontrail.operators.changes import (
     CURRENT_SUFFIX,
@@ -26,10 +26,18 @@ from versiontrail.operators.changes import (
 )
 from versiontrail.operators.history import Transition, apply_snapshot, initial_load
 from versiontrail.operators.keys import dense_number, history_bounds, max_surrogate_key
-from versiontrail.operators.snapshots import CLEAN, classify_rows, snapshot_report, strict_keys
-from versiontrail.functions.columns import parse_key
+from versiontrail.operators.snapshots import (
+    CLEAN,
+    classify_rows,
+    snapshot_report,
+    strict_keys,
+)
+from versiontrail.operators.snapshots import late_row_impact as snapshot_late_impact
 from versiontrail.plans.series import Chain, run_chain, start_chain, start_chain_from_snapshot
-from versiontrail.session import materialize
+from versiontrail.session import materialize, scratch_path
+from versiontrail.sources.catalog import table_exists
+from versiontrail.sources.files import write_table
+from versiontrail.streaming.snapshot_stream import late_condition
 from versiontrail.spec import (
     ACTIONS,
     COMPARE_MD5,
@@ -108,9 +116,6 @@ def quarantine_snapshot_rows(spark: SparkSession, tables: str) -> DataFrame:
 
     The rows that are not clean are also written to a quarantine table.
     """
-    from versiontrail.sources.files import write_table
-    from versiontrail.session import scratch_path
-
     snaps = table(spark, tables, "staff_snapshots")
     classified = materialize(classify_rows(snaps, "id", PAYLOAD[1:], ["snap_id"]))
     write_table(
@@ -139,11 +144,8 @@ def late_rows_report(spark: SparkSession, tables: str) -> DataFrame:
 def late_row_impact(spark: SparkSession, tables: str) -> DataFrame:
     """Late snapshot rows classified as a new key, a difference or a repeat of
     their snapshot's on-time rows."""
-    from versiontrail.operators.snapshots import late_row_impact as impact
-    from versiontrail.streaming.snapshot_stream import late_condition
-
     snaps = table(spark, tables, "staff_snapshots")
-    return impact(snaps, "id", PAYLOAD[1:], "snap_id", late_condition(LATE_SECONDS))
+    return snapshot_late_impact(snaps, "id", PAYLOAD[1:], "snap_id", late_condition(LATE_SECONDS))
 
 
 def approx_distinct_keys_per_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -478,6 +480,4 @@ def dimension_spec_check(
 
 def history_exists(spark: SparkSession, tables: str, schema: str = "public", name: str = "staff_dim") -> DataFrame:
     """Whether the table listing holds the history as a base table."""
-    from versiontrail.sources.catalog import table_exists
-
     return table_exists(table(spark, tables, "table_catalog"), schema, name)
