@@ -229,3 +229,24 @@ def test_suffixes_are_appended_and_stripped_only_at_the_end(spark):
     out = with_suffix(df, "_history")
     assert out.columns == ["id_history", "job_history_history"]
     assert strip_suffix(out, "_history", ["id", "job_history"]).columns == ["id", "job_history"]
+
+
+def test_hot_keys_and_huge_copy_groups_match_the_model(spark):
+    # Made-up skewed input: key 1 has 300 open versions (a corrupt history),
+    # one history row is stored 3,000 times, and the snapshot repeats one
+    # row 3,000 times; the other keys are ordinary.
+    cols = ["id", "name", "company", "role", "sk_id", "effective_date", "expiration_date", "flag"]
+    hist = [(1, "hot", f"c{i}", "r", i, T0, model.OPEN_END, True) for i in range(1, 301)]
+    hist += [(2, "copy", "x", "r", 400, T0, model.OPEN_END, True)] * 3000
+    hist += [(k, f"n{k}", "x", "r", 400 + k, T0, model.OPEN_END, True) for k in range(3, 60)]
+    snap = [(1, "hot", "c1", "r")] + [(2, "copy", "y", "r")] * 3000
+    snap += [(k, f"n{k}", "x" if k % 3 else "z", "r") for k in range(3, 70) if k % 7]
+    expected, labels = model.apply(
+        [dict(zip(cols, r)) for r in hist], [dict(zip(PAYLOAD, r)) for r in snap],
+        ["id"], ["company", "role"], PAYLOAD, T1,
+    )
+    h = spark.createDataFrame(hist, HIST).repartition(7)
+    t = apply_snapshot(h, spark.createDataFrame(snap, SNAP).repartition(5), SPEC, T1)
+    assert model.bag(t.history().collect(), cols) == model.bag(expected, cols)
+    assert {a: t.counts[a] for a in model.counts(labels)} == model.counts(labels)
+    assert t.counts["SKIPPED"] == 1 and t.counts["skipped_rows"] == 300
