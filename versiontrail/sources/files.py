@@ -76,9 +76,9 @@ def read_csv_snapshot(
     )
 
 
-def csv_export(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write ``df`` to a folder as headed CSV files; an existing folder fails unless ``replace``."""
-    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder as headed CSV files; an existing folder is an error."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -314,6 +314,12 @@ class ChainFolder:
     def _part(self, path: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
+    def records(self) -> list[dict]:
+        """Every commit record, oldest first."""
+        return [
+            json.loads(read_text(self.spark, f"{self.root}/_commits/{n:09d}")) for n in self._commits()
+        ]
+
     def read_active(self, rec: dict | None = None) -> DataFrame:
         rec = rec or self.latest()
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
@@ -378,3 +384,52 @@ class ChainFolder:
         if not create_exclusive(self.spark, path, json.dumps(record)):
             raise ConcurrentPublish(f"version {record['version']} of {self.root} was committed by another writer")
         return record
+
+
+@dataclass
+class BatchLog:
+    """Exactly-once outputs of a ``foreachBatch`` sink.
+
+    Each attempt at a micro-batch writes into folders of its own; the attempt
+    that finishes first commits by creating ``_batches/<id>`` exclusively,
+    and readers see only committed attempts.  A replayed batch that was
+    already committed is skipped, so replays never double or lose rows, and
+    nothing is overwritten or deleted.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def marker(self, batch_id: int) -> str:
+        return f"{self.root}/_batches/{batch_id:012d}"
+
+    def committed(self, batch_id: int) -> dict | None:
+        path = self.marker(batch_id)
+        if not path_exists(self.spark, path):
+            return None
+        return json.loads(read_text(self.spark, path))
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def output(self, name: str, attempt: str) -> str:
+        return f"{self.root}/{name}/{attempt}"
+
+    def commit(self, batch_id: int, attempt: str, info: dict | None = None) -> bool:
+        record = {"batch": batch_id, "attempt": attempt, **(info or {})}
+        return create_exclusive(self.spark, self.marker(batch_id), json.dumps(record))
+
+    def records(self, before: int | None = None) -> list[dict]:
+        out = []
+        for name in list_names(self.spark, f"{self.root}/_batches"):
+            if name.isdigit() and (before is None or int(name) < before):
+                out.append(json.loads(read_text(self.spark, f"{self.root}/_batches/{name}")))
+        return sorted(out, key=lambda r: r["batch"])
+
+    def read(self, name: str, schema: T.StructType, before: int | None = None, sub: str = "") -> DataFrame:
+        """Committed outputs called ``name`` (optionally one sub-folder of each)."""
+        paths = [self.output(name, r["attempt"]) + sub for r in self.records(before)]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -1,21 +1,31 @@
 """A Parquet table that takes upserts by surrogate key without a full rewrite.
 
-Rows are stored partitioned by ``key div bucket_size``.  A merge rewrites
-only the partitions its rows fall in: each touched partition is read, its
-rows with a merged key are replaced and new rows added, the result is staged
-completely, and the touched partitions are then overwritten from staging
-with dynamic partition overwrite.  Untouched partitions are never rewritten.
-Merging the same rows twice leaves the table as after the first merge.
+Rows are stored in buckets of ``key div bucket_size``.  A commit marker
+``_commits/<n>`` maps every bucket to the folder holding its rows.  A merge
+reads only the buckets its rows fall in, replaces rows with a merged key,
+adds the new rows, writes the result to new bucket folders and commits a map
+in which only those buckets point elsewhere.  Untouched buckets are never
+rewritten, nothing is deleted, and merging the same rows twice leaves the
+table as after the first merge.  Readers see the newest committed map, so
+they never see a half-merged table.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from versiontrail.session import scratch_path
+from versiontrail.sources.files import (
+    ConcurrentPublish,
+    create_exclusive,
+    list_names,
+    read_text,
+)
 
 BUCKET = "sk_bucket"
 
@@ -30,31 +40,54 @@ class SkPartitionedTable:
     def _bucket(self):
         return F.floor(F.col(self.key) / F.lit(self.bucket_size)).cast("bigint")
 
+    def _commits(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+
+    def latest(self) -> dict | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        return json.loads(read_text(self.spark, f"{self.root}/_commits/{commits[-1]:09d}"))
+
+    def _write_buckets(self, df: DataFrame) -> dict[str, str]:
+        """Write rows partitioned by bucket into a new folder; map bucket -> folder."""
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        df.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(folder)
+        names = [n for n in list_names(self.spark, folder) if n.startswith(f"{BUCKET}=")]
+        return {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
+
+    def _commit(self, buckets: dict[str, str], schema: T.StructType, version: int) -> None:
+        record = {"version": version, "schema": schema.json(), "buckets": buckets}
+        if not create_exclusive(self.spark, f"{self.root}/_commits/{version:09d}", json.dumps(record)):
+            raise ConcurrentPublish(f"version {version} of {self.root} was committed by another writer")
+
     def create(self, df: DataFrame) -> None:
-        df.withColumn(BUCKET, self._bucket()).write.mode("errorifexists").partitionBy(
-            BUCKET
-        ).parquet(self.root)
+        if self.latest() is not None:
+            raise FileExistsError(f"{self.root} already holds a table")
+        self._commit(self._write_buckets(df), df.schema, 1)
+
+    def _read(self, rec: dict, buckets: list[str] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(rec["schema"]))
+        chosen = rec["buckets"] if buckets is None else {b: rec["buckets"][b] for b in buckets if b in rec["buckets"]}
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen.values())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.root).drop(BUCKET)
+        rec = self.latest()
+        if rec is None:
+            raise FileNotFoundError(f"no table under {self.root}")
+        return self._read(rec)
 
     def merge(self, rows: DataFrame) -> None:
         """Replace rows with the same key by ``rows`` and add the others."""
-        columns = self.read().columns
-        incoming = rows.select(*columns).withColumn(BUCKET, self._bucket())
-        touched = incoming.select(BUCKET).distinct()
-        current = self.spark.read.parquet(self.root)
-        # The semi join on the partition column lets Spark prune partitions.
-        kept = current.join(touched, BUCKET, "left_semi").join(
-            incoming.select(self.key), self.key, "left_anti"
-        )
-        merged = kept.unionByName(incoming)
-        staging = scratch_path(self.spark, "merge-staging")
-        merged.write.partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.root)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rec = self.latest()
+        columns = [f.name for f in T.StructType.fromJson(json.loads(rec["schema"])).fields]
+        incoming = rows.select(*columns)
+        # The touched buckets are at most the table's bucket count.
+        touched = [str(r[0]) for r in incoming.select(self._bucket()).distinct().collect()]
+        current = self._read(rec, touched)
+        kept = current.join(incoming.select(self.key), self.key, "left_anti")
+        new_buckets = self._write_buckets(kept.unionByName(incoming))
+        buckets = {**rec["buckets"], **new_buckets}
+        self._commit(buckets, incoming.schema, rec["version"] + 1)

@@ -3,10 +3,10 @@
 `ContractorStreamIngest.process_batch` is a ``foreachBatch`` sink over a
 stream of raw lines in which all lines of a file arrive together.  File
 names already processed by an earlier batch are skipped, so a re-delivered
-file is ignored; the processed names are kept as a table keyed by batch id,
-which survives restarts together with the stream checkpoint.  A replayed
-batch overwrites its own outputs and ignores its own earlier registrations,
-so a restart never loses or doubles a file.
+file is ignored.  Each batch's rows, quarantined lines and processed file
+names are committed once through a `BatchLog`, which survives restarts
+together with the stream checkpoint: a replayed batch that already committed
+is skipped, so a restart never loses or doubles a file.
 """
 
 from __future__ import annotations
@@ -14,12 +14,31 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from versiontrail.sources.csv_lines import ingest_lines
-from versiontrail.sources.files import list_names
+from versiontrail.sources.files import BatchLog
 
 PAYLOAD = ["id", "first_name", "last_name", "company", "role"]
+ROWS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("snap_id", T.IntegerType()),
+        T.StructField("id", T.LongType()),
+        *[T.StructField(c, T.StringType()) for c in PAYLOAD[1:]],
+    ]
+)
+QUARANTINE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("snap_id", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+FILES = T.StructType([T.StructField("file_name", T.StringType())])
 
 
 @dataclass
@@ -27,31 +46,26 @@ class ContractorStreamIngest:
     spark: SparkSession
     root: str
 
-    def _seen_before(self, batch_id: int) -> DataFrame | None:
-        if not list_names(self.spark, f"{self.root}/files"):
-            return None
-        seen = self.spark.read.parquet(f"{self.root}/files")
-        return seen.where(F.col("batch") < F.lit(batch_id)).select("file_name").distinct()
+    def __post_init__(self) -> None:
+        self.log = BatchLog(self.spark, self.root)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.log.committed(batch_id) is not None:
+            return
         lines = batch.dropDuplicates(["file_name", "line_no"])
-        seen = self._seen_before(batch_id)
-        if seen is not None:
-            lines = lines.join(seen, "file_name", "left_anti")
-        lines = lines.persist()
-        try:
-            rows, bad = ingest_lines(lines, PAYLOAD, "id", keep=["snap_id"])
-            rows.write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-            lines.select("file_name").distinct().write.mode("overwrite").parquet(
-                f"{self.root}/files/batch={batch_id}"
-            )
-        finally:
-            lines.unpersist()
+        seen = self.log.read("files", FILES, before=batch_id)
+        lines = lines.join(seen, "file_name", "left_anti")
+        attempt = self.log.new_attempt()
+        rows, bad = ingest_lines(lines, PAYLOAD, "id", keep=["snap_id"])
+        rows.select("file_name", "line_no", "snap_id", *PAYLOAD).write.parquet(
+            self.log.output("rows", attempt)
+        )
+        bad.write.parquet(self.log.output("quarantine", attempt))
+        lines.select("file_name").distinct().write.parquet(self.log.output("files", attempt))
+        self.log.commit(batch_id, attempt)
 
     def rows(self) -> DataFrame:
-        out = self.spark.read.parquet(f"{self.root}/rows")
-        return out.select("file_name", "line_no", "snap_id", *PAYLOAD)
+        return self.log.read("rows", ROWS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").drop("batch")
+        return self.log.read("quarantine", QUARANTINE)

@@ -12,16 +12,17 @@ the batch rules of `apply_snapshot`, and committed as versions of a
 it closed and the new active rows; the load's action counts and the current
 view are published with it.
 
-Everything a batch writes is keyed by the batch id and overwritten when a
-batch is replayed, and a snapshot is applied only when its label is after the
-newest published one, so restarting from the stream checkpoint (even after a
-stop between a history write and the checkpoint commit) never applies a
-snapshot twice or drops a row.
+Each batch's outputs are committed once through a `BatchLog` (a replayed
+batch that already committed is skipped), and a snapshot is applied only when
+its label is after the newest committed one, with its action counts stored
+in the same commit.  Restarting from the stream checkpoint (even after a stop
+between a history write and the checkpoint commit) therefore never applies a
+snapshot twice or drops a row, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,15 +33,10 @@ from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import CLOSING, apply_snapshot
 from versiontrail.session import materialize
-from versiontrail.sources.files import (
-    ChainFolder,
-    VersionedFolder,
-    list_names,
-    path_exists,
-    read_text,
-    write_text,
-)
-from versiontrail.spec import ACTIONS, DimensionSpec
+from versiontrail.plans.publish import history_meta, next_meta
+from versiontrail.plans.series import closed_versions_condition
+from versiontrail.sources.files import BatchLog, ChainFolder, VersionedFolder
+from versiontrail.spec import ACTIONS, INSERT, UPDATE, DimensionSpec
 
 
 def late_condition(late_seconds: int):
@@ -64,62 +60,41 @@ class SnapshotStreamLoader:
     def __post_init__(self) -> None:
         self.history = ChainFolder(self.spark, f"{self.root}/history")
         self.current = VersionedFolder(self.spark, f"{self.root}/current", partition=None)
-        self.landing = f"{self.root}/landing"
-        self.late = f"{self.root}/late"
-        self.progress = f"{self.root}/progress"
-        self.counts = f"{self.root}/counts"
+        self.batches = BatchLog(self.spark, f"{self.root}/batches")
 
     # --- the sink -------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = late_condition(self.late_seconds)
-        # How far landing time got is observed during the two writes.
-        seen_late, seen_on_time = Observation("late"), Observation("on_time")
-        batch.where(late).observe(seen_late, F.max("landed_at").alias("t")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.late}/batch={batch_id}")
-        batch.where(~late).observe(seen_on_time, F.max("landed_at").alias("t")).write.mode(
-            "overwrite"
-        ).partitionBy("snap_id").parquet(f"{self.landing}/batch={batch_id}")
-        marks = [m.get["t"] for m in (seen_late, seen_on_time) if m.get["t"] is not None]
-        horizon = max(marks) if marks else None
-        if horizon is not None:
-            path = f"{self.progress}/{batch_id:012d}"
-            if not path_exists(self.spark, path):
-                write_text(self.spark, path, json.dumps({"horizon": horizon.isoformat()}))
+        if self.batches.committed(batch_id) is None:
+            attempt = self.batches.new_attempt()
+            late = late_condition(self.late_seconds)
+            # How far landing time got is observed during the two writes.
+            seen_late, seen_on_time = Observation("late"), Observation("on_time")
+            batch.where(late).observe(seen_late, F.max("landed_at").alias("t")).write.parquet(
+                self.batches.output("late", attempt)
+            )
+            batch.where(~late).observe(seen_on_time, F.max("landed_at").alias("t")).write.partitionBy(
+                "snap_id"
+            ).parquet(self.batches.output("landing", attempt))
+            marks = [m.get["t"] for m in (seen_late, seen_on_time) if m.get["t"] is not None]
+            horizon = max(marks).isoformat() if marks else None
+            self.batches.commit(batch_id, attempt, {"horizon": horizon})
         self.apply_complete()
 
     # --- applying snapshots --------------------------------------------------
 
     def _horizon(self):
-        import datetime as dt
-
-        marks = [
-            json.loads(read_text(self.spark, f"{self.progress}/{n}"))["horizon"]
-            for n in list_names(self.spark, self.progress)
-        ]
+        marks = [r["horizon"] for r in self.batches.records() if r.get("horizon")]
         return max((dt.datetime.fromisoformat(m) for m in marks), default=None)
 
     def _applied(self) -> int:
         if not self.history.exists():
-            from versiontrail.plans.publish import history_meta
-            from versiontrail.plans.series import closed_versions_condition
-
             base = materialize(self.base_history.distinct(), name="stream-base")
             state = base.withColumn(CLOSING, closed_versions_condition(self.spec))
-            self.history.commit(state, CLOSING, label="0", meta=history_meta(base, self.spec))
+            meta = {**history_meta(base, self.spec), "counts": {}}
+            self.history.commit(state, CLOSING, label="0", meta=meta)
         return int(self.history.latest()["label"])
 
-    def on_time_rows(self, k: int) -> DataFrame:
-        """Landed on-time rows of snapshot ``k`` from every batch."""
-        schema = T.StructType(
-            [f for f in self.base_schema().fields] + [T.StructField("snap_id", T.IntegerType())]
-        )
-        if not list_names(self.spark, self.landing):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.option("basePath", self.landing).parquet(f"{self.landing}/batch=*")
-        return rows.where(q("snap_id") == F.lit(k))
-
     def base_schema(self) -> T.StructType:
         return T.StructType(
             [T.StructField(c, T.StringType()) for c in [self.text_key, *self.payload[1:]]]
@@ -129,15 +104,17 @@ class SnapshotStreamLoader:
             ]
         )
 
+    def on_time_rows(self, k: int) -> DataFrame:
+        """Landed on-time rows of snapshot ``k`` from every committed batch."""
+        return self.batches.read("landing", self.base_schema(), sub=f"/snap_id={k}")
+
     def apply_complete(self, final: bool = False) -> list[int]:
         """Apply, in order, every snapshot that can no longer receive on-time rows."""
-        import datetime as dt
-
         horizon = self._horizon()
         done = self._applied()
         current = self.current.latest()
         if done > 0 and (current is None or int(current["label"]) < done):
-            # A stop after the history was published but before the view was.
+            # A stop after the history was committed but before the view was.
             self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(done))
         applied = []
         for k in sorted(self.snapshot_times):
@@ -147,13 +124,10 @@ class SnapshotStreamLoader:
             limit = snap_time + dt.timedelta(seconds=self.late_seconds)
             if not final and (horizon is None or horizon <= limit):
                 break
-            rows = self.on_time_rows(k)
-            typed = rows.select(
+            typed = self.on_time_rows(k).select(
                 parse_key(q(self.text_key)).alias(self.spec.keys[0]),
                 *[q(c) for c in self.payload[1:]],
             ).where(q(self.spec.keys[0]).isNotNull())
-            from versiontrail.plans.publish import next_meta
-
             rec = self.history.latest()
             meta = rec["meta"]
             t = apply_snapshot(
@@ -164,13 +138,11 @@ class SnapshotStreamLoader:
                 dedupe_history=False,
                 bounds=(int(meta["max_sk"]), meta.get("latest_change")),
             )
-            counts = [(k, a, int(t.counts.get(a, 0))) for a in ACTIONS]
-            self.spark.createDataFrame(counts, "snap_id int, Action string, n bigint").write.mode(
-                "overwrite"
-            ).parquet(f"{self.counts}/snap_id={k}")
-            expected = rec["rows"] + t.counts.get("INSERT", 0) + t.counts.get("UPDATE", 0)
+            counts = {a: int(t.counts.get(a, 0)) for a in ACTIONS}
+            expected = rec["rows"] + counts[INSERT] + counts[UPDATE]
             self.history.commit(
-                t.state(), CLOSING, label=str(k), meta=next_meta(meta, t), expected_rows=expected
+                t.state(), CLOSING, label=str(k), meta={**next_meta(meta, t), "counts": counts},
+                expected_rows=expected,
             )
             self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(k))
             applied.append(k)
@@ -184,19 +156,33 @@ class SnapshotStreamLoader:
     # --- results --------------------------------------------------------------
 
     def action_counts(self) -> DataFrame:
-        return self.spark.read.parquet(self.counts).select("snap_id", "Action", "n")
+        """Keys per action of every applied snapshot, from the committed versions."""
+        rows = [
+            (int(rec["label"]), a, n)
+            for rec in self.history.records()
+            if int(rec["label"]) > 0
+            for a, n in rec["meta"]["counts"].items()
+        ]
+        return self.spark.createDataFrame(rows, "snap_id int, Action string, n bigint")
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.late}/batch=*")
+        return self.batches.read("late", self.base_schema().add("snap_id", T.IntegerType()))
+
 
+def on_time_filter_batch(log: BatchLog, late_seconds: int = 86_400):
+    """A ``foreachBatch`` sink keeping on-time rows and setting late rows aside.
 
-def on_time_filter_batch(root: str, late_seconds: int = 86_400):
-    """A ``foreachBatch`` sink keeping on-time rows and setting late rows aside."""
+    Read the results with ``log.read("on_time", schema)`` and ``log.read("late", schema)``.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id) is not None:
+            return
+        attempt = log.new_attempt()
         late = late_condition(late_seconds)
-        batch.where(~late).write.mode("overwrite").parquet(f"{root}/on_time/batch={batch_id}")
-        batch.where(late).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        batch.where(~late).write.parquet(log.output("on_time", attempt))
+        batch.where(late).write.parquet(log.output("late", attempt))
+        log.commit(batch_id, attempt)
 
     return sink
 
