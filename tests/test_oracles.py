@@ -24,6 +24,8 @@ CASES = [
     (staff.untracked_drift, sql.NAME_DRIFT_AT_SNAPSHOT_1),
     (staff.initial_load_job, sql.INITIAL_HISTORY_FROM_SNAPSHOT_1),
     (staff.cast_snapshot_keys, sql.SNAPSHOT_KEYS_PARSED),
+    (staff.validate_snapshot, sql.SNAPSHOT_VALIDATION_REPORT),
+    (staff.validate_history, sql.HISTORY_VALIDATION_CHECKS),
     (staff.quarantine_snapshot_rows, sql.SNAPSHOT_ROWS_CLASSIFIED),
     (staff.late_rows_report, sql.LATE_SNAPSHOT_ROWS),
     (staff.late_row_impact, sql.LATE_ROW_IMPACT),

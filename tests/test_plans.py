@@ -40,3 +40,17 @@ def test_point_in_time_filter_reaches_the_scan(spark, tiny):
     df = staff.point_in_time_dimension(spark, tiny)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(effective_date" in text
+
+
+def test_change_set_shuffles_each_input_once_by_key(spark, tiny):
+    snaps = staff.table(spark, tiny, "staff_snapshots")
+    hist = staff.table(spark, tiny, "staff_history")
+    ch = label_changes(hist, staff.typed_snapshot(snaps, 1), staff.STAFF)
+    text = ch._jdf.queryExecution().sparkPlan().toString()
+    # History: copies removed, then one row per key; snapshot: one row per key.
+    # The full outer join reuses the key partitioning of both sides.
+    assert text.count("FileScan parquet") == 2
+    assert "SortMergeJoin" in text and "FullOuter" in text
+    assert text.count("Window") == 0
+    executed = plan_text(ch)
+    assert executed.count("Exchange hashpartitioning") == 3

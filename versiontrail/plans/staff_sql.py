@@ -378,3 +378,56 @@ SELECT l.snap_id, l.id, l.first_name, l.last_name, l.company, l.role,
     l.n_rows
 FROM late l
 """
+
+SNAPSHOT_VALIDATION_REPORT = f"""
+WITH rows AS (
+    SELECT id, first_name, last_name, company, role, snap_id, snap_time, landed_at,
+        count(*) AS n_copies, {_key('id')} AS key_value
+    FROM staff_snapshots GROUP BY ALL
+),
+conflicts AS (
+    SELECT snap_id, key_value FROM (
+        SELECT DISTINCT snap_id, key_value, first_name, last_name, company, role
+        FROM rows WHERE key_value IS NOT NULL
+    ) GROUP BY snap_id, key_value HAVING count(*) > 1
+),
+classified AS (
+    SELECT r.*, CASE WHEN r.key_value IS NULL THEN 'bad_key'
+                     WHEN c.key_value IS NOT NULL THEN 'conflict' ELSE 'clean' END AS status
+    FROM rows r LEFT JOIN conflicts c ON c.snap_id = r.snap_id AND c.key_value = r.key_value
+)
+SELECT snap_id,
+    CAST(sum(n_copies) AS BIGINT) AS n_rows,
+    CAST(sum(CASE WHEN id IS NULL THEN n_copies ELSE 0 END) AS BIGINT) AS n_null_keys,
+    CAST(sum(CASE WHEN id IS NOT NULL AND key_value IS NULL THEN n_copies ELSE 0 END) AS BIGINT)
+        AS n_malformed_keys,
+    CAST(sum(n_copies - 1) AS BIGINT) AS n_repeated_rows,
+    count(DISTINCT CASE WHEN status = 'conflict' THEN key_value END) AS n_conflicting_keys,
+    CAST(sum(CASE WHEN status = 'conflict' THEN n_copies ELSE 0 END) AS BIGINT) AS n_conflicting_rows,
+    count(DISTINCT CASE WHEN status = 'clean' THEN key_value END) AS n_clean_keys
+FROM classified GROUP BY snap_id
+"""
+
+HISTORY_VALIDATION_CHECKS = """
+WITH d AS (SELECT DISTINCT * FROM staff_history),
+o AS (
+    SELECT effective_date,
+        lag(expiration_date) OVER (PARTITION BY id ORDER BY effective_date, sk_id) AS prev_to
+    FROM d
+)
+SELECT 'null_flag_rows' AS "check", (SELECT count(*) FROM staff_history WHERE flag IS NULL) AS n
+UNION ALL
+SELECT 'keys_with_several_open', (SELECT count(*) FROM (SELECT id FROM d WHERE flag GROUP BY id HAVING count(*) > 1))
+UNION ALL
+SELECT 'overlapping_versions', (SELECT count(*) FROM o WHERE prev_to IS NOT NULL AND prev_to > effective_date)
+UNION ALL
+SELECT 'rows', (SELECT count(*) FROM staff_history)
+UNION ALL
+SELECT 'distinct_rows', (SELECT count(*) FROM d)
+UNION ALL
+SELECT 'repeated_rows', (SELECT count(*) FROM staff_history) - (SELECT count(*) FROM d)
+UNION ALL
+SELECT 'open_end_mismatch', (SELECT count(*) FROM d
+    WHERE (flag AND expiration_date <> '9999-12-31 23:59:59')
+        OR (NOT flag AND expiration_date = '9999-12-31 23:59:59'))
+"""
