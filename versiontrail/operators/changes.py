@@ -126,11 +126,13 @@ def label_changes(
     payload: list[str] | None = None,
     dedupe_history: bool = True,
 ) -> DataFrame:
-    """The change set: every history column suffixed ``_history``, every
-    snapshot column suffixed ``_current``, helper counts, and the action.
+    """The change set, one row per key on either side: every history column
+    suffixed ``_history``, every snapshot column suffixed ``_current``, helper
+    counts, and the action.
 
-    Left-alone keys keep one row per non-closed history row (or one row with
-    an empty history side) labelled ``SKIPPED``.
+    The history side holds the key's open row when it has exactly one
+    non-closed row (``SINGLE``); for a left-alone key with several rows only
+    its key and counts are filled, and `left_alone_rows` returns its rows.
     """
     if payload is None:
         payload = spec.payload_of_history(history)

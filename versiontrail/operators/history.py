@@ -3,9 +3,9 @@
 `apply_snapshot` is built from the same parts a user can take one by one:
 the unchanged rows (`Transition.unchanged`), the versions closed by deletes
 and updates (`Transition.closed_now`), and the versions opened by inserts and
-updates (`Transition.opened`).  The change set is checkpointed once, so all
-parts and all counts read the same materialized rows; closed history rows
-never pass through the join or a shuffle.
+updates (`Transition.opened`).  The change set is written once as a table in
+the checkpoint folder, with its counts observed during that write, so all
+parts read the same rows; closed history rows never pass through the join.
 """
 
 from __future__ import annotations
