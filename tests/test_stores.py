@@ -76,6 +76,7 @@ def test_merge_by_key_rewrites_only_touched_partitions(spark):
 
 
 def test_connector_overwrite_from_its_own_table(spark):
+    # Made-up project and bucket names; the Parquet source ignores them.
     store = ConnectorStore(spark, "parquet", scratch_path(spark, "test-conn"), table_option="path",
                            write_options={"parentProject": "p", "temporaryGcsBucket": "b"})
     with pytest.raises(Exception):
@@ -86,6 +87,7 @@ def test_connector_overwrite_from_its_own_table(spark):
     derived = store.read().withColumn("name", F.coalesce("name", F.lit("filled")))
     store.overwrite(derived)
     assert sorted(r["name"] for r in store.read().collect()) == ["", "a", "filled"]
+    # A made-up password, only to check that it is masked.
     shown = ConnectorStore(spark, "jdbc", "t", table_option="dbtable", options={"password": "secret-for-test"}).describe()
     assert "secret-for-test" not in str(shown)
 
@@ -118,6 +120,7 @@ def test_table_listing_matches_exactly(spark):
 
 
 def test_jdbc_options_for_range_reads_and_staged_writes(spark):
+    # A made-up database address, driver and user; nothing is connected.
     store = JdbcStore(spark, "jdbc:example://db", "public.staff_dim", driver="org.example.Driver",
                       properties={"user": "u"}, batchsize=500)
     opts = store.read_options(partition_column="sk_id", lower=1, upper=1000, num_partitions=8)
