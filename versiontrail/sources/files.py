@@ -400,6 +400,10 @@ class BatchLog:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        # Markers never change once created, so each is read at most once.
+        self._seen: dict[str, dict] = {}
+
     def marker(self, batch_id: int) -> str:
         return f"{self.root}/_batches/{batch_id:012d}"
 
@@ -420,10 +424,11 @@ class BatchLog:
         return create_exclusive(self.spark, self.marker(batch_id), json.dumps(record))
 
     def records(self, before: int | None = None) -> list[dict]:
-        out = []
+        """Committed batches, oldest first (only those before ``before`` if given)."""
         for name in list_names(self.spark, f"{self.root}/_batches"):
-            if name.isdigit() and (before is None or int(name) < before):
-                out.append(json.loads(read_text(self.spark, f"{self.root}/_batches/{name}")))
+            if name.isdigit() and name not in self._seen:
+                self._seen[name] = json.loads(read_text(self.spark, f"{self.root}/_batches/{name}"))
+        out = [r for n, r in self._seen.items() if before is None or int(n) < before]
         return sorted(out, key=lambda r: r["batch"])
 
     def read(self, name: str, schema: T.StructType, before: int | None = None, sub: str = "") -> DataFrame:
