@@ -250,3 +250,11 @@ def test_hot_keys_and_huge_copy_groups_match_the_model(spark):
     assert model.bag(t.history().collect(), cols) == model.bag(expected, cols)
     assert {a: t.counts[a] for a in model.counts(labels)} == model.counts(labels)
     assert t.counts["SKIPPED"] == 1 and t.counts["skipped_rows"] == 300
+
+
+def test_first_load_refuses_conflicts_and_null_keys_when_asked(spark):
+    spec = DimensionSpec(keys=("id",), tracked=("company", "role"), on_conflict="error")
+    with pytest.raises(DimensionError, match="two different rows"):
+        initial_load(spark.createDataFrame([(1, "a", "x", "r"), (1, "a", "x", "s")], SNAP), spec, T0)
+    with pytest.raises(DimensionError, match="null key"):
+        initial_load(spark.createDataFrame([(None, "a", "x", "r")], SNAP), SPEC, T0)

@@ -73,22 +73,33 @@ def initial_load(
 ) -> DataFrame:
     """A fresh history: one open version per snapshot key, keys 1..n in key order.
 
-    Exact copies count once; keys with two different rows are left out.  The
-    numbered rows are checkpointed first so that the count and the numbering
-    see the same rows.
+    Exact copies count once; keys with two different rows are left out (or,
+    with ``on_conflict="error"``, refuse the load), and a null key refuses it.
+    The rows are written once before numbering, so that the counts and the
+    numbering see the same rows.
     """
     as_of = as_of_text(as_of)
     if payload is None:
         payload = snapshot.columns
     check_spec(payload, None, spec)
-    rows = snapshot_side(snapshot, spec, payload).where(q(N_ROWS) == 1)
+    side = snapshot_side(snapshot, spec, payload)
+    null_key = reduce(lambda a, b: a | b, [q(k).isNull() for k in spec.keys])
     observed = Observation("first_load")
-    rows = materialize(
-        rows.select(*[q(c) for c in payload]),
+    side = materialize(
+        side,
         observed,
-        [F.count(F.lit(1)).alias("n")],
+        [
+            F.count(F.when(q(N_ROWS) == 1, 1)).alias("n"),
+            F.count(F.when(q(N_ROWS) > 1, 1)).alias("conflicts"),
+            F.count(F.when(null_key, 1)).alias("null_keys"),
+        ],
         name="first-load",
     )
+    if observed.get["null_keys"]:
+        raise DimensionError("the snapshot holds rows with a null key")
+    if observed.get["conflicts"] and spec.on_conflict == "error":
+        raise DimensionError(f"the snapshot holds {observed.get['conflicts']} keys with two different rows")
+    rows = side.where(q(N_ROWS) == 1).select(*[q(c) for c in payload])
     numbered = dense_number(rows, list(spec.keys), spec.sk, offset=0, n=int(observed.get["n"]))
     return stamp_open(numbered, spec, as_of).select(*[q(c) for c in spec.history_columns(payload)])
 
