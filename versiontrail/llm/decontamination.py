@@ -46,7 +46,7 @@ class _Words(dict):
     it ends a sentence, and whether any letter or digit is left of it.
     """
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 300_000):
         super().__init__()
         self.most = most
         self.clear()

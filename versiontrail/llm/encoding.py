@@ -50,7 +50,7 @@ def encoder_of(shared: Broadcast) -> "TextEncoder":
 class TextEncoder:
     """``encode(text)`` gives the ids that the tokenizers library gives, as bytes."""
 
-    def __init__(self, spec: str, max_words: int = 1_000_000):
+    def __init__(self, spec: str, max_words: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()

@@ -41,23 +41,12 @@ BLOCK = 2_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 1_000_000:
-            self[word] = value
-        return value
-
-
-_words = _WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """The sorted distinct shingle hashes; a text of fewer words is one shingle, one without words has none."""
     words = (text or "").encode().lower().split()  # bytes: only A-Z changes, only ASCII white space splits
     if not words:
         return np.zeros(0, np.uint64)
-    values = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(WORDS, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
