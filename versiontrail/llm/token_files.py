@@ -156,7 +156,7 @@ def read_token_table(segments: DataFrame) -> DataFrame:
                     "ids": [ids[a:b].tobytes() for a, b in zip(begins, ends)],
                 })
 
-    found = segments.join(offsets, "part").select("before", "part_start", "doc_ids", "lengths", "codes")
+    found = segments.join(F.broadcast(offsets), "part").select("before", "part_start", "doc_ids", "lengths", "codes")
     return found.mapInPandas(decode, "doc_id long, start long, ids binary")
 
 
