@@ -50,3 +50,14 @@ def test_ingest_keeps_first_copy_and_quarantines_bad_lines(spark):
     assert quarantined == [("a.csv", 5, "field_count"), ("b.csv", 2, "bad_key"), ("b.csv", 4, "field_count")]
     row18 = [r for r in rows.collect() if r["id"] == 18][0]
     assert row18["first_name"] is None and row18["last_name"] == "" and row18["role"] is None
+
+
+def test_empty_first_fields_and_very_long_ones(spark):
+    long = "x,y" * 40_000
+    lines = [",Ana,X,Co,Role", ",,,,", f'"{long}",b,c,d,e', f"{'z' * 100_000},b,c,d,e"]
+    rows = spark.createDataFrame([("f", i + 2, t) for i, t in enumerate(lines)], "file_name string, line_no int, line string")
+    got = {r["line_no"]: (r["n_fields"], *(r[c] for c in COLS)) for r in scan_lines(rows, COLS).collect()}
+    assert got[2] == (5, None, "Ana", "X", "Co", "Role")
+    assert got[3] == (5, None, None, None, None, None)
+    assert got[4] == (5, long, "b", "c", "d", "e")
+    assert got[5][0] == 5 and len(got[5][1]) == 100_000

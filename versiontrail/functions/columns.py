@@ -14,7 +14,7 @@ from versiontrail.spec import DimensionSpec
 
 # A key given as text is valid when, after trimming, it is 1 to 18 ASCII
 # digits; 18 digits always fit in a bigint.
-KEY_DIGITS = "^[0-9]{1,18}$"
+KEY_DIGITS = r"\A[0-9]{1,18}\z"
 
 
 def parse_key(text: Column, trim: str = " \t") -> Column:

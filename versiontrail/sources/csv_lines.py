@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
 
-# One field: a quoted run ending at a comma or the end of the line, or any
-# run of characters other than a comma.  The two quoted alternatives cannot
-# both match a character, so matching never backtracks.
-FIELD = '(?:^|,)("(?:[^"]|"")*"(?=,|\\z)|[^,]*)'
+# One field with the comma before it: a quoted run ending at a comma or the end of
+# the line, or any run of characters other than a comma.  Every match takes a comma,
+# so an empty field is never skipped, and the possessive runs keep the matcher's
+# stack flat however long a field is.
+FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|\\z)|[^,]*+)'
 # The byte-order mark U+FEFF that some editors put before line 1.
 BOM = "\ufeff"
 
 
 def split_fields(text: Column) -> Column:
     """Array of the line's fields, unquoted; empty unquoted fields are null."""
-    tokens = F.regexp_extract_all(text, F.lit(FIELD), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
     return F.transform(tokens, _unquote)
 
 
