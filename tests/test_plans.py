@@ -26,12 +26,12 @@ def test_history_plan_has_no_single_partition(spark, data_root):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_large_numbering_is_spread_over_ranges(spark):
+def test_numbering_is_spread_over_tasks(spark):
     from versiontrail.operators.keys import dense_number
     from versiontrail.session import materialize
 
     df = materialize(spark.range(50_000).withColumnRenamed("id", "k"))
-    out = dense_number(df, ["k"], "seq", n=50_000)
+    out = dense_number(df, ["k"], "seq", partitions=300)
     assert "SinglePartition" not in plan_text(out)
     assert out.agg({"seq": "max"}).first()[0] == 50_000
 

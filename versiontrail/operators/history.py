@@ -89,7 +89,6 @@ def initial_load(
         side,
         observed,
         [
-            F.count(F.when(q(N_ROWS) == 1, 1)).alias("n"),
             F.count(F.when(q(N_ROWS) > 1, 1)).alias("conflicts"),
             F.count(F.when(null_key, 1)).alias("null_keys"),
         ],
@@ -100,7 +99,7 @@ def initial_load(
     if observed.get["conflicts"] and spec.on_conflict == "error":
         raise DimensionError(f"the snapshot holds {observed.get['conflicts']} keys with two different rows")
     rows = side.where(q(N_ROWS) == 1).select(*[q(c) for c in payload])
-    numbered = dense_number(rows, list(spec.keys), spec.sk, offset=0, n=int(observed.get["n"]))
+    numbered = dense_number(rows, list(spec.keys), spec.sk)
     return stamp_open(numbered, spec, as_of).select(*[q(c) for c in spec.history_columns(payload)])
 
 
@@ -205,13 +204,7 @@ class Transition:
             *[q(c + CURRENT_SUFFIX).alias(c) for c in self.payload],
             F.when(q(self.spec.action) == F.lit(INSERT), 0).otherwise(1).alias(ORDER_GROUP),
         )
-        numbered = dense_number(
-            new,
-            [ORDER_GROUP, *self.spec.keys],
-            self.spec.sk,
-            offset=self.max_sk_before,
-            n=self.counts.get(INSERT, 0) + self.counts.get(UPDATE, 0),
-        )
+        numbered = dense_number(new, [ORDER_GROUP, *self.spec.keys], self.spec.sk, offset=self.max_sk_before)
         return stamp_open(numbered, self.spec, self.as_of).select(*[q(c) for c in self.columns])
 
     @property

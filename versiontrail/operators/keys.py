@@ -2,33 +2,20 @@
 
 Dense numbering (1..n without gaps, in key order) is the one step of a load
 that a naive plan runs in a single task: ``row_number()`` over a window with no
-partition.  `dense_number` instead splits the rows into ranges of the ordering
-key, counts each range, and numbers rows within their range, adding the
-range's running offset.  The ranges come from a bounded sample and only
-affect balance; the numbers are exact whatever the ranges are.
+partition.  `dense_number` instead sorts the rows into ranges of the ordering
+key, one per task, numbers them within their task, and adds the number of rows
+in the tasks before.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from versiontrail.session import materialize
 from versiontrail.spec import DimensionSpec
 
-# Most rows numbered by one task; more rows than this are split into ranges.
-ROWS_PER_RANGE = 2_000_000
-# Fewest rows worth a range of their own.  Below twice this many rows the
-# numbering runs in one task; above, there are about two ranges per core.
-MIN_ROWS_PER_RANGE = 256
-# Sampled keys per range when choosing range boundaries.
-SAMPLES_PER_RANGE = 50
-# Upper bound on ranges, which bounds both the sample and the per-range counts
-# that reach the driver.
-MAX_RANGES = 4_096
-
 
 def max_surrogate_key(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row, ``max_sk``: the largest surrogate key over all rows, 0 when empty."""
@@ -53,114 +40,26 @@ def history_bounds(history: DataFrame, spec: DimensionSpec) -> tuple[int, str |
     return int(row["m"]), row["latest"]
 
 
-# Types whose Spark ordering Python can reproduce, for sorting a sample.
-_PY_ORDERED = (
-    T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DecimalType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType,
-)
-
-
-def _spark_order_key(value):
-    """Sort key agreeing with Spark's ascending order (nulls first, NaN last,
-    text by UTF-8 bytes)."""
-    if value is None:
-        return (0, 0)
-    if isinstance(value, float) and value != value:
-        return (2, 0)
-    if isinstance(value, str):
-        return (1, value.encode("utf-8"))
-    return (1, value)
-
-
-def _sorted_sample(df: DataFrame, order: list[str], fraction: float, seed: int) -> list:
-    sample = df.select(*[F.col(f"`{c}`") for c in order]).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
-    types = [df.schema[c].dataType for c in order]
-    if all(isinstance(t, _PY_ORDERED) for t in types):
-        rows = sample.collect()
-        return sorted(rows, key=lambda r: tuple(_spark_order_key(v) for v in r))
-    return sample.orderBy(*order).collect()
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    return F.lit(value).cast(dtype)
-
-
-def _range_index(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    """Index of the range holding ``key``: the number of cut points <= key.
-
-    Built as a balanced tree of comparisons, so each row makes about
-    log2(len(cuts)) comparisons.
-    """
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < cuts[mid], _range_index(key, cuts, lo, mid)).otherwise(
-        _range_index(key, cuts, mid + 1, hi)
-    )
-
-
-def dense_number(
-    df: DataFrame,
-    order: list[str],
-    out: str,
-    offset: int = 0,
-    rows_per_range: int | None = None,
-    samples_per_range: int = SAMPLES_PER_RANGE,
-    seed: int = 17,
-    n: int | None = None,
-) -> DataFrame:
+def dense_number(df: DataFrame, order: list[str], out: str, offset: int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = offset + rank of each row in ascending ``order``, ranks 1..n.
 
     ``order`` must identify rows uniquely (ties get distinct but arbitrary
-    ranks) and hold no nulls.  ``df`` is evaluated several times (a count, a
-    sample, per-range counts, the numbering), so it must give the same rows
-    each time: pass a checkpointed frame or a file scan, never one built from
-    nondeterministic expressions.  ``n``, the number of rows, saves a count
-    when the caller already knows it.
+    ranks) and hold no nulls.  The rows are range-partitioned and written once with
+    their place; the count of each partition, one number per task, gives the offsets.
+    ``partitions`` fixes the number of ranges; by default Spark chooses it.
     """
-    if n is None:
-        n = df.count()
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast(T.LongType()))
-    if rows_per_range is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        rows_per_range = min(ROWS_PER_RANGE, max(MIN_ROWS_PER_RANGE, math.ceil(n / (2 * cores))))
-    n_ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(f"`{c}`") for c in order])
-    if n_ranges == 1:
-        range_col = F.lit(0)
-        offsets = [0]
-    else:
-        fraction = min(1.0, samples_per_range * n_ranges / n)
-        sample = _sorted_sample(df, order, fraction, seed)
-        step = len(sample) / n_ranges
-        picked = []
-        for i in range(1, n_ranges):
-            row = sample[min(len(sample) - 1, int(i * step))] if sample else None
-            if row is not None and (not picked or tuple(row) != tuple(picked[-1])):
-                picked.append(row)
-        cuts = [
-            F.struct(*[_literal(row[i], fields[c]).alias(c) for i, c in enumerate(order)])
-            for row in picked
-        ]
-        range_col = _range_index(key, cuts, 0, len(cuts))
-        counts = dict(
-            df.select(range_col.alias("_r")).groupBy("_r").count().collect()
-        )
-        offsets, running = [], 0
-        for r in range(len(cuts) + 1):
-            offsets.append(running)
-            running += counts.get(r, 0)
-    offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_r") + 1)
-    w = Window.partitionBy("_r").orderBy(*[F.col(f"`{c}`").asc() for c in order])
-    return (
-        df.withColumn("_r", range_col)
-        .withColumn(
-            out,
-            (F.lit(offset) + offset_col + F.row_number().over(w)).cast(T.LongType()),
-        )
-        .drop("_r")
+    keys = [F.col(f"`{c}`") for c in order]
+    ranges = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # The lower 33 bits of the id count the rows of a partition from 0.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+    placed = materialize(
+        ranges.sortWithinPartitions(*keys).withColumns({"__part": F.spark_partition_id(), "__place": place}), name="numbered"
     )
+    before, offsets = offset + 1, []
+    for row in placed.groupBy("__part").count().orderBy("__part").collect():
+        offsets.append((row["__part"], before))
+        before += row["count"]
+    # One row per task, whatever the number of rows.
+    first = df.sparkSession.createDataFrame(offsets, "__part int, __first bigint")
+    numbered = placed.join(F.broadcast(first), "__part").withColumn(out, F.col("__first") + F.col("__place"))
+    return numbered.drop("__part", "__place", "__first").select(*[F.col(f"`{c}`") for c in df.columns if c != out], out)
