@@ -94,13 +94,14 @@ def test_company_flows_match_model(spark, tiny):
 def test_staged_and_resumed_publishes_match_the_series(spark, tiny):
     hist, typed, loads = staff_inputs(tiny)
     three, _ = model_series(hist, typed, loads, upto=3)
+    every, _ = model_series(hist, typed, loads)
     two, _ = model_series(hist, typed, loads, upto=2)
     staged = staff_publish.staged_publish(spark, tiny).collect()
     assert model.bag(staged, HIST_COLS) == model.bag(three, HIST_COLS)
     resumed = staff_publish.resume_interrupted_publish(spark, tiny).collect()
     assert model.bag(resumed, HIST_COLS) == model.bag(two, HIST_COLS)
     concurrent = staff_publish.concurrent_dimension_loads(spark, tiny).collect()
-    assert model.bag(concurrent, HIST_COLS) == model.bag(three, HIST_COLS)
+    assert model.bag(concurrent, HIST_COLS) == model.bag(every, HIST_COLS)
 
 
 def test_assignment_series_matches_model(spark, tiny):

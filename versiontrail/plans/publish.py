@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versiontrail.functions.columns import parse_key
-from versiontrail.operators.analytics import history_checks
+from versiontrail.operators.analytics import LEFT_ALONE, history_checks
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot, initial_load
-from versiontrail.operators.snapshots import CLEAN, classify_rows, report_classified
+from versiontrail.operators.snapshots import (
+    CLEAN,
+    KEY_PROBLEMS,
+    classify_rows,
+    refuse,
+    report_classified,
+    snapshot_report,
+)
 from versiontrail.session import materialize, scratch_path
 from versiontrail.sources.catalog import exists as listing_exists
 from versiontrail.sources.files import VersionedFolder, read_table, write_table
@@ -159,6 +166,7 @@ def load_dimension(
     work: str,
     label: str = "1",
     landing: tuple[str, ...] = ("snap_id", "snap_time", "landed_at"),
+    strict: bool = False,
 ) -> DataFrame:
     """The monthly job for one snapshot; returns the history as published.
 
@@ -166,7 +174,8 @@ def load_dimension(
     as a base table, ``stored_history`` is that table's content and the
     snapshot is applied to it; otherwise the snapshot is landed and loaded
     first.  Configuration and schema drift are checked before any data is
-    read; rejected snapshot rows are written to ``work/quarantine``; the new
+    read; with ``strict``, keys that the load would set aside or leave alone are an error
+    before anything is written; rejected snapshot rows are written to ``work/quarantine``; the new
     history is staged and verified before it is published to ``store``.
     """
     found = listing_exists(listing, schema, name)
@@ -176,19 +185,20 @@ def load_dimension(
         raise ValueError(f"{schema}.{name} exists but no stored history was given")
     if found:
         check_drift(payload, spec.payload_of_history(stored_history))
+    if strict:
+        refuse(snapshot_report(snapshot_rows.withColumn("__all", F.lit(0)), spec.keys[0], payload[1:], "__all"), KEY_PROBLEMS)
+        if found:
+            refuse(history_checks(stored_history, spec), LEFT_ALONE)
     landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
     if found:
         write_table(history_checks(stored_history, spec), f"{work}/history_checks")
-        checks = {
-            r["check"]: r["n"] for r in read_table(spark, f"{work}/history_checks").collect()
-        }
         # Conflicting keys must reach the load to be left alone, so the load
         # reads every row with a valid key, not only the landed clean rows.
         typed = snapshot_rows.select(
             parse_key(q(spec.keys[0])).alias(spec.keys[0]), *[q(c) for c in payload[1:]]
         ).where(q(spec.keys[0]).isNotNull())
         t = apply_snapshot(stored_history, typed, spec, as_of)
-        expected = checks["distinct_rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
+        expected = stored_history.distinct().count() + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
         new = t.history()
     else:
         new = materialize(initial_load(landed, spec, as_of, payload))
@@ -224,7 +234,6 @@ def concurrent_loads(
     steps: list[LoadStep],
     spec: DimensionSpec,
     wait_seconds: float = 0.2,
-    timeout_seconds: float = 3600.0,
 ) -> VersionedFolder:
     """Several writers, one per step, loading the same dimension at once.
 
@@ -242,11 +251,15 @@ def concurrent_loads(
     from versiontrail.sources.files import ConcurrentPublish
 
     errors: list[BaseException] = []
-    deadline = time.time() + timeout_seconds
+    latest = store.latest()
+    done = -1 if latest is None else int(latest.get("label") or 0)
+    waiting = sorted(s.label for s in steps if s.label > done)
+    if waiting != list(range(done + 1, done + 1 + len(waiting))):
+        raise ValueError(f"loads {waiting} do not follow load {done} without a gap")
 
     def writer(step: LoadStep) -> None:
         try:
-            while time.time() < deadline and not errors:
+            while not errors:
                 latest = store.latest()
                 done = -1 if latest is None else int(latest.get("label") or 0)
                 if step.label <= done:
@@ -261,8 +274,6 @@ def concurrent_loads(
                     return
                 except ConcurrentPublish:
                     continue
-            if not errors:
-                raise TimeoutError(f"load {step.label} did not publish in time")
         except BaseException as e:
             errors.append(e)
 

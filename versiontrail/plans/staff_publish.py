@@ -116,10 +116,10 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def concurrent_dimension_loads(spark: SparkSession, tables: str) -> DataFrame:
-    """Snapshots 1, 2 and 3 loaded by three writers at once into one history."""
+    """All eight snapshots loaded by as many writers at once into one history."""
     from versiontrail.plans.publish import concurrent_loads
 
     store = new_store(spark, "staff-concurrent")
     publish_first(store, table(spark, tables, "staff_history"), STAFF)
-    concurrent_loads(store, _steps(spark, tables, [3, 1, 2]), STAFF)
+    concurrent_loads(store, _steps(spark, tables, [3, 8, 1, 5, 2, 7, 4, 6]), STAFF)
     return store.read()

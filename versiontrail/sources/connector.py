@@ -90,15 +90,19 @@ def store_exists(store: ConnectorStore, listing: DataFrame | None = None, schema
 
     With a table listing (``information_schema.tables`` read through the same
     source) the listing decides; path-addressed sources are asked of their
-    file system; catalog tables of the session catalog.  Errors propagate:
-    an unreadable store is never taken for a missing table.
+    file system; Spark's own tables of the session catalog.  Any other store is an
+    error without a listing, and an unreadable one always: neither is taken for a missing table.
+    A name qualified by a project and schema is looked up by its last two parts.
     """
     if listing is not None:
         from versiontrail.sources.catalog import exists
 
-        return exists(listing, schema or "", store.table)
+        *_, named_schema, name = [schema or "", *store.table.replace("`", "").split(".")]
+        return exists(listing, named_schema, name)
     if store.table_option == "path":
         from versiontrail.sources.files import path_exists
 
         return path_exists(store.spark, store.table)
-    return bool(store.spark.catalog.tableExists(store.table))
+    if store.format in ("parquet", "orc", "csv", "json", "delta", "iceberg"):
+        return bool(store.spark.catalog.tableExists(store.table))
+    raise ValueError(f"whether {store.table} exists can only be told from a table listing of {store.format}")

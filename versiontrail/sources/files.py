@@ -136,18 +136,28 @@ class ConcurrentPublish(RuntimeError):
 
 
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text`` unless it exists; False when it already did."""
+    """Create ``path`` holding ``text`` unless it exists; False when it already did.
+
+    The text is written under another name first and then takes its own in one step, so a
+    reader finds it whole or not at all, even if this writer stops in between.
+    """
     fs, p, jvm = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    write_text(spark, draft.toString(), text)
     try:
-        out = fs.create(p, False)
+        if fs.getUri().getScheme() == "file":  # a local rename would replace the file; a link never does
+            local = lambda x: jvm.java.io.File(x.toUri().getPath()).toPath()
+            jvm.java.nio.file.Files.createLink(local(p), local(draft))
+        else:
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), fs.getConf()).rename(draft, p, options)
+            return True
     except Exception as e:
-        if "FileAlreadyExists" in str(e) or fs.exists(p):
-            return False
-        raise
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+        if "FileAlreadyExists" not in str(e) and not fs.exists(p):
+            raise
+        fs.delete(draft, False)
+        return False
+    fs.delete(draft, False)
     return True
 
 
