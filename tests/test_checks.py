@@ -1,7 +1,10 @@
 """Checks that stop a load before it writes anything."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from versiontrail.functions.columns import parse_key
+from versiontrail.operators.analytics import history_checks
 from versiontrail.operators.snapshots import strict_keys
 from versiontrail.plans import staff
 from versiontrail.spec import DimensionError, DimensionSpec, check_spec, drift, spec_problems
@@ -53,7 +56,7 @@ def test_approximate_answers_are_close(spark, tiny):
     for k in exact:
         assert abs(est[k] - exact[k]) <= 0.05 * exact[k]
     q = staff.approx_version_duration_quantiles(spark, tiny).first()
-    durations = sorted(r["duration_days"] for r in staff.version_durations(spark, tiny).collect())
+    durations = sorted(r["seconds"] / 86400 for r in staff.version_durations(spark, tiny).collect())
     for value, frac in ((q["p50_days"], 0.5), (q["p90_days"], 0.9)):
         import math
 
@@ -62,7 +65,21 @@ def test_approximate_answers_are_close(spark, tiny):
 
 
 def test_validation_reports(spark, odd):
-    checks = {r["check"]: r["n"] for r in staff.validate_history(spark, odd).collect()}
-    assert checks["null_flag_rows"] > 0 and checks["repeated_rows"] > 0
-    report = staff.validate_snapshot(spark, odd).collect()
-    assert len(report) == 8 and all(r["n_rows"] >= r["n_clean_keys"] for r in report)
+    assert {"null_flag", "repeated_row"} <= {r["problem"] for r in staff.validate_history(spark, odd).collect()}
+    for job in (staff.validate_history, staff.validate_snapshot):
+        with pytest.raises(DimensionError, match="strict load refused"):
+            job(spark, odd, strict=True)
+
+
+def test_overlaps_are_counted_in_pairs(spark):
+    periods = [(1, 5), (2, 9), (5, 6), (5, 5), (9, 12), (3, 4)]  # overlaps: 1-2, 1-6, 2-3, 2-6
+    day = "2024-01-{:02d} 00:00:00".format
+    rows = [(7, "a", "b", "c", "d", k, day(a), day(b), False) for k, (a, b) in enumerate(periods, 1)]
+    history = spark.createDataFrame(rows, "id long, first_name string, last_name string, company string, role string, "
+                                          "sk_id long, effective_date string, expiration_date string, flag boolean")
+    assert [tuple(r) for r in history_checks(history, staff.STAFF).collect()] == [(7, "overlap", 4)]
+
+
+def test_keys_with_a_line_break_are_malformed(spark):
+    rows = spark.createDataFrame([("123\n",), ("123\r",), (" 0123\t",)], "id string").select(parse_key(F.col("id")).alias("k")).collect()
+    assert [r["k"] for r in rows] == [None, None, 123]

@@ -29,6 +29,8 @@ from versiontrail.operators.keys import dense_number, history_bounds, max_surrog
 from versiontrail.operators.snapshots import (
     CLEAN,
     classify_rows,
+    KEY_PROBLEMS,
+    refuse,
     snapshot_report,
     strict_keys,
 )
@@ -124,10 +126,14 @@ def quarantine_snapshot_rows(spark: SparkSession, tables: str) -> DataFrame:
     return classified
 
 
-def validate_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """Per snapshot: null, malformed, repeated and conflicting keys before loading."""
+def validate_snapshot(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+    """Per snapshot: null, malformed, repeated and conflicting keys before loading.
+
+    With ``strict``, a snapshot whose keys would be set aside is an error.
+    """
     snaps = table(spark, tables, "staff_snapshots")
-    return snapshot_report(snaps, "id", PAYLOAD[1:], "snap_id")
+    report = snapshot_report(snaps, "id", PAYLOAD[1:], "snap_id")
+    return refuse(report, KEY_PROBLEMS) if strict else report
 
 
 def late_rows_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,7 +141,7 @@ def late_rows_report(spark: SparkSession, tables: str) -> DataFrame:
     snaps = table(spark, tables, "staff_snapshots")
     delay = F.timestamp_diff("SECOND", q("snap_time"), q("landed_at"))
     return (
-        snaps.where(delay > F.lit(LATE_SECONDS))
+        snaps.where(late_condition(LATE_SECONDS))
         .groupBy("snap_id", "id", "landed_at")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.max(delay).cast("bigint").alias("delay_seconds"))
     )
@@ -395,8 +401,10 @@ def surrogate_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.key_audit(_history(spark, tables), STAFF)
 
 
-def validate_history(spark: SparkSession, tables: str) -> DataFrame:
-    return analytics.history_checks(_history(spark, tables), STAFF)
+def validate_history(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+    """Per employee: problems of the stored history.  With ``strict``, those that loads leave alone are an error."""
+    report = analytics.history_checks(_history(spark, tables), STAFF)
+    return refuse(report, analytics.LEFT_ALONE) if strict else report
 
 
 def current_dimension(spark: SparkSession, tables: str) -> DataFrame:

@@ -278,7 +278,8 @@ SELECT id, sk_id, first_name, last_name, company, role FROM (
 """
 
 VERSIONS_PER_KEY = """
-SELECT id, count(DISTINCT sk_id) AS n_versions, count(*) FILTER (WHERE flag) AS n_open,
+SELECT id, count(*) AS n_versions, count(*) FILTER (WHERE flag) AS n_open,
+    count(*) FILTER (WHERE flag IS NULL) AS n_unflagged,
     min(effective_date) AS first_effective, max(effective_date) AS last_effective
 FROM (SELECT DISTINCT * FROM staff_history) GROUP BY id
 """
@@ -298,22 +299,20 @@ VALUE_FLIPS = """
 WITH o AS (
     SELECT *, lag(company, 1) OVER w AS b_company, lag(role, 1) OVER w AS b_role,
         lag(company, 2) OVER w AS a_company, lag(role, 2) OVER w AS a_role,
-        lag(sk_id, 1) OVER w AS sk_id_before, lag(sk_id, 2) OVER w AS sk_id_two_before
+        lag(sk_id, 2) OVER w AS two_before
     FROM (SELECT DISTINCT * FROM staff_history)
     WINDOW w AS (PARTITION BY id ORDER BY effective_date, sk_id)
 )
-SELECT id, sk_id, sk_id_before, sk_id_two_before, company, role, effective_date FROM o
-WHERE sk_id_two_before IS NOT NULL
+SELECT id, sk_id, company, role FROM o
+WHERE two_before IS NOT NULL
     AND company IS NOT DISTINCT FROM a_company AND role IS NOT DISTINCT FROM a_role
     AND NOT (company IS NOT DISTINCT FROM b_company AND role IS NOT DISTINCT FROM b_role)
 """
 
 CLOSED_VERSION_DURATIONS = """
-SELECT id, sk_id, effective_date, expiration_date,
+SELECT id, sk_id,
     CAST(epoch(CAST(expiration_date AS TIMESTAMP)) - epoch(CAST(effective_date AS TIMESTAMP)) AS BIGINT)
-        AS duration_seconds,
-    (epoch(CAST(expiration_date AS TIMESTAMP)) - epoch(CAST(effective_date AS TIMESTAMP))) / 86400.0
-        AS duration_days
+        AS seconds
 FROM (SELECT DISTINCT * FROM staff_history WHERE NOT flag)
 """
 
@@ -396,38 +395,31 @@ classified AS (
                      WHEN c.key_value IS NOT NULL THEN 'conflict' ELSE 'clean' END AS status
     FROM rows r LEFT JOIN conflicts c ON c.snap_id = r.snap_id AND c.key_value = r.key_value
 )
-SELECT snap_id,
-    CAST(sum(n_copies) AS BIGINT) AS n_rows,
-    CAST(sum(CASE WHEN id IS NULL THEN n_copies ELSE 0 END) AS BIGINT) AS n_null_keys,
-    CAST(sum(CASE WHEN id IS NOT NULL AND key_value IS NULL THEN n_copies ELSE 0 END) AS BIGINT)
-        AS n_malformed_keys,
-    CAST(sum(n_copies - 1) AS BIGINT) AS n_repeated_rows,
-    count(DISTINCT CASE WHEN status = 'conflict' THEN key_value END) AS n_conflicting_keys,
-    CAST(sum(CASE WHEN status = 'conflict' THEN n_copies ELSE 0 END) AS BIGINT) AS n_conflicting_rows,
-    count(DISTINCT CASE WHEN status = 'clean' THEN key_value END) AS n_clean_keys
-FROM classified GROUP BY snap_id
+SELECT * FROM (
+    SELECT snap_id, 'null_key' AS problem, CAST(sum(n_copies) AS BIGINT) AS n
+    FROM classified WHERE id IS NULL OR trim(id, ' ' || chr(9)) = '' GROUP BY snap_id
+    UNION ALL
+    SELECT snap_id, 'malformed_key', CAST(sum(n_copies) AS BIGINT)
+    FROM classified WHERE key_value IS NULL AND trim(id, ' ' || chr(9)) <> '' GROUP BY snap_id
+    UNION ALL
+    SELECT snap_id, 'repeated_row', CAST(sum(n_copies - 1) AS BIGINT) FROM classified GROUP BY snap_id
+    UNION ALL
+    SELECT snap_id, 'conflicting_key', count(DISTINCT key_value) FROM classified WHERE status = 'conflict' GROUP BY snap_id
+) WHERE n > 0
 """
 
 HISTORY_VALIDATION_CHECKS = """
-WITH d AS (SELECT DISTINCT * FROM staff_history),
-o AS (
-    SELECT effective_date,
-        lag(expiration_date) OVER (PARTITION BY id ORDER BY effective_date, sk_id) AS prev_to
-    FROM d
-)
-SELECT 'null_flag_rows' AS "check", (SELECT count(*) FROM staff_history WHERE flag IS NULL) AS n
-UNION ALL
-SELECT 'keys_with_several_open', (SELECT count(*) FROM (SELECT id FROM d WHERE flag GROUP BY id HAVING count(*) > 1))
-UNION ALL
-SELECT 'overlapping_versions', (SELECT count(*) FROM o WHERE prev_to IS NOT NULL AND prev_to > effective_date)
-UNION ALL
-SELECT 'rows', (SELECT count(*) FROM staff_history)
-UNION ALL
-SELECT 'distinct_rows', (SELECT count(*) FROM d)
-UNION ALL
-SELECT 'repeated_rows', (SELECT count(*) FROM staff_history) - (SELECT count(*) FROM d)
-UNION ALL
-SELECT 'open_end_mismatch', (SELECT count(*) FROM d
-    WHERE (flag AND expiration_date <> '9999-12-31 23:59:59')
-        OR (NOT flag AND expiration_date = '9999-12-31 23:59:59'))
+WITH d AS (SELECT DISTINCT * FROM staff_history)
+SELECT * FROM (
+    SELECT id, 'null_flag' AS problem, count(*) AS n FROM staff_history WHERE flag IS NULL GROUP BY id
+    UNION ALL
+    SELECT id, 'multiple_open', count(*) FROM d WHERE flag GROUP BY id HAVING count(*) > 1
+    UNION ALL
+    SELECT a.id, 'overlap', count(*) FROM d a JOIN d b ON a.id = b.id AND a.sk_id < b.sk_id
+        AND greatest(a.effective_date, b.effective_date) < least(a.expiration_date, b.expiration_date)
+    GROUP BY a.id
+    UNION ALL
+    SELECT s.id, 'repeated_row', s.n - t.n FROM (SELECT id, count(*) AS n FROM staff_history GROUP BY id) s
+        JOIN (SELECT id, count(*) AS n FROM d GROUP BY id) t ON s.id = t.id
+) WHERE n > 0
 """
