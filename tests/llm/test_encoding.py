@@ -22,7 +22,7 @@ def plain_ids(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from(list("abTé'sSßΣİ.,;1 \n\t́ ᾿日ª")), max_size=60))
+@given(st.text(st.sampled_from(list("#!*abTé'sSßΣİ.,;1 \n\t́ ᾿日ª")), max_size=60))
 def test_chunked_ids_and_text_equal_the_library(text):
     encoder = chunk_encoding.ChunkEncoder(FAST, chunk_bytes=4)
     ids = encoder.encode(text)

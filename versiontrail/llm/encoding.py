@@ -99,17 +99,20 @@ def _drops_white_space(parts: dict) -> bool:
 class _WordIds(dict):
     """Ids of words, found on first use.
 
-    Words of Latin-1 letters, with a full stop or comma after them or not, need no
+    Words of Latin-1 letters, with a few signs after them or not, need no
     normalising beyond lower case and go straight to the merge table; every other
     word takes the tokenizer's full path.
     """
 
+    SIGNS = ".,;:!?#$%&*"  # a run of these after a letter is a token sequence of its own
     LONGEST = 40  # longer ones are rarely met again and would fill the memory
 
     def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__({"": b""})
         self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
-        self.signs = {c: _whole(tokenizer, c) for c in ".,"}
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
+        self.signs = {"": b""}
         shown = iter(range(256, 512))  # byte-level tokenizers write unprintable bytes as letters from U+0100
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         letters = [chr(b) if b in printable else chr(next(shown)) for b in range(256)]
@@ -121,14 +124,20 @@ class _WordIds(dict):
             self[""] = b""
 
     def __missing__(self, word: str) -> bytes:
-        stem, sign = (word[:-1], word[-1]) if word[-1] in self.signs else (word, "")
-        if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
+        stem = word.rstrip(self.SIGNS)
+        sign = word[len(stem) :]
+        if stem.isalpha() and len(sign) < 4 and (stem.isascii() or max(stem) <= "\xff"):
             low = stem.lower()
             if low != word:
-                ids = self[low] + (self.signs[sign] if sign else b"")
+                met = low in self
+                if sign not in self.signs:
+                    self.signs[sign] = _whole(self.tokenizer, sign)
+                ids = self[low] + self.signs[sign]
+                if not met:  # most words met once are never met again in another form
+                    return ids
             else:
                 shown = low if low.isascii() else low.translate(self.letters)
-                ids = np.array([t.id for t in self.model.tokenize(shown)], ID_TYPE).tobytes()
+                ids = b"".join([self.packed[t.id] for t in self.model.tokenize(shown)])
         else:
             ids = _whole(self.tokenizer, word)
         if len(word) <= self.LONGEST:
