@@ -29,3 +29,12 @@ def table_exists(listing: DataFrame, schema: str, name: str) -> DataFrame:
 def exists(listing: DataFrame, schema: str, name: str) -> bool:
     """`table_exists` as a Python bool (one aggregate row reaches the driver)."""
     return bool(table_exists(listing, schema, name).first()["exists"])
+
+
+def targets_exist(listing: DataFrame, targets: tuple[str, ...]) -> DataFrame:
+    """``target, exists`` for distinct full names ``project.dataset.table``; a listing without these parts is an error."""
+    name = F.concat_ws(".", "table_catalog", "table_schema", "table_name")
+    whole = F.col("table_catalog").isNotNull() & F.col("table_schema").isNotNull() & F.col("table_name").isNotNull()
+    listed = listing.where(whole & name.isin(*targets) & (F.col("table_type") == F.lit(BASE_TABLE))).select(name.alias("target")).distinct()
+    asked = listing.sparkSession.createDataFrame([(t,) for t in dict.fromkeys(targets)], "target string")
+    return asked.join(listed.withColumn("found", F.lit(True)), "target", "left").select("target", F.coalesce("found", F.lit(False)).alias("exists"))
