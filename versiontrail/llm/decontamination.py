@@ -40,35 +40,29 @@ LITERAL, NUMBER, UNIT, NAME = range(4)
 
 
 class _Words(dict):
-    """Per raw word: a row of numbers, found on first use.
-
-    ``hash`` of the word, its slot type at the start of a sentence and within one, whether
-    it ends a sentence, and whether any letter or digit is left of it.
+    """Per raw word one number, found on first use: its hash in the upper 60 bits, below it
+    whether any letter or digit is left of it, whether it ends a sentence, and its slot type.
     """
 
     def __init__(self, most: int = 300_000):
         super().__init__()
         self.most = most
-        self.clear()
-
-    def clear(self) -> None:
-        super().clear()
-        self.table = np.zeros((1024, 5), np.uint64)
 
     def __missing__(self, raw: str) -> int:
-        word = _EDGES.sub("", raw)
-        low = word.lower()
-        if _NUMBER.fullmatch(low):
-            kinds = (NUMBER, NUMBER)
-        elif low in UNITS:
-            kinds = (UNIT, UNIT)
+        ends, some = False, True
+        if raw.isalpha() and raw.islower():  # most new words: nothing to strip or fold
+            low, kind = raw, UNIT if raw in UNITS else LITERAL
         else:
-            kinds = (LITERAL, NAME if word[:1].isupper() and word[1:].islower() else LITERAL)
-        if len(self) == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        at = self[raw] = len(self)
-        self.table[at] = xxhash.xxh3_64_intdigest(low), *kinds, raw.rstrip("\"')]")[-1:] in (".", "!", "?", ":"), word != ""
-        return at
+            word = _EDGES.sub("", raw)
+            low, some, ends = word.lower(), word != "", raw.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
+            if _NUMBER.fullmatch(low):
+                kind = NUMBER
+            elif low in UNITS:
+                kind = UNIT
+            else:
+                kind = NAME if word[:1].isupper() and word[1:].islower() else LITERAL
+        found = self[raw] = xxhash.xxh3_64_intdigest(low) & ~15 | some << 3 | ends << 2 | kind
+        return found
 
 
 def canonical_windows(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,11 +70,14 @@ def canonical_windows(text: str | None, words: _Words) -> tuple[np.ndarray, np.n
     if len(words) > words.most:
         words.clear()
     raw = (text or "").split()
-    at = np.fromiter(map(words.__getitem__, raw), np.int64, len(raw))
-    rows = words.table[at]
-    ends = np.concatenate([[True], rows[:-1, 3] > 0]) if len(raw) else np.zeros(0, bool)
-    kind = np.where(ends, rows[:, 1], rows[:, 2])[rows[:, 4] > 0].astype(np.int64)
-    value = rows[rows[:, 4] > 0, 0]
+    packed = np.fromiter(map(words.__getitem__, raw), np.uint64, len(raw))
+    flags = (packed & np.uint64(15)).astype(np.int64)
+    kind = flags & 3
+    # The first word of a sentence has a capital whether it is a name or not.
+    starts = np.concatenate([[True], flags[:-1] & 4 > 0])[: len(raw)]
+    kind[starts & (kind == NAME)] = LITERAL
+    some = flags & 8 > 0
+    value, kind = packed[some] >> np.uint64(4), kind[some]
     n = len(value) - WINDOW + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, bool), value, kind
