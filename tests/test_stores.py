@@ -11,7 +11,7 @@ from versiontrail.sources.catalog import exists, table_exists
 from versiontrail.sources.connector import ConnectorStore, store_exists
 from versiontrail.sources.files import VersionedFolder, csv_export, csv_read
 from versiontrail.sources.jdbc import JdbcStore
-from versiontrail.sources.merge import SkPartitionedTable
+from versiontrail.sources.merge import MergedTable
 
 HIST = "id bigint, name string, sk_id bigint, effective_date string, expiration_date string, flag boolean"
 ROWS = [
@@ -59,20 +59,40 @@ def test_count_mismatch_refuses_publish(spark):
     assert not store.exists()
 
 
-def test_merge_by_key_rewrites_only_touched_partitions(spark):
-    root = scratch_path(spark, "test-merge")
-    table = SkPartitionedTable(spark, root, bucket_size=10)
-    base = spark.createDataFrame([(i, f"n{i}", i, "t0", "9999-12-31 23:59:59", True) for i in range(1, 40)], HIST)
-    table.create(base)
-    before = table.latest()["buckets"]
+def test_merge_leaves_existing_files_in_place(spark):
+    table = MergedTable(spark, scratch_path(spark, "test-merge"))
+    table.create(spark.createDataFrame([(i, f"n{i}", i, "t0", "9999-12-31 23:59:59", True) for i in [*range(1, 40), 7]], HIST))
+    files = set(table.read().inputFiles())
     delta = spark.createDataFrame([(5, "n5", 5, "t0", "t1", False), (40, "new", 40, "t1", "9999-12-31 23:59:59", True)], HIST)
     table.merge(delta)
+    once = model.bag(table.read().collect(), COLS)
     table.merge(delta)
-    out = {r["sk_id"]: r for r in table.read().collect()}
-    assert len(out) == 40 and out[5]["flag"] is False and out[40]["name"] == "new"
-    after = table.latest()["buckets"]
-    assert after["1"] == before["1"] and after["2"] == before["2"] and after["3"] == before["3"]
-    assert after["0"] != before["0"] and "4" in after
+    assert model.bag(table.read().collect(), COLS) == once
+    assert files < set(table.read().inputFiles())
+    rows = table.read().collect()
+    out = {r["sk_id"]: r for r in rows}
+    assert len(rows) == 41 and len(out) == 40 and out[5]["flag"] is False and out[40]["name"] == "new"
+    table.merge(delta.where("sk_id = 5").withColumn("name", F.lit("again")))
+    assert table.read().where("sk_id = 5").first()["name"] == "again"
+    newest = model.bag(table.read().collect(), COLS)
+    table.compact()
+    assert len(table.latest()["parts"]) == 1 and model.bag(table.read().collect(), COLS) == newest
+
+
+def test_failed_replacement_leaves_the_old_rows(spark):
+    class Breaking(ConnectorStore):
+        def _write(self, df, table):
+            if table == self.table and "new" in {r["name"] for r in df.collect()}:
+                super()._write(df.limit(1), table)
+                raise OSError("stopped halfway")
+            super()._write(df, table)
+
+    store = Breaking(spark, "parquet", scratch_path(spark, "test-conn"), table_option="path")
+    df = spark.createDataFrame(ROWS, HIST)
+    store.overwrite(df)
+    with pytest.raises(OSError):
+        store.overwrite(df.withColumn("name", F.lit("new")))
+    assert model.bag(store.read().collect(), COLS) == model.bag(df.collect(), COLS)
 
 
 def test_connector_overwrite_from_its_own_table(spark):

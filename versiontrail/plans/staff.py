@@ -476,11 +476,16 @@ def dimension_spec_check(
     tables: str,
     keys: tuple[str, ...] = ("id",),
     tracked: tuple[str, ...] = ("company", "role"),
+    metadata: tuple[str, str, str, str] = STAFF.metadata,
 ) -> DataFrame:
-    """Configuration problems of a load, one row per problem; none for the defaults."""
+    """Configuration problems of a load, one row per problem; none for the defaults.
+
+    ``metadata`` names the surrogate key, the start and end of validity, and the open flag.
+    """
     snaps = table(spark, tables, "staff_snapshots")
     history = _history(spark, tables)
-    spec = DimensionSpec(keys=keys, tracked=tracked)
+    sk, valid_from, valid_to, flag = metadata
+    spec = DimensionSpec(keys=keys, tracked=tracked, sk=sk, valid_from=valid_from, valid_to=valid_to, flag=flag)
     snap_payload = [c for c in snaps.columns if c not in LANDING]
     rows = spec_problems(snap_payload, history.columns, spec)
     return spark.createDataFrame(rows, "item string, problem string")

@@ -28,7 +28,7 @@ from versiontrail.plans.staff import (
     typed_snapshot,
 )
 from versiontrail.session import scratch_path
-from versiontrail.sources.merge import SkPartitionedTable
+from versiontrail.sources.merge import MergedTable
 
 
 def load_dimension_job(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
@@ -97,7 +97,7 @@ def history_folder_publish(spark: SparkSession, tables: str) -> DataFrame:
 def history_merge_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot 1's changed and new versions merged into the stored table by key."""
     history = table(spark, tables, "staff_history")
-    target = SkPartitionedTable(spark, scratch_path(spark, "staff-merge"), key=STAFF.sk)
+    target = MergedTable(spark, scratch_path(spark, "staff-merge"), key=STAFF.sk)
     target.create(history)
     first = _steps(spark, tables, [1])[0]
     t = apply_snapshot(target.read(), first.snapshot, STAFF, first.as_of)

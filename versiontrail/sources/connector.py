@@ -5,7 +5,9 @@ Spark untouched; the option naming the table (``table`` for warehouse
 connectors, ``path`` for file formats, ``dbtable`` for JDBC) is the one the
 store varies to address its staging table.  Writes go to the staging table
 first and reach the target only after the staged write succeeded and its row
-count was verified, so a failed write leaves the old rows readable.
+count was verified.  Warehouse connectors replace a table in one step.  File
+formats do not, so the old rows of a table addressed by ``path`` are copied
+beside it before and put back if the replacement fails.
 Credentials are never logged: `ConnectorStore.describe` masks secret options.
 """
 
@@ -15,6 +17,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versiontrail.sources.files import path_exists
+
 SECRET_HINTS = ("password", "secret", "token", "credential", "key")
 
 
@@ -27,6 +31,7 @@ class ConnectorStore:
     options: dict = field(default_factory=dict)
     write_options: dict = field(default_factory=dict)
     staging_suffix: str = "__staging"
+    previous_suffix: str = "__previous"
 
     def _reader(self, table: str):
         return self.spark.read.format(self.format).options(**self.options).option(
@@ -67,12 +72,28 @@ class ConnectorStore:
         self._write(df, self.staging_table)
         staged = self._reader(self.staging_table).load()
         n = staged.count()
-        self._write(staged, self.table)
-        written = self.read().count()
-        if written != n:
-            raise RuntimeError(f"target holds {written} rows after publishing {n}")
+        previous = self._keep_previous()
+        try:
+            self._write(staged, self.table)
+            written = self.read().count()
+            if written != n:
+                raise RuntimeError(f"target holds {written} rows after publishing {n}")
+        except Exception:
+            if previous is not None:
+                self._write(previous, self.table)
+            raise
         return n
 
+    def _keep_previous(self) -> DataFrame | None:
+        """A copy of the rows that a failed replacement would lose, if any.
+
+        It stays until the next replacement, also for a process that stops halfway.
+        """
+        if self.table_option != "path" or not path_exists(self.spark, self.table):
+            return None
+        self._write(self.read(), self.table + self.previous_suffix)
+        return self._reader(self.table + self.previous_suffix).load()
+
     def describe(self) -> dict:
         """Format and options with secret values masked, for logs."""
         opts = {**self.options, **self.write_options, self.table_option: self.table}
@@ -100,8 +121,6 @@ def store_exists(store: ConnectorStore, listing: DataFrame | None = None, schema
         *_, named_schema, name = [schema or "", *store.table.replace("`", "").split(".")]
         return exists(listing, named_schema, name)
     if store.table_option == "path":
-        from versiontrail.sources.files import path_exists
-
         return path_exists(store.spark, store.table)
     if store.format in ("parquet", "orc", "csv", "json", "delta", "iceberg"):
         return bool(store.spark.catalog.tableExists(store.table))

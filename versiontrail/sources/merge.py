@@ -1,13 +1,10 @@
-"""A Parquet table that takes upserts by surrogate key without a full rewrite.
-
-Rows are stored in buckets of ``key div bucket_size``.  A commit marker
-``_commits/<n>`` maps every bucket to the folder holding its rows.  A merge
-reads only the buckets its rows fall in, replaces rows with a merged key,
-adds the new rows, writes the result to new bucket folders and commits a map
-in which only those buckets point elsewhere.  Untouched buckets are never
-rewritten, nothing is deleted, and merging the same rows twice leaves the
-table as after the first merge.  Readers see the newest committed map, so
-they never see a half-merged table.
+"""A Parquet table that takes upserts by surrogate key and never rewrites a row.
+
+The table is a list of parts, each a folder of Parquet files, named by its newest commit
+marker ``_commits/<n>``.  A merge writes its rows as a new part and commits a longer list.
+Readers leave out the rows whose key stands in a later part.  Files are never changed or
+deleted, so readers see the table before a merge or after it, and merging the same rows
+twice leaves it as after the first merge.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,67 +25,69 @@ from versiontrail.sources.files import (
     read_text,
 )
 
-BUCKET = "sk_bucket"
+PART, NEWEST = "__vt_part", "__vt_newest"
 
 
 @dataclass
-class SkPartitionedTable:
+class MergedTable:
+    """The table under ``root``; ``key`` is never null."""
+
     spark: SparkSession
     root: str
     key: str = "sk_id"
-    bucket_size: int = 100_000
-
-    def _bucket(self):
-        return F.floor(F.col(self.key) / F.lit(self.bucket_size)).cast("bigint")
 
     def _commits(self) -> list[int]:
         return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
 
     def latest(self) -> dict | None:
+        """The newest commit record (version, schema, parts), or None."""
         commits = self._commits()
         if not commits:
             return None
         return json.loads(read_text(self.spark, f"{self.root}/_commits/{commits[-1]:09d}"))
 
-    def _write_buckets(self, df: DataFrame) -> dict[str, str]:
-        """Write rows partitioned by bucket into a new folder; map bucket -> folder."""
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(folder)
-        names = [n for n in list_names(self.spark, folder) if n.startswith(f"{BUCKET}=")]
-        return {n.split("=", 1)[1]: f"{folder}/{n}" for n in names}
+    def _existing(self) -> dict:
+        rec = self.latest()
+        if rec is None:
+            raise FileNotFoundError(f"no table under {self.root}")
+        return rec
 
-    def _commit(self, buckets: dict[str, str], schema: T.StructType, version: int) -> None:
-        record = {"version": version, "schema": schema.json(), "buckets": buckets}
+    def _commit(self, rows: DataFrame, before: list[str], version: int) -> None:
+        """Write ``rows`` as a part after those ``before`` it, and commit the list."""
+        part = f"{self.root}/data/{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        record = {"version": version, "schema": rows.schema.json(), "parts": [*before, part]}
         if not create_exclusive(self.spark, f"{self.root}/_commits/{version:09d}", json.dumps(record)):
             raise ConcurrentPublish(f"version {version} of {self.root} was committed by another writer")
 
     def create(self, df: DataFrame) -> None:
         if self.latest() is not None:
             raise FileExistsError(f"{self.root} already holds a table")
-        self._commit(self._write_buckets(df), df.schema, 1)
+        self._commit(df, [], 1)
 
-    def _read(self, rec: dict, buckets: list[str] | None = None) -> DataFrame:
+    def _read(self, rec: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        chosen = rec["buckets"] if buckets is None else {b: rec["buckets"][b] for b in buckets if b in rec["buckets"]}
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*chosen.values())
+
+        def parts(first: int) -> DataFrame:
+            numbered = list(enumerate(rec["parts"]))[first:]
+            return reduce(DataFrame.unionByName, (self.spark.read.schema(schema).parquet(p).withColumn(PART, F.lit(n)) for n, p in numbered))
+
+        rows = parts(0)
+        if len(rec["parts"]) > 1:
+            newest = parts(1).groupBy(self.key).agg(F.max(PART).alias(NEWEST))
+            rows = rows.join(newest, self.key, "left").where(F.col(PART) >= F.coalesce(NEWEST, F.lit(0)))
+        return rows.select(*schema.fieldNames())
 
     def read(self) -> DataFrame:
-        rec = self.latest()
-        if rec is None:
-            raise FileNotFoundError(f"no table under {self.root}")
-        return self._read(rec)
+        return self._read(self._existing())
 
     def merge(self, rows: DataFrame) -> None:
         """Replace rows with the same key by ``rows`` and add the others."""
-        rec = self.latest()
-        columns = [f.name for f in T.StructType.fromJson(json.loads(rec["schema"])).fields]
-        incoming = rows.select(*columns)
-        # The touched buckets are at most the table's bucket count.
-        touched = [str(r[0]) for r in incoming.select(self._bucket()).distinct().collect()]
-        current = self._read(rec, touched)
-        kept = current.join(incoming.select(self.key), self.key, "left_anti")
-        new_buckets = self._write_buckets(kept.unionByName(incoming))
-        buckets = {**rec["buckets"], **new_buckets}
-        self._commit(buckets, incoming.schema, rec["version"] + 1)
+        rec = self._existing()
+        columns = T.StructType.fromJson(json.loads(rec["schema"])).fieldNames()
+        self._commit(rows.select(*columns), rec["parts"], rec["version"] + 1)
+
+    def compact(self) -> None:
+        """Write the table's rows as a single part, for faster reads after many merges."""
+        rec = self._existing()
+        self._commit(self._read(rec), [], rec["version"] + 1)
