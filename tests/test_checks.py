@@ -27,6 +27,8 @@ def test_drift_names_both_sides():
 def test_dimension_spec_check_on_tables(spark, tiny):
     assert staff.dimension_spec_check(spark, tiny).count() == 0
     assert staff.dimension_spec_check(spark, tiny, keys=("id", "first_name")).count() == 0
+    renamed = staff.dimension_spec_check(spark, tiny, metadata=("last_name", "starts", "ends", "open"))
+    assert [tuple(r) for r in renamed.collect()] == [("last_name", "metadata_clash")]
     bad = {tuple(r) for r in staff.dimension_spec_check(spark, tiny, keys=("emp_no",), tracked=("company", "salary")).collect()}
     assert bad == {("emp_no", "key_missing"), ("salary", "tracked_missing")}
 
