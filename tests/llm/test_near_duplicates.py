@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from versiontrail.llm import near_duplicates as nd
 
 
@@ -50,6 +52,33 @@ def test_groups_equal_all_pairs(spark, odd_docs, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_documents_of_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 100)
+    rng = random.Random(8)
+    passages = [[f"p{i}w{rng.randrange(10**6)}" for _ in range(150)] for i in range(120)]
+    texts = []
+    for _ in range(150):
+        chosen = [w for p in rng.sample(passages, 8) for w in p]
+        texts += [" ".join(edited(chosen, rng, 15)) for _ in range(2)]
+    rows = list(enumerate(texts))
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute(rows)
+
+
+def test_estimates_equal_those_of_the_union():
+    rng = random.Random(9)
+    sets = [np.array(sorted(rng.sample(range(90), k)), np.uint64) for k in (5, 31, 32, 60, 80)]
+    for a in sets:
+        table = np.zeros((len(sets), nd.SKETCH), np.uint64)
+        for row, b in zip(table, sets):
+            row[: len(b)] = b[: nd.SKETCH]
+        found = nd.estimates(a[: nd.SKETCH], table, np.array([min(len(b), nd.SKETCH) for b in sets]))
+        for b, estimate in zip(sets, found):
+            low_a, low_b = set(a[: nd.SKETCH].tolist()), set(b[: nd.SKETCH].tolist())
+            union = sorted(low_a | low_b)[: nd.SKETCH]
+            assert estimate == len(low_a & low_b & set(union)) / len(union)
+
+
 def test_no_rows_and_no_ids(spark, odd_docs):
     assert nd.near_duplicates(odd_docs.limit(0)).count() == 0
     rows = nd.near_duplicates(odd_docs.where("doc_id IS NULL")).collect()

@@ -8,10 +8,12 @@ One hash function orders all shingles, and the 32 smallest of a document are its
    passages that many texts quote fall out.
 3. In each list every member is compared with one hub, the member with the most widely held
    values; the sketch of the union estimates their similarity.  Members not far from their hubs form a family.
+   A hub made of other passages than two similar members is far from both.  So where a list holds several
+   families, their sketches are compared with each other too, and families with similar members become one.
 4. Each member's full set is compared with that of its family's pivot.  The members that do
    not reach the threshold are then compared with all others of the family, in blocks.
 
-Step 4 confirms every link on full sets.  No step lists all pairs of a group.
+Step 4 confirms every link on full sets.  No step writes out all pairs of a group.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ LEAST_PERCENT = 75
 SKETCH = 32
 #: Similar documents share so many sketch values; fewer have a chance of one in ten million.
 SHARED = 10
-#: Members whose estimated similarity to a hub is lower are not of its family.
+#: Documents with a lower estimated similarity do not make a family: fewer than ``SHARED`` of the union's smallest hashes are in both.
 FAMILY = 0.3
-#: Members of a family in one block.
+#: Members of a family or list in one block.
 BLOCK = 2_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -87,12 +89,72 @@ def _families(classes: DataFrame) -> DataFrame:
     union = F.slice(F.array_sort(F.transform(F.array_union("sketch", "hub_sketch"), _unsigned)), 1, SKETCH)
     common = F.array_intersect(union, F.transform(F.array_intersect("sketch", "hub_sketch"), _unsigned))
     near = both.where(F.size(common) >= FAMILY * F.size(union)).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    family = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    near = materialize(near, name="hub-links")
+    first = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    across = _across_families(lists.select("value", "doc_id"), first, classes)
+    family = materialize(components(near.unionByName(across)).select(F.col("node").alias("doc_id"), F.col("component").alias("family")), name="family-members")
     weights = lists.groupBy("doc_id").agg(F.max("rank").alias("rank"))
     pivots = family.join(weights, "doc_id").groupBy("family").agg((-F.max("rank")["col2"]).alias("pivot"), F.count("*").alias("members"))
     return family.join(pivots, "family")
 
 
+def _across_families(lists: DataFrame, families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links ``a, b`` between families that have similar members in one list; documents without a family are one of their own."""
+    placed = materialize(lists.join(families, "doc_id", "left").select("value", "doc_id", F.coalesce("family", "doc_id").alias("family")), name="placed-lists")
+    parts = placed.groupBy("value", "family").agg(F.count("*").alias("n"), *(F.bit_xor(h).alias(f"h{i}") for i, h in enumerate((F.xxhash64("doc_id"), F.xxhash64("doc_id", F.lit(1))))))
+    mixed = parts.groupBy("value").agg(
+        F.max(F.struct("n", "family"))["family"].alias("main"), F.sum("n").alias("members"), F.count("*").alias("families"), F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1")
+    ).where("families > 1")
+    # A shared passage gives several lists with the same members; one of them is enough.
+    mixed = mixed.groupBy("members", "h0", "h1").agg(F.min(F.struct("value", "main")).alias("l")).select("l.*", "members")
+    rows = materialize(placed.join(mixed, "value"), name="mixed-lists")
+
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    block, every = F.pmod(F.xxhash64("doc_id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+    sketched = rows.join(classes.select("doc_id", "sketch"), "doc_id")
+    columns = [F.col(c).alias(c) for c in ("value", "family", "sketch")]
+    # The largest family of a list is compared with the others, not with itself.
+    asked = sketched.where("family <> main").select(*columns, block.alias("i"), every.alias("j"))
+    members = sketched.select(*columns, block.alias("j"), every.alias("i"))
+    bucket = F.pmod(F.xxhash64("value", "i", "j"), F.lit(max(1, rows.count() // 500)))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        others, out = dict(list(b.groupby(["value", "i", "j"]))), []
+        for key, part in a.groupby(["value", "i", "j"]):
+            if key in others:
+                o = others[key]
+                out += linked_families(part["family"].to_numpy(), list(part["sketch"]), o["family"].to_numpy(), list(o["sketch"]))
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return asked.groupBy(bucket.alias("bucket")).cogroup(members.groupBy(bucket.alias("bucket"))).applyInPandas(compare, "a long, b long")
+
+
+def estimates(sketch: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Estimated similarity of one sketch to each row of ``others``, of which the first ``sizes`` values count."""
+    place = np.minimum(np.searchsorted(sketch, others), len(sketch) - 1)
+    hits = (sketch[place] == others) & (np.arange(SKETCH) < sizes[:, None])
+    common = hits.cumsum(axis=1)
+    place += np.arange(2, SKETCH + 2) - common  # now the place in the union, from 1
+    return (hits & (place <= SKETCH)).sum(axis=1) / np.minimum(len(sketch) + sizes - common[:, -1], SKETCH)
+
+
+def linked_families(families: np.ndarray, sketches: list[np.ndarray], other_families: np.ndarray, other_sketches: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join up all families with similar members among the two groups."""
+    sizes = np.array([len(s) for s in other_sketches])
+    table = np.zeros((len(sizes), SKETCH), np.uint64)
+    table[np.arange(SKETCH) < sizes[:, None]] = np.concatenate(other_sketches).view(np.uint64)
+    families, other_families, out = families.copy(), other_families.copy(), []
+    for i, sketch in enumerate(sketches):
+        at = np.flatnonzero(other_families != families[i])
+        if len(at):
+            near = estimates(sketch.view(np.uint64), table[at], sizes[at]) >= FAMILY
+            for other in np.unique(other_families[at[near]]).tolist():
+                out.append((int(families[i]), other))
+                other_families[other_families == other] = families[i]
+                families[families == other] = families[i]
+    return out
+
+
 def _unsigned(value):
     """Hashes travel as signed longs; this restores their order."""
     return value.bitwiseXOR(F.lit(-(2**63)))
