@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Both sides are canonicalised: a number, a unit or a name becomes a placeholder of its type.
-Windows of five canonical words are joined by hash.  Where a benchmark item and a document
-run side by side, the values that fill the item's placeholders must be used consistently:
+Windows of five canonical words are joined by hash, and so are plain ones of lower-cased
+words, so that a copy is found whatever its words are taken for.  Where a benchmark item and a
+document run side by side, the values that fill the item's placeholders must be used consistently:
 one value of the item is always replaced by the same value in the document.
 """
 
@@ -65,6 +66,15 @@ class _Words(dict):
         return found
 
 
+def window_hashes(values: np.ndarray, width: int = WINDOW) -> np.ndarray:
+    """One hash for every ``width`` neighbouring values."""
+    n = max(len(values) - width + 1, 0)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(width if n else 0):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR + values[i : i + n]
+    return hashes
+
+
 def canonical_windows(text: str | None, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Window hashes, whether each says enough, and the hash and slot type of every word."""
     if len(words) > words.most:
@@ -81,17 +91,19 @@ def canonical_windows(text: str | None, words: _Words) -> tuple[np.ndarray, np.n
     n = len(value) - WINDOW + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, bool), value, kind
-    shown, hashes, literal = np.where(kind == LITERAL, value, kind.astype(np.uint64)), np.zeros(n, np.uint64), np.zeros(n, int)
+    literal = np.zeros(n, int)
     for i in range(WINDOW):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTOR + shown[i : i + n]
         literal += kind[i : i + n] == LITERAL
-    return hashes, literal >= LEAST_LITERAL, value, kind
+    return window_hashes(np.where(kind == LITERAL, value, kind.astype(np.uint64))), literal >= LEAST_LITERAL, value, kind
 
 
-def windows(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """Canonical windows of ``id, text`` rows: ``id``, ``place``, ``window``, ``slots`` (hashes of the values in placeholders).
+def windows(texts: DataFrame, only: np.ndarray | None = None, short: tuple[int, ...] | None = None) -> DataFrame:
+    """Canonical and plain windows of ``id, text`` rows: ``id``, ``place``, ``window``, ``slots``, ``told``, ``width``.
 
-    ``only`` keeps the windows whose hash is in that sorted array.
+    ``slots`` has the hashes of the values in placeholders, none for plain windows; ``told`` says
+    whether the canonical window at that place says enough.  ``only`` keeps the windows whose hash is
+    in that sorted array.  ``short`` lists further widths of plain windows; without it, a text of
+    fewer words than a window is one window.
     """
     sent = None if only is None else texts.sparkSession.sparkContext.broadcast(only)
 
@@ -100,54 +112,67 @@ def windows(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
         if known is not None:
             quick = np.zeros(2**22, bool)  # most windows are dropped by one look
             quick[known >> np.uint64(42)] = True
+
+        def wanted(hashes: np.ndarray, some: np.ndarray) -> list[int]:
+            if known is not None and len(hashes):
+                some = some & quick[hashes >> np.uint64(42)]
+            at = np.flatnonzero(some)
+            if known is not None and len(at):
+                place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+                at = at[known[place] == hashes[at]]
+            return at.tolist()
+
         for batch in batches:
             out = []
             for doc, text in zip(batch["id"], batch["text"]):
                 hashes, enough, value, kind = canonical_windows(text, words)
-                if known is not None and len(hashes):
-                    enough &= quick[hashes >> np.uint64(42)]
-                at = np.flatnonzero(enough)
-                if known is not None and len(at):
-                    place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-                    at = at[known[place] == hashes[at]]
-                for i in at.tolist():
+                for i in wanted(hashes, enough):
                     filled = kind[i : i + WINDOW] != LITERAL
-                    out.append((doc, i, hashes[i].astype(np.int64), value[i : i + WINDOW][filled].astype(np.int64)))
-            yield pd.DataFrame(out, columns=["id", "place", "window", "slots"])
+                    out.append((doc, i, hashes[i].astype(np.int64), value[i : i + WINDOW][filled].astype(np.int64), True, WINDOW))
+                plain = window_hashes(value)
+                for i in wanted(plain, plain != hashes):  # without placeholders both are the same
+                    out.append((doc, i, plain[i].astype(np.int64), [], bool(enough[i]), WINDOW))
+                for width in short if short is not None else [len(value)] if 0 < len(value) < WINDOW else []:
+                    plain = window_hashes(value, width)
+                    out += [(doc, i, plain[i].astype(np.int64), [], False, width) for i in wanted(plain, np.ones(len(plain), bool))]
+            yield pd.DataFrame(out, columns=["id", "place", "window", "slots", "told", "width"])
 
-    return texts.where("id IS NOT NULL").mapInPandas(find, "id long, place int, window long, slots array<long>")
+    return texts.where("id IS NOT NULL").mapInPandas(find, "id long, place int, window long, slots array<long>, told boolean, width int")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``doc_id``, ``item_id``, ``share`` of the item's windows found, ``changed``: whether other values fill its placeholders.
 
-    Rows without an id, null and empty texts, and items of fewer than five words take no part;
-    rows that repeat a document's id count as one document.
+    The share is taken of all windows or of those with enough literal words, whichever is more.
+    Items of fewer than five words are found as a whole, with the same values only.  Rows without an
+    id and texts without words take no part; rows that repeat a document's id count as one document.
     """
     items = materialize(windows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text")).distinct(), name="benchmark-windows")
-    sizes = items.groupBy("id").agg(F.countDistinct("place").alias("n_windows"))
+    sizes = items.groupBy("id").agg(F.countDistinct("place").alias("n_all"), F.countDistinct(F.when(F.col("told"), F.col("place"))).alias("n_told"))
+    short = tuple(r["width"] for r in items.where(F.col("width") < WINDOW).select("width").distinct().collect())
     only = None
     if items.count() <= SENT_WINDOWS:
         only = np.unique(items.select("window").distinct().toPandas()["window"].to_numpy(np.int64).view(np.uint64))
         if not len(only):
             only = np.zeros(1, np.uint64)
-    found = windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), only)
-    side = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
+    found = windows(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), only, short).drop("told", "width")
+    side = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "told")
     both = found.join(side, "window").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
+        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "item_place", "told",
         F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")).alias("slots"),
     )
-    # Side by side at one shift there are at most as many rows as the item has windows.
-    runs = both.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
-    )
-    olds = F.array_distinct(F.transform("slots", lambda s: s["old"]))
-    consistent = runs.where(F.size(olds) == F.size("slots"))
-    whole = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"),
-        F.max(F.exists("slots", lambda s: s["old"] != s["new"])).alias("changed"),
-    )
-    share = F.col("n") / F.col("n_windows")
+    # Side by side at one shift there are at most twice as many rows as the item has windows.
+    runs = both.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_place", "told", "slots")).alias("places"))
+    runs = runs.withColumn("uses", F.array_distinct(F.flatten("places.slots")))
+    consistent = F.size(F.array_distinct("uses.old")) == F.size("uses")
+    changed = consistent & F.exists("uses", lambda u: u["old"] != u["new"])
+    placed = runs.select("doc_id", "item_id", changed.alias("changed"), consistent.alias("consistent"), F.explode("places").alias("p"))
+    placed = placed.where("consistent OR size(p.slots) = 0")
+    best = placed.groupBy("doc_id", "item_id", F.col("p.item_place").alias("place")).agg(
+        F.lit(1).alias("part"), F.max("p.told").alias("told"), F.max("changed").alias("changed"))
+    whole = best.groupBy("doc_id", "item_id").agg(
+        F.sum("part").alias("all"), F.sum(F.when(F.col("told"), F.col("part"))).alias("of_told"), F.max("changed").alias("changed"))
+    share = F.greatest(F.col("all") / F.col("n_all"), F.when(F.col("n_told") > 0, F.col("of_told") / F.col("n_told")))
     return whole.join(sizes.withColumnRenamed("id", "item_id"), "item_id").where(share >= least_share).select("doc_id", "item_id", share.alias("share"), "changed")
 
 
