@@ -3,8 +3,8 @@
 Both sides are canonicalised: a number, a unit or a name becomes a placeholder of its type.
 Windows of five canonical words are joined by hash, and so are plain ones of lower-cased
 words, so that a copy is found whatever its words are taken for.  Where a benchmark item and a
-document run side by side, the values that fill the item's placeholders must be used consistently:
-one value of the item is always replaced by the same value in the document.
+document run side by side, one value of the item should always be replaced by the same value in
+the document.  A word that breaks this counts as not found; the words around it still count.
 """
 
 from __future__ import annotations
@@ -163,13 +163,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     )
     # Side by side at one shift there are at most twice as many rows as the item has windows.
     runs = both.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_place", "told", "slots")).alias("places"))
-    runs = runs.withColumn("uses", F.array_distinct(F.flatten("places.slots")))
-    consistent = F.size(F.array_distinct("uses.old")) == F.size("uses")
-    changed = consistent & F.exists("uses", lambda u: u["old"] != u["new"])
-    placed = runs.select("doc_id", "item_id", changed.alias("changed"), consistent.alias("consistent"), F.explode("places").alias("p"))
-    placed = placed.where("consistent OR size(p.slots) = 0")
+    every = F.flatten(F.col("places.slots"))
+    runs = runs.withColumn("every", every).withColumn("uses", F.transform(F.array_distinct("every"), lambda s: F.struct(
+        F.size(F.filter("every", lambda e: e == s)).alias("n"), s["new"].alias("new"), s["old"].alias("old"))))
+    other = F.filter("uses", lambda u: u["old"] != u["new"])
+    # A value of the item may stay or become its most frequent replacement.
+    runs = runs.withColumn("other", other).withColumn("broken", F.transform(
+        F.filter("other", lambda u: F.exists("other", lambda v: (v["old"] == u["old"]) & (F.struct(v["n"], v["new"]) > F.struct(u["n"], u["new"])))),
+        lambda u: F.struct(u["old"].alias("old"), u["new"].alias("new"))))
+    placed = runs.select("doc_id", "item_id", (F.size("other") > 0).alias("changed"), "broken", F.explode("places").alias("p"))
+    wrong = F.size(F.filter("p.slots", lambda s: F.array_contains("broken", s)))
     best = placed.groupBy("doc_id", "item_id", F.col("p.item_place").alias("place")).agg(
-        F.lit(1).alias("part"), F.max("p.told").alias("told"), F.max("changed").alias("changed"))
+        F.max(1 - wrong / WINDOW).alias("part"), F.max("p.told").alias("told"), F.max("changed").alias("changed"))
     whole = best.groupBy("doc_id", "item_id").agg(
         F.sum("part").alias("all"), F.sum(F.when(F.col("told"), F.col("part"))).alias("of_told"), F.max("changed").alias("changed"))
     share = F.greatest(F.col("all") / F.col("n_all"), F.when(F.col("n_told") > 0, F.col("of_told") / F.col("n_told")))
