@@ -22,8 +22,9 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("hot", [20_000, 1])
-def test_same_bytes_as_counting_every_string(spark, odd_docs, monkeypatch, hot):
+@pytest.mark.parametrize(("hot", "stretch"), [(20_000, 2**26), (1, 1000)])
+def test_same_bytes_as_counting_every_string(spark, odd_docs, monkeypatch, hot, stretch):
+    monkeypatch.setattr(rt, "STRETCH", stretch)
     monkeypatch.setattr(rt, "HOT_BLOCKS", hot)
     monkeypatch.setattr(rt, "TASK_BLOCKS", 50)
     rng = random.Random(11)

@@ -26,7 +26,7 @@ CHUNK_BYTES = 1024
 #: The rolling hash covers so many bytes (a power of two).
 HASHED_BYTES = 16
 #: A task keeps chunks up to so many characters in all.
-KEPT_CHARS = 20_000_000
+KEPT_CHARS = 8_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -109,12 +109,12 @@ def encode_documents(docs: DataFrame, shared: Broadcast | None = None, id_col: s
         return pd.Series([cut(t)[1] or hash_of_start(t) if t else 0 for t in texts], dtype="int64")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(shared)
-        chunks = ChunkEncoder(encoder)
-        for batch in batches:
-            for part in by_size(batch):
-                ids = [chunks.encode(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+        with encoder_of(shared) as encoder:
+            chunks = ChunkEncoder(encoder)
+            for batch in batches:
+                for part in by_size(batch):
+                    ids = [chunks.encode(t) for t in part["text"]]
+                    yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     near = rows.withColumn("copies", copies_key("text")).hint("rebalance", "copies")

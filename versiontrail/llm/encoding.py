@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark import Broadcast
@@ -22,8 +24,8 @@ ID_TYPE = "<u4"
 #: The split of tokenizers known to drop white space and to lower-case words.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_encoders: dict[int, "TextEncoder"] = {}
-
+#: A task remembers so many words.
+KEPT_WORDS = 200_000
 
 def tokenizer_json(file: str | None = None, folder: str | None = None) -> str:
     """The tokenizer's JSON: ``file`` inside ``folder`` (default: the TOKENIZER_DIR variable)."""
@@ -37,20 +39,31 @@ def share_tokenizer(spark: SparkSession, file: str | None = None, folder: str |
     return spark.sparkContext.broadcast(tokenizer_json(file, folder))
 
 
-def encoder_of(shared: Broadcast) -> "TextEncoder":
-    """This worker's encoder; it lives as long as the worker, with the words it has met."""
+_loaded: dict[int, "TextEncoder"] = {}
+
+
+@contextmanager
+def encoder_of(shared: Broadcast) -> Iterator["TextEncoder"]:
+    """An encoder for one task.
+
+    The tokenizer stays loaded for the worker's next task.  The words that the encoder has met go with the
+    task, so that the memory is free for whatever runs next.
+    """
     text = shared.value
     key = hash(text)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(text)
-    return _encoders[key]
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = TextEncoder(text)
+    try:
+        yield _loaded[key]
+    finally:
+        _loaded[key].words.trim(0)
 
 
 class TextEncoder:
     """``encode(text)`` gives the ids that the tokenizers library gives, as bytes."""
 
-    def __init__(self, spec: str, max_words: int = 700_000):
+    def __init__(self, spec: str, max_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
@@ -118,8 +131,9 @@ class _WordIds(dict):
         letters = [chr(b) if b in printable else chr(next(shown)) for b in range(256)]
         self.letters = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(0x80, 0x100)}
 
-    def trim(self) -> None:
-        if len(self) > self.most:
+    def trim(self, most: int | None = None) -> None:
+        """Forget all words if there are more than ``most``, or than are kept at all."""
+        if len(self) > (self.most if most is None else most):
             self.clear()
             self[""] = b""
 

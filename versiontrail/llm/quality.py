@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versiontrail.llm.boosted_trees import Forest, fit
-from versiontrail.session import materialize
 
 #: The trees are fitted on so many labelled documents at most, chosen by a hash of their ids.
 FITTED_DOCS = 30_000
@@ -66,45 +65,44 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_quality(features: DataFrame, labels: DataFrame, most: int = FITTED_DOCS) -> Forest:
-    """Learn from documents (``doc_id``, ``features``) with a known ``quality`` that are not held out.
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCS) -> Forest:
+    """Learn from documents with a known ``quality`` that are not held out.
 
-    Rows without an id or label are passed over.
+    Only their texts are measured: their ids, ``most`` at the most, are sent to the tasks that read the
+    documents.  Rows without an id or label are passed over.
     """
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = features.join(chosen, "doc_id").select("features", "quality").toPandas()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = labelled.select(statistics_of("text").alias("features"), "quality").toPandas()
     table = np.stack(rows["features"]).astype(float) if len(rows) else np.zeros((0, len(FEATURES)))
     return fit(table, rows["quality"].to_numpy(float))
 
 
-def score_with(forest: Forest):
-    """A column function giving the score of a ``features`` column."""
+def score_with(forest: Forest, text: str) -> Column:
+    """The score of a text column."""
 
-    @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        return pd.Series(forest.scores(np.stack(features).astype(float)) if len(features) else [], dtype=float)
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(forest.scores(np.stack([text_statistics(t) for t in texts]).astype(np.float32).astype(float)) if len(texts) else [], dtype=float)
 
-    return score
+    return F.pandas_udf(score, "double")(text)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``score`` (1: good), ``predicted`` (score of 0.5 or more).
 
-    Texts are read once; null and empty ones are scored by what the labels say of such texts.
-    Repeated rows each get their score.
+    Null and empty texts are scored by what the labels say of such texts.  Repeated rows each get their score.
     """
-    features = materialize(docs.select("doc_id", statistics_of("text").alias("features")), name="text-statistics")
-    score = score_with(fit_quality(features, labels))
-    scored = features.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("features").alias("score"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_with(fit_quality(docs, labels), "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
-    features = materialize(docs.select("doc_id", statistics_of("text").alias("features")), name="text-statistics")
-    score = score_with(fit_quality(features, labels))
-    return docs.where(score(statistics_of("text")) >= 0.5)
+    """The documents that the classifier accepts, with all their columns.
+
+    Rows are judged one by one: null and empty texts by what the labels say of such texts, repeated rows each.
+    """
+    return docs.where(score_with(fit_quality(docs, labels), "text") >= 0.5)
 
 
 def quality_scores(spark, sf_dir: str) -> DataFrame:

@@ -34,11 +34,15 @@ TASK_BLOCKS = 20_000
 HOT_BLOCKS = 20_000
 
 _PLACE = np.uint64(2**27 - 1)
+#: Longer data is searched in stretches of so many places, fewer than ``_PLACE`` can tell apart.
+STRETCH = 2**26
 
 
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` values in a row, the place of the smallest, the first of equals."""
     n = len(hashes) - width + 1
+    if n > STRETCH:
+        return np.concatenate([_least_places(hashes[i : i + STRETCH + width - 1], width) + i for i in range(0, n, STRETCH)])
     keys = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
     rows = np.concatenate([keys, np.full(-len(keys) % width, 2**64 - 1, np.uint64)]).reshape(-1, width)
     from_left = np.minimum.accumulate(rows, axis=1).ravel()

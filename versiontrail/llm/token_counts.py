@@ -2,12 +2,13 @@
 
 A batch of changes adds the counts of new texts and takes off those of removed ones; a
 revised text does both.  Each batch is reduced to one row per source, language and
-tokenizer version and committed once under its number, so a repeated or restarted batch
-changes nothing.  The totals are the sum of the committed batches.
+tokenizer version and written once under its number, so a repeated or restarted batch
+changes nothing.  The totals are the sum of all batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versiontrail.llm.encoding import encoder_of, share_tokenizer
-from versiontrail.session import scratch_path
-from versiontrail.sources.files import BatchLog
+from versiontrail.sources.batches import batch_written, read_batches, write_batch
 
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = T.StructType(
@@ -29,9 +29,10 @@ TOTALS = T.StructType(
 def count_tokens(text: str, shared: Broadcast) -> Column:
     """Tokens of a text column; null and empty texts have none."""
 
-    def count(texts: pd.Series) -> pd.Series:
-        encoder = encoder_of(shared)
-        return pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with encoder_of(shared) as encoder:
+            for texts in batches:
+                yield pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
 
     return F.pandas_udf(count, "long")(text)
 
@@ -69,30 +70,23 @@ class TokenTotals:
         Null group values are groups of their own.  The sums are formed before the shuffle, so a
         source holding most rows costs no more than any other.
         """
-        log = BatchLog(self.spark, self.root)
-        if log.committed(batch):
+        if batch_written(self.spark, self.root, batch):
             return False
-        attempt = log.new_attempt()
-        _summed(changes).write.parquet(log.output("changes", attempt))
-        return log.commit(batch, attempt)
+        write_batch(_summed(changes), self.root, batch)
+        return True
 
     def totals(self) -> DataFrame:
         """Totals by source, language and tokenizer version, without groups that have become empty."""
-        changes = BatchLog(self.spark, self.root).read("changes", TOTALS)
-        return _summed(changes).where("documents <> 0 OR tokens <> 0 OR characters <> 0")
+        return _summed(read_batches(self.spark, self.root, TOTALS)).where("documents <> 0 OR tokens <> 0 OR characters <> 0")
 
 
 def _summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in ("documents", "tokens", "characters")))
 
 
-def corpus_token_totals(spark, sf_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """Count every document's tokens, commit them as the first batch of a new rollup, and return its totals."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    counted = docs.select(
-        "source", "lang", F.lit(tokenizer.removesuffix(".json")).alias("tokenizer"),
-        count_tokens("text", share_tokenizer(spark, tokenizer)).alias("tokens"), F.length("text").alias("characters"),
+def count_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """The documents as counted rows, with their ``doc_id``; the tokenizer's file names its version."""
+    return docs.select(
+        "doc_id", "source", "lang", F.lit(tokenizer.removesuffix(".json")).alias("tokenizer"),
+        count_tokens("text", share_tokenizer(docs.sparkSession, tokenizer)).alias("tokens"), F.length("text").alias("characters"),
     )
-    rollup = TokenTotals(spark, scratch_path(spark, "token-totals"))
-    rollup.commit(1, inserted(counted))
-    return rollup.totals()

@@ -104,7 +104,7 @@ def write_token_table(
     shared = shared or share_tokenizer(docs.sparkSession)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = encoder_of(shared), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         end = np.array([END_ID], ID_TYPE).tobytes()
         doc_ids, coded, size, start, segment = [], [], 0, 0, 0
 
@@ -113,17 +113,18 @@ def write_token_table(
             codes = pack(np.frombuffer(b"".join(coded), ID_TYPE))
             return pd.DataFrame([(part, segment, start, size, doc_ids, lengths, codes)], columns=["part", "segment", "part_start", "n_ids", "doc_ids", "lengths", "codes"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = encoder.encode(text) + end
-                if coded and size + len(ids) // 4 > segment_ids:
-                    yield close()
-                    doc_ids, coded, start, size, segment = [], [], start + size, 0, segment + 1
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                coded.append(ids)
-                size += len(ids) // 4
-        if coded:
-            yield close()
+        with encoder_of(shared) as encoder:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+                    ids = encoder.encode(text) + end
+                    if coded and size + len(ids) // 4 > segment_ids:
+                        yield close()
+                        doc_ids, coded, start, size, segment = [], [], start + size, 0, segment + 1
+                    doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+                    coded.append(ids)
+                    size += len(ids) // 4
+            if coded:
+                yield close()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
