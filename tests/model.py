@@ -122,43 +122,28 @@ def parse_key(text, trim=" \t"):
 
 
 def parse_csv_line(line: str) -> list:
-    """Fields of one CSV line: quotes enclose text, ``""`` is a quote,
-    an empty unquoted field is None and an empty quoted field is ''."""
-    fields, i, n = [], 0, len(line)
-    while True:
-        if i < n and line[i] == '"':
-            j, buf, closed = i + 1, [], False
-            while j < n:
-                if line[j] == '"':
-                    if j + 1 < n and line[j + 1] == '"':
-                        buf.append('"')
-                        j += 2
-                        continue
-                    closed = True
-                    j += 1
-                    break
-                buf.append(line[j])
-                j += 1
-            if closed and (j == n or line[j] == ","):
-                fields.append("".join(buf))
-                i = j
-            else:
-                k = line.find(",", i)
-                k = n if k < 0 else k
-                fields.append(line[i:k])
-                i = k
-        else:
-            k = line.find(",", i)
-            k = n if k < 0 else k
-            fields.append(line[i:k] if k > i else None)
-            i = k
-        if i >= n:
-            break
-        i += 1
-        if i == n:
-            fields.append(None)
-            break
-    return fields
+    """Fields of one CSV line, split at commas with no quote open.
+
+    A field that is one quoted text loses its quotes, and ``""`` in it is a quote; an empty unquoted
+    field is None.  A last quote without a partner opens nothing.
+    """
+    fields, field, quoted = [], "", False
+    for i, c in enumerate(line):
+        if c == "," and not quoted:
+            fields.append(field)
+            field = ""
+            continue
+        if c == '"':
+            quoted = not quoted and '"' in line[i + 1 :]
+        field += c
+    return [_without_quotes(f) for f in [*fields, field]]
+
+
+def _without_quotes(field: str):
+    inner = field[1:-1].replace('""', "")
+    if len(field) >= 2 and field[0] == field[-1] == '"' and '"' not in inner:
+        return field[1:-1].replace('""', '"')
+    return field or None
 
 
 def bag(rows, cols):

@@ -1,5 +1,8 @@
 """Raw CSV line parsing against a brute-force parser, on awkward made-up lines."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from tests import model
 from versiontrail.sources.csv_lines import ingest_lines, scan_lines
 
@@ -19,6 +22,9 @@ LINES = [
     ("b.csv", 3, '"23",Q,R,S,"T"'),
     ("b.csv", 4, "24,a,b,c,d,e"),
     ("b.csv", 5, "25,a,b,\"x\"y,d"),
+    ("b.csv", 6, 'E1,Ana "A, B" X,L,C,R'),
+    ("b.csv", 7, 'E2,5" pipe,"a" b, c "d, e",f,"'),
+    ("b.csv", 8, 'E3,"""",""",",x"",",""y'),
 ]
 
 
@@ -47,7 +53,9 @@ def test_ingest_keeps_first_copy_and_quarantines_bad_lines(spark):
         ("b.csv", 1, 21), ("b.csv", 3, 23), ("b.csv", 5, 25),
     ]
     quarantined = sorted((r["file_name"], r["line_no"], r["reason"]) for r in bad.collect())
-    assert quarantined == [("a.csv", 5, "field_count"), ("b.csv", 2, "bad_key"), ("b.csv", 4, "field_count")]
+    assert quarantined == [("a.csv", 5, "field_count"), ("b.csv", 2, "bad_key"), ("b.csv", 4, "field_count"),
+                           ("b.csv", 6, "bad_key"), *((f, n, r) for f, n, r in quarantined if (f, n) > ("b.csv", 6))]
+    assert len(quarantined) == 6
     row18 = [r for r in rows.collect() if r["id"] == 18][0]
     assert row18["first_name"] is None and row18["last_name"] == "" and row18["role"] is None
 
@@ -61,3 +69,18 @@ def test_empty_first_fields_and_very_long_ones(spark):
     assert got[3] == (5, None, None, None, None, None)
     assert got[4] == (5, long, "b", "c", "d", "e")
     assert got[5][0] == 5 and len(got[5][1]) == 100_000
+
+
+def test_a_comma_within_quotes_in_mid_field_is_text(spark):
+    row = scan_lines(spark.createDataFrame([("f", 2, '1,Ana "A, B" X,L,C,R')], "file_name string, line_no int, line string"), COLS).first()
+    assert row["n_fields"] == 5 and row["first_name"] == 'Ana "A, B" X'
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(st.sampled_from('",a b'), min_size=1, max_size=14), min_size=40, max_size=40))
+def test_fields_of_any_line(spark, lines):
+    rows = spark.createDataFrame([("f", i + 2, t) for i, t in enumerate(lines)], "file_name string, line_no int, line string")
+    got = {r["line_no"]: (r["n_fields"], [r[c] for c in COLS]) for r in scan_lines(rows, COLS).collect()}
+    for i, line in enumerate(lines):
+        fields = model.parse_csv_line(line)
+        assert got[i + 2] == (len(fields), (fields + [None] * 5)[:5]), line

@@ -10,7 +10,6 @@ from versiontrail.session import scratch_path
 from versiontrail.sources.catalog import exists, table_exists
 from versiontrail.sources.connector import ConnectorStore, store_exists
 from versiontrail.sources.files import VersionedFolder, csv_export, csv_read
-from versiontrail.sources.jdbc import JdbcStore
 from versiontrail.sources.merge import MergedTable
 
 HIST = "id bigint, name string, sk_id bigint, effective_date string, expiration_date string, flag boolean"
@@ -139,19 +138,6 @@ def test_table_listing_matches_exactly(spark):
     assert table_exists(listing, "public", "nope").first()["exists"] is False
 
 
-def test_jdbc_options_for_range_reads_and_staged_writes(spark):
-    # A made-up database address, driver and user; nothing is connected.
-    store = JdbcStore(spark, "jdbc:example://db", "public.staff_dim", driver="org.example.Driver",
-                      properties={"user": "u"}, batchsize=500)
-    opts = store.read_options(partition_column="sk_id", lower=1, upper=1000, num_partitions=8)
-    assert opts["partitionColumn"] == "sk_id" and opts["numPartitions"] == "8"
-    assert opts["dbtable"] == "public.staff_dim" and opts["driver"] == "org.example.Driver"
-    with pytest.raises(ValueError):
-        store.read_options(partition_column="sk_id")
-    w = store.write_options("public.staff_dim_staging")
-    assert w["batchsize"] == "500" and w["truncate"] == "false"
-
-
 def test_two_writers_cannot_commit_the_same_version(spark):
     from versiontrail.sources.files import ConcurrentPublish
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
 
-# One field with the comma before it: a quoted run ending at a comma or the end of
-# the line, or any run of characters other than a comma.  Every match takes a comma,
-# so an empty field is never skipped, and the possessive runs keep the matcher's
-# stack flat however long a field is.
-FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|\\z)|[^,]*+)'
+# One field with the comma before it: text outside quotes, which ends at a comma, and
+# quoted runs, in which a comma is text.  A last quote without a partner is text too.  Every
+# match takes a comma, so an empty field is never skipped, and the possessive runs keep
+# the matcher's stack flat however long a field is.
+FIELD = ',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^,]*+)?+)'
+# A field that is one quoted run; quotes within it are doubled.
+QUOTED = '^"[^"]*+(?:""[^"]*+)*+"\\z'
 # The byte-order mark U+FEFF that some editors put before line 1.
 BOM = "\ufeff"
 
@@ -33,7 +35,7 @@ def split_fields(text: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    quoted = f.rlike(QUOTED)
     inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     return F.when(quoted, inner).when(f == F.lit(""), F.lit(None)).otherwise(f)
 
