@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests import model
 from versiontrail.session import scratch_path
+from versiontrail.sources.batches import batch_written, read_batches, read_newest, write_batch
 from versiontrail.sources.catalog import exists, table_exists
 from versiontrail.sources.connector import ConnectorStore, store_exists
 from versiontrail.sources.files import VersionedFolder, csv_export, csv_read
-from versiontrail.sources.merge import MergedTable
 
 HIST = "id bigint, name string, sk_id bigint, effective_date string, expiration_date string, flag boolean"
 ROWS = [
@@ -58,40 +58,89 @@ def test_count_mismatch_refuses_publish(spark):
     assert not store.exists()
 
 
-def test_merge_leaves_existing_files_in_place(spark):
-    table = MergedTable(spark, scratch_path(spark, "test-merge"))
-    table.create(spark.createDataFrame([(i, f"n{i}", i, "t0", "9999-12-31 23:59:59", True) for i in [*range(1, 40), 7]], HIST))
-    files = set(table.read().inputFiles())
+def test_newer_versions_of_rows_leave_existing_files_in_place(spark):
+    root = scratch_path(spark, "test-merge")
+    stored = spark.createDataFrame([(i, f"n{i}", i, "t0", "9999-12-31 23:59:59", True) for i in [*range(1, 40), 7]], HIST)
+    read = lambda: read_newest(spark, root, stored.schema, "sk_id")
+    write_batch(stored, root, 0)
+    assert model.bag(read().collect(), COLS) == model.bag(stored.collect(), COLS)
+    files = set(read().inputFiles())
     delta = spark.createDataFrame([(5, "n5", 5, "t0", "t1", False), (40, "new", 40, "t1", "9999-12-31 23:59:59", True)], HIST)
-    table.merge(delta)
-    once = model.bag(table.read().collect(), COLS)
-    table.merge(delta)
-    assert model.bag(table.read().collect(), COLS) == once
-    assert files < set(table.read().inputFiles())
-    rows = table.read().collect()
+    write_batch(delta, root, 1)
+    once = model.bag(read().collect(), COLS)
+    write_batch(delta, root, 1)
+    rows = read().collect()
     out = {r["sk_id"]: r for r in rows}
+    assert model.bag(rows, COLS) == once and files < set(read().inputFiles())
     assert len(rows) == 41 and len(out) == 40 and out[5]["flag"] is False and out[40]["name"] == "new"
-    table.merge(delta.where("sk_id = 5").withColumn("name", F.lit("again")))
-    assert table.read().where("sk_id = 5").first()["name"] == "again"
-    newest = model.bag(table.read().collect(), COLS)
-    table.compact()
-    assert len(table.latest()["parts"]) == 1 and model.bag(table.read().collect(), COLS) == newest
-
-
-def test_failed_replacement_leaves_the_old_rows(spark):
-    class Breaking(ConnectorStore):
-        def _write(self, df, table):
-            if table == self.table and "new" in {r["name"] for r in df.collect()}:
-                super()._write(df.limit(1), table)
-                raise OSError("stopped halfway")
-            super()._write(df, table)
-
-    store = Breaking(spark, "parquet", scratch_path(spark, "test-conn"), table_option="path")
-    df = spark.createDataFrame(ROWS, HIST)
-    store.overwrite(df)
-    with pytest.raises(OSError):
-        store.overwrite(df.withColumn("name", F.lit("new")))
-    assert model.bag(store.read().collect(), COLS) == model.bag(df.collect(), COLS)
+    write_batch(delta.where("sk_id = 5").withColumn("name", F.lit("again")), root, 2)
+    assert read().where("sk_id = 5").first()["name"] == "again" and read().count() == 41
+
+
+def test_batches_are_replaced_alone_and_read_by_number(spark):
+    root, schema = scratch_path(spark, "test-batches"), spark.createDataFrame([], "a int, part string").schema
+    assert read_batches(spark, root, schema).count() == 0 and not batch_written(spark, root, 3)
+    rows = lambda *values: spark.createDataFrame([(v, p) for v, p in values], schema)
+    write_batch(rows((1, "x"), (2, "y")), root, 3, ("part",))
+    write_batch(rows((9, "x")), root, 4, ("part",))
+    write_batch(rows((5, "y")), root, 3, ("part",))
+    assert batch_written(spark, root, 3)
+    assert sorted(map(tuple, read_batches(spark, root, schema).collect())) == [(5, "y", 3), (9, "x", 4)]
+    assert [tuple(r) for r in read_batches(spark, root, schema, before=4).collect()] == [(5, "y", 3)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_process_killed_while_it_replaces_leaves_old_or_new_rows(spark, renames):
+    class Killed(BaseException):
+        pass
+
+    class Stopping(ConnectorStore):
+        left = renames
+
+        def _rename(self, path, new_path):
+            if self.left == 0:
+                raise Killed
+            super()._rename(path, new_path)
+            self.left -= 1
+
+    source = {"format": "parquet", "table": scratch_path(spark, "test-conn"), "table_option": "path"}
+    old = spark.createDataFrame(ROWS, HIST)
+    new = old.withColumn("name", F.lit("new"))
+    ConnectorStore(spark, **source).overwrite(old)
+    try:
+        Stopping(spark, **source).overwrite(new)
+        assert renames == 2
+    except Killed:
+        assert renames < 2
+    store = ConnectorStore(spark, **source)
+    assert store_exists(store)
+    assert model.bag(store.read().collect(), COLS) == model.bag((new if renames else old).collect(), COLS)
+    store.overwrite(old)
+    assert model.bag(store.read().collect(), COLS) == model.bag(old.collect(), COLS)
+
+
+def test_a_failed_write_leaves_the_old_rows(spark):
+    store = ConnectorStore(spark, "parquet", scratch_path(spark, "test-conn"), table_option="path")
+    old = spark.createDataFrame(ROWS, HIST)
+    store.overwrite(old)
+    with pytest.raises(Exception, match="stopped halfway"):
+        store.overwrite(old.withColumn("name", F.when(F.col("id") == 3, F.raise_error(F.lit("stopped halfway"))).otherwise("new")))
+    assert model.bag(store.read().collect(), COLS) == model.bag(old.collect(), COLS)
+
+
+def test_catalog_tables_are_replaced_in_one_step(spark):
+    class Frame:
+        """Notes the calls of a writer."""
+
+        def __init__(self):
+            self.calls = []
+
+        def __getattr__(self, name):
+            return lambda *args, **options: self.calls.append((name, args, options)) or self
+
+    frame = Frame()
+    ConnectorStore(spark, "iceberg", "lake.hr.staff_dim", catalog=True, write_options={"a": "b"}).overwrite(frame)
+    assert frame.calls == [("writeTo", ("lake.hr.staff_dim",), {}), ("using", ("iceberg",), {}), ("options", (), {"a": "b"}), ("createOrReplace", (), {})]
 
 
 def test_connector_overwrite_from_its_own_table(spark):
@@ -117,6 +166,8 @@ def test_csv_round_trip_and_existing_folder(spark):
     df = spark.createDataFrame(rows, HIST)
     path = scratch_path(spark, "test-csv")
     csv_export(df, path)
+    csv_export(df.withColumn("name", F.lit("older")), path, replace=True)
+    csv_export(df, path, replace=True)
     with pytest.raises(Exception):
         csv_export(df, path)
     back = csv_read(spark, path, df.schema).collect()

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versiontrail.functions.columns import parse_key
+from versiontrail.functions.columns import as_of_text, parse_key
 from versiontrail.operators.analytics import LEFT_ALONE, history_checks
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot, initial_load
+from versiontrail.operators.keys import history_bounds
 from versiontrail.operators.snapshots import (
     CLEAN,
     KEY_PROBLEMS,
@@ -29,6 +30,7 @@ from versiontrail.operators.snapshots import (
 )
 from versiontrail.session import materialize, scratch_path
 from versiontrail.sources.catalog import exists as listing_exists
+from versiontrail.sources.connector import ConnectorStore
 from versiontrail.sources.files import VersionedFolder, read_table, write_table
 from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec, check_drift, check_spec
 
@@ -72,8 +74,6 @@ def land(
 
 def history_meta(history: DataFrame, spec: DimensionSpec) -> dict:
     """What the next load needs to know of a copy-free history, from one pass."""
-    from versiontrail.operators.keys import history_bounds
-
     max_sk, latest = history_bounds(history, spec)
     return {"copy_free": True, "max_sk": max_sk, "latest_change": latest}
 
@@ -229,6 +229,20 @@ def load_into_store(store, snapshot: DataFrame, spec: DimensionSpec, as_of: str,
     return store.read()
 
 
+def run_store_loads(store: ConnectorStore, steps: list[LoadStep], spec: DimensionSpec) -> DataFrame:
+    """Apply ``steps`` in order to a history in a named data source; returns the rows at the end.
+
+    Run it again after a stop: the store first finishes a replacement that was cut off, and loads whose time the
+    history has reached are skipped.  A load that changed nothing leaves no trace and is applied again, to the same end.
+    """
+    for step in steps:
+        history = store.read()
+        bounds = history_bounds(history, spec)
+        if bounds[1] is None or as_of_text(step.as_of) > bounds[1]:
+            store.overwrite(apply_snapshot(history, step.snapshot, spec, step.as_of, bounds=bounds).history())
+    return store.read()
+
+
 def concurrent_loads(
     store: VersionedFolder,
     steps: list[LoadStep],

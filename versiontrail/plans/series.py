@@ -93,7 +93,7 @@ def advance(chain: Chain, snapshot: DataFrame, as_of) -> Transition:
         bounds=(chain.max_sk, chain.latest_change),
     )
     # One write holds both the rows this load closed and the new active part.
-    state = materialize(t.state(), name="chain-state")
+    state = materialize(t.state(), name="chain-state", partition_by=(CLOSING,))
     chain.closed_parts.append(state.where(q(CLOSING)).drop(CLOSING))
     chain.active = state.where(~q(CLOSING)).drop(CLOSING)
     chain.max_sk = t.max_sk_after

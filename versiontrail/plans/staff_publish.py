@@ -28,7 +28,7 @@ from versiontrail.plans.staff import (
     typed_snapshot,
 )
 from versiontrail.session import scratch_path
-from versiontrail.sources.merge import MergedTable
+from versiontrail.sources.batches import read_newest, write_batch
 
 
 def load_dimension_job(spark: SparkSession, tables: str, k: int = 1) -> DataFrame:
@@ -95,14 +95,13 @@ def history_folder_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_merge_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Snapshot 1's changed and new versions merged into the stored table by key."""
-    history = table(spark, tables, "staff_history")
-    target = MergedTable(spark, scratch_path(spark, "staff-merge"), key=STAFF.sk)
-    target.create(history)
+    """Snapshot 1's changed and new versions added to the stored table, whose older versions of the same key they replace."""
+    history, target = table(spark, tables, "staff_history"), scratch_path(spark, "staff-merge")
+    write_batch(history, target, 0)
     first = _steps(spark, tables, [1])[0]
-    t = apply_snapshot(target.read(), first.snapshot, STAFF, first.as_of)
-    target.merge(t.delta.drop("change"))
-    return target.read().select(*HISTORY_COLUMNS).distinct()
+    t = apply_snapshot(read_newest(spark, target, history.schema, STAFF.sk), first.snapshot, STAFF, first.as_of)
+    write_batch(t.delta.drop("change"), target, first.label)
+    return read_newest(spark, target, history.schema, STAFF.sk).select(*HISTORY_COLUMNS).distinct()
 
 
 def csv_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,9 +76,9 @@ def read_csv_snapshot(
     )
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder as headed CSV files; an existing folder is an error."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+def csv_export(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` to a folder as headed CSV files; an existing folder is an error unless ``replace`` is asked for."""
+    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,6 +107,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name in one step; the new name must be free."""
+    fs, p, jvm = _fs(spark, path)
+    if path_exists(spark, new_path) or not fs.rename(p, jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"{path} cannot be renamed to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p, _ = _fs(spark, path)
     out = fs.create(p, False)
@@ -289,162 +296,3 @@ def _label_key(label) -> tuple:
         return (int(label),)
     except (TypeError, ValueError):
         return (0, str(label))
-
-
-PART = "__vt_closed_now"
-
-
-@dataclass
-class ChainFolder:
-    """A history kept as immutable parts: closed rows per load, plus the active rows.
-
-    Closed versions never change, so a load adds one part holding the rows it
-    closed and replaces only the active part (open and null-flag rows).  A
-    commit marker ``_commits/<n>`` lists the parts of version ``n`` and is
-    created atomically, as in `VersionedFolder`; readers union the parts of
-    the newest commit.  A load therefore writes O(active rows), never the
-    whole history.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def _commits(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
-
-    def exists(self) -> bool:
-        return bool(self._commits())
-
-    def latest(self) -> dict | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        return json.loads(read_text(self.spark, f"{self.root}/_commits/{commits[-1]:09d}"))
-
-    def _part(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
-    def records(self) -> list[dict]:
-        """Every commit record, oldest first."""
-        return [
-            json.loads(read_text(self.spark, f"{self.root}/_commits/{n:09d}")) for n in self._commits()
-        ]
-
-    def read_active(self, rec: dict | None = None) -> DataFrame:
-        rec = rec or self.latest()
-        schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        return self._part(rec["active"], schema)
-
-    def read(self, rec: dict | None = None) -> DataFrame:
-        """Every row of a committed version (the newest by default)."""
-        rec = rec or self.latest()
-        if rec is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        out = self._part(rec["active"], schema)
-        for path in rec["closed"]:
-            out = self._part(path, schema).unionByName(out)
-        return out
-
-    def commit(
-        self,
-        state: DataFrame,
-        marker: str,
-        label: str,
-        meta: dict | None = None,
-        expected_rows: int | None = None,
-    ) -> dict:
-        """Write this load's closed rows and the new active part in one job, then commit.
-
-        ``state`` holds both; its boolean column ``marker`` is true for the
-        rows the load closed.
-        """
-        from pyspark.sql import Observation
-        from pyspark.sql import functions as F
-
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        both = state.withColumnRenamed(marker, PART)
-        written = Observation("chain_commit")
-        both.observe(
-            written,
-            F.count(F.when(F.col(PART), 1)).alias("closed"),
-            F.count(F.when(~F.col(PART), 1)).alias("active"),
-        ).write.partitionBy(PART).parquet(staging)
-        schema = both.drop(PART).schema
-        closed_path, active_path = f"{staging}/{PART}=true", f"{staging}/{PART}=false"
-        closed_rows, active_rows = int(written.get["closed"]), int(written.get["active"])
-        if not path_exists(self.spark, active_path):
-            self.spark.createDataFrame([], schema).write.parquet(active_path)
-        latest = self.latest()
-        prev_closed = latest["closed"] if latest else []
-        prev_rows = latest["closed_rows"] if latest else 0
-        record = {
-            "version": (latest["version"] + 1) if latest else 1,
-            "label": label,
-            "schema": schema.json(),
-            "closed": prev_closed + ([closed_path] if closed_rows else []),
-            "closed_rows": prev_rows + closed_rows,
-            "active": active_path,
-            "rows": prev_rows + closed_rows + active_rows,
-            "meta": meta or {},
-        }
-        if expected_rows is not None and record["rows"] != expected_rows:
-            raise RuntimeError(f"committed rows {record['rows']} differ from the expected {expected_rows}")
-        path = f"{self.root}/_commits/{record['version']:09d}"
-        if not create_exclusive(self.spark, path, json.dumps(record)):
-            raise ConcurrentPublish(f"version {record['version']} of {self.root} was committed by another writer")
-        return record
-
-
-@dataclass
-class BatchLog:
-    """Exactly-once outputs of a ``foreachBatch`` sink.
-
-    Each attempt at a micro-batch writes into folders of its own; the attempt
-    that finishes first commits by creating ``_batches/<id>`` exclusively,
-    and readers see only committed attempts.  A replayed batch that was
-    already committed is skipped, so replays never double or lose rows, and
-    nothing is overwritten or deleted.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def __post_init__(self) -> None:
-        # Markers never change once created, so each is read at most once.
-        self._seen: dict[str, dict] = {}
-
-    def marker(self, batch_id: int) -> str:
-        return f"{self.root}/_batches/{batch_id:012d}"
-
-    def committed(self, batch_id: int) -> dict | None:
-        path = self.marker(batch_id)
-        if not path_exists(self.spark, path):
-            return None
-        return json.loads(read_text(self.spark, path))
-
-    def new_attempt(self) -> str:
-        return uuid.uuid4().hex
-
-    def output(self, name: str, attempt: str) -> str:
-        return f"{self.root}/{name}/{attempt}"
-
-    def commit(self, batch_id: int, attempt: str, info: dict | None = None) -> bool:
-        record = {"batch": batch_id, "attempt": attempt, **(info or {})}
-        return create_exclusive(self.spark, self.marker(batch_id), json.dumps(record))
-
-    def records(self, before: int | None = None) -> list[dict]:
-        """Committed batches, oldest first (only those before ``before`` if given)."""
-        for name in list_names(self.spark, f"{self.root}/_batches"):
-            if name.isdigit() and name not in self._seen:
-                self._seen[name] = json.loads(read_text(self.spark, f"{self.root}/_batches/{name}"))
-        out = [r for n, r in self._seen.items() if before is None or int(n) < before]
-        return sorted(out, key=lambda r: r["batch"])
-
-    def read(self, name: str, schema: T.StructType, before: int | None = None, sub: str = "") -> DataFrame:
-        """Committed outputs called ``name`` (optionally one sub-folder of each)."""
-        paths = [self.output(name, r["attempt"]) + sub for r in self.records(before)]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)

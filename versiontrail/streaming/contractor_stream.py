@@ -3,10 +3,9 @@
 `ContractorStreamIngest.process_batch` is a ``foreachBatch`` sink over a
 stream of raw lines in which all lines of a file arrive together.  File
 names already processed by an earlier batch are skipped, so a re-delivered
-file is ignored.  Each batch's rows, quarantined lines and processed file
-names are committed once through a `BatchLog`, which survives restarts
-together with the stream checkpoint: a replayed batch that already committed
-is skipped, so a restart never loses or doubles a file.
+file is ignored.  Each batch writes its rows, quarantined lines and file names to
+partitions of its own.  A batch replayed after a restart writes them again, so a
+restart never loses or doubles a file.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from versiontrail.sources.batches import BATCH, read_batches, write_batch
 from versiontrail.sources.csv_lines import ingest_lines
-from versiontrail.sources.files import BatchLog
 
 PAYLOAD = ["id", "first_name", "last_name", "company", "role"]
 ROWS = T.StructType(
@@ -46,26 +45,17 @@ class ContractorStreamIngest:
     spark: SparkSession
     root: str
 
-    def __post_init__(self) -> None:
-        self.log = BatchLog(self.spark, self.root)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.committed(batch_id) is not None:
-            return
         lines = batch.dropDuplicates(["file_name", "line_no"])
-        seen = self.log.read("files", FILES, before=batch_id)
+        seen = read_batches(self.spark, f"{self.root}/files", FILES, before=batch_id)
         lines = lines.join(seen, "file_name", "left_anti")
-        attempt = self.log.new_attempt()
         rows, bad = ingest_lines(lines, PAYLOAD, "id", keep=["snap_id"])
-        rows.select("file_name", "line_no", "snap_id", *PAYLOAD).write.parquet(
-            self.log.output("rows", attempt)
-        )
-        bad.write.parquet(self.log.output("quarantine", attempt))
-        lines.select("file_name").distinct().write.parquet(self.log.output("files", attempt))
-        self.log.commit(batch_id, attempt)
+        write_batch(rows.select(*ROWS.fieldNames()), f"{self.root}/rows", batch_id)
+        write_batch(bad, f"{self.root}/quarantine", batch_id)
+        write_batch(lines.select("file_name").distinct(), f"{self.root}/files", batch_id)
 
     def rows(self) -> DataFrame:
-        return self.log.read("rows", ROWS)
+        return read_batches(self.spark, f"{self.root}/rows", ROWS).drop(BATCH)
 
     def quarantine(self) -> DataFrame:
-        return self.log.read("quarantine", QUARANTINE)
+        return read_batches(self.spark, f"{self.root}/quarantine", QUARANTINE).drop(BATCH)

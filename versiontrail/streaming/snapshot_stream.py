@@ -1,23 +1,15 @@
-"""Streaming loads: snapshot rows arrive as they land and each snapshot is
-applied once it is complete.
-
-`SnapshotStreamLoader.process_batch` is a ``foreachBatch`` sink.  Per micro-
-batch it splits late rows (landed more than ``late_seconds`` after their
-snapshot time) into a side table, appends on-time rows to a landing table,
-and records how far landing time has advanced.  Snapshot ``k`` is complete
-once landing time has passed ``snap_time_k + late_seconds``: no more on-time
-rows can arrive for it.  Complete snapshots are applied in order, each by
-the batch rules of `apply_snapshot`, and committed as versions of a
-`ChainFolder` labelled with the snapshot id, so a load writes only the rows
-it closed and the new active rows; the load's action counts and the current
-view are published with it.
-
-Each batch's outputs are committed once through a `BatchLog` (a replayed
-batch that already committed is skipped), and a snapshot is applied only when
-its label is after the newest committed one, with its action counts stored
-in the same commit.  Restarting from the stream checkpoint (even after a stop
-between a history write and the checkpoint commit) therefore never applies a
-snapshot twice or drops a row, and nothing is ever overwritten.
+"""Streaming loads: snapshot rows arrive as they land and each snapshot is applied once it is complete.
+
+`SnapshotStreamLoader.process_batch` is a ``foreachBatch`` sink.  It writes every micro-batch once,
+late rows (landed more than ``late_seconds`` after their snapshot time) apart from the others, and
+notes how far landing time has advanced.  Snapshot ``k`` is complete once landing time has passed
+``snap_time_k + late_seconds``: no more on-time rows can arrive for it.  Complete snapshots are
+applied in order, by the batch rules of `apply_snapshot`.
+
+Everything is kept in Parquet tables with a partition per batch or load (`versiontrail.sources.batches`).
+A load writes the rows it closed and the rows that are active after it, so closed versions are
+written once.  Its action counts are written last and mark it as done.  After a stop, a replayed
+batch or a load that was cut off replaces its own partition; nothing is applied twice or lost.
 """
 
 from __future__ import annotations
@@ -25,21 +17,26 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import CLOSING, apply_snapshot
-from versiontrail.session import materialize
 from versiontrail.plans.publish import history_meta, next_meta
 from versiontrail.plans.series import closed_versions_condition
-from versiontrail.sources.files import BatchLog, ChainFolder, VersionedFolder
-from versiontrail.spec import ACTIONS, INSERT, UPDATE, DimensionSpec
+from versiontrail.session import materialize
+from versiontrail.sources.batches import BATCH, batch_written, read_batches, write_batch
+from versiontrail.spec import ACTIONS, DimensionSpec
 
+LATE = "late"
+LOADS = T.StructType(
+    [T.StructField("Action", T.StringType()), T.StructField("n", T.LongType()), T.StructField("max_sk", T.LongType()), T.StructField("latest_change", T.StringType())]
+)
 
-def late_condition(late_seconds: int):
+
+def late_condition(late_seconds: int) -> Column:
     """True for rows that landed more than ``late_seconds`` after their snapshot time."""
     return F.col("landed_at") > F.col("snap_time") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(late_seconds)
@@ -58,95 +55,70 @@ class SnapshotStreamLoader:
     text_key: str = "id"
 
     def __post_init__(self) -> None:
-        self.history = ChainFolder(self.spark, f"{self.root}/history")
-        self.current = VersionedFolder(self.spark, f"{self.root}/current", partition=None)
-        self.batches = BatchLog(self.spark, f"{self.root}/batches")
+        self.columns = self.spec.history_columns(self.spec.payload_of_history(self.base_history))
+        types = self.base_history.select(*self.columns).schema.fields
+        self.history_schema = T.StructType([*types, T.StructField(CLOSING, T.BooleanType())])
+        texts = [T.StructField(c, T.StringType()) for c in [self.text_key, *self.payload[1:]]]
+        times = [T.StructField(c, T.TimestampNTZType()) for c in ("snap_time", "landed_at")]
+        self.landing_schema = T.StructType([*texts, *times, T.StructField(LATE, T.BooleanType()), T.StructField("snap_id", T.IntegerType())])
+        # Where an earlier run stopped: how far landing time got, and the newest load.
+        self.horizon = self._landed().agg(F.max("landed_at")).first()[0]
+        self.done, self.meta = -1, {}
+        for row in read_batches(self.spark, f"{self.root}/loads", LOADS).collect():
+            if row[BATCH] > self.done:
+                self.done, self.meta = row[BATCH], {"max_sk": row["max_sk"], "latest_change": row["latest_change"]}
+
+    def _landed(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.root}/landing", self.landing_schema)
 
     # --- the sink -------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.batches.committed(batch_id) is None:
-            attempt = self.batches.new_attempt()
-            late = late_condition(self.late_seconds)
-            # How far landing time got is observed during the two writes.
-            seen_late, seen_on_time = Observation("late"), Observation("on_time")
-            batch.where(late).observe(seen_late, F.max("landed_at").alias("t")).write.parquet(
-                self.batches.output("late", attempt)
-            )
-            batch.where(~late).observe(seen_on_time, F.max("landed_at").alias("t")).write.partitionBy(
-                "snap_id"
-            ).parquet(self.batches.output("landing", attempt))
-            marks = [m.get["t"] for m in (seen_late, seen_on_time) if m.get["t"] is not None]
-            horizon = max(marks).isoformat() if marks else None
-            self.batches.commit(batch_id, attempt, {"horizon": horizon})
+        landing = f"{self.root}/landing"
+        if not batch_written(self.spark, landing, batch_id):
+            # A row whose snapshot was applied before it arrived is late whatever its landing time.
+            late = late_condition(self.late_seconds) | (F.col("snap_id") <= self.done)
+            seen = Observation("landed")
+            rows = batch.withColumn(LATE, F.coalesce(late, F.lit(False))).select(*self.landing_schema.fieldNames())
+            write_batch(rows.observe(seen, F.max("landed_at").alias("t")), landing, batch_id, (LATE, "snap_id"))
+            self.horizon = max((t for t in (self.horizon, seen.get["t"]) if t is not None), default=None)
         self.apply_complete()
 
     # --- applying snapshots --------------------------------------------------
 
-    def _horizon(self):
-        marks = [r["horizon"] for r in self.batches.records() if r.get("horizon")]
-        return max((dt.datetime.fromisoformat(m) for m in marks), default=None)
-
-    def _applied(self) -> int:
-        if not self.history.exists():
-            base = materialize(self.base_history.distinct(), name="stream-base")
-            state = base.withColumn(CLOSING, closed_versions_condition(self.spec))
-            meta = {**history_meta(base, self.spec), "counts": {}}
-            self.history.commit(state, CLOSING, label="0", meta=meta)
-        return int(self.history.latest()["label"])
-
-    def base_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(c, T.StringType()) for c in [self.text_key, *self.payload[1:]]]
-            + [
-                T.StructField("snap_time", T.TimestampNTZType()),
-                T.StructField("landed_at", T.TimestampNTZType()),
-            ]
-        )
+    def _write_load(self, load: int, state: DataFrame, meta: dict, counts: dict) -> None:
+        """Write a load's closed and active rows, then its counts, which mark it as done."""
+        write_batch(state.select(*self.history_schema.fieldNames()), f"{self.root}/history", load, (CLOSING,))
+        rows = [(a, int(counts.get(a, 0)), meta["max_sk"], meta["latest_change"]) for a in ACTIONS]
+        write_batch(self.spark.createDataFrame(rows, LOADS).coalesce(1), f"{self.root}/loads", load)
+        self.done, self.meta = load, meta
+
+    def _start(self) -> None:
+        base = materialize(self.base_history.select(*self.columns).distinct(), name="stream-base")
+        self._write_load(0, base.withColumn(CLOSING, closed_versions_condition(self.spec)), history_meta(base, self.spec), {})
 
     def on_time_rows(self, k: int) -> DataFrame:
-        """Landed on-time rows of snapshot ``k`` from every committed batch."""
-        return self.batches.read("landing", self.base_schema(), sub=f"/snap_id={k}")
+        """Landed on-time rows of snapshot ``k`` from every batch."""
+        return self._landed().where((F.col("snap_id") == k) & ~F.col(LATE))
 
     def apply_complete(self, final: bool = False) -> list[int]:
         """Apply, in order, every snapshot that can no longer receive on-time rows."""
-        horizon = self._horizon()
-        done = self._applied()
-        current = self.current.latest()
-        if done > 0 and (current is None or int(current["label"]) < done):
-            # A stop after the history was committed but before the view was.
-            self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(done))
+        if self.done < 0:
+            self._start()
         applied = []
-        for k in sorted(self.snapshot_times):
-            if k <= done:
-                continue
+        for k in sorted(k for k in self.snapshot_times if k > self.done):
             as_of, snap_time = self.snapshot_times[k]
             limit = snap_time + dt.timedelta(seconds=self.late_seconds)
-            if not final and (horizon is None or horizon <= limit):
+            if not final and (self.horizon is None or self.horizon <= limit):
                 break
             typed = self.on_time_rows(k).select(
                 parse_key(q(self.text_key)).alias(self.spec.keys[0]),
                 *[q(c) for c in self.payload[1:]],
             ).where(q(self.spec.keys[0]).isNotNull())
-            rec = self.history.latest()
-            meta = rec["meta"]
-            t = apply_snapshot(
-                self.history.read_active(rec),
-                typed,
-                self.spec,
-                as_of,
-                dedupe_history=False,
-                bounds=(int(meta["max_sk"]), meta.get("latest_change")),
-            )
-            counts = {a: int(t.counts.get(a, 0)) for a in ACTIONS}
-            expected = rec["rows"] + counts[INSERT] + counts[UPDATE]
-            self.history.commit(
-                t.state(), CLOSING, label=str(k), meta={**next_meta(meta, t), "counts": counts},
-                expected_rows=expected,
-            )
-            self.current.publish(self.history.read_active().where(q(self.spec.flag)), label=str(k))
+            bounds = (int(self.meta["max_sk"]), self.meta["latest_change"])
+            t = apply_snapshot(self.active(), typed, self.spec, as_of, dedupe_history=False, bounds=bounds)
+            self._write_load(k, t.state(), next_meta(self.meta, t), t.counts)
             applied.append(k)
-            done = k
         return applied
 
     def finish(self) -> None:
@@ -155,36 +127,52 @@ class SnapshotStreamLoader:
 
     # --- results --------------------------------------------------------------
 
+    def _versions(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.root}/history", self.history_schema).where(F.col(BATCH) <= self.done)
+
+    def history(self) -> DataFrame:
+        """Every version after the newest load: what each load closed, and what is active now."""
+        return self._versions().where(q(CLOSING) | (F.col(BATCH) == self.done)).select(*self.columns)
+
+    def active(self) -> DataFrame:
+        """The versions that are not closed."""
+        return self._versions().where(~q(CLOSING) & (F.col(BATCH) == self.done)).select(*self.columns)
+
+    def current(self) -> DataFrame:
+        """The open version of every key."""
+        return self.active().where(q(self.spec.flag))
+
     def action_counts(self) -> DataFrame:
-        """Keys per action of every applied snapshot, from the committed versions."""
-        rows = [
-            (int(rec["label"]), a, n)
-            for rec in self.history.records()
-            if int(rec["label"]) > 0
-            for a, n in rec["meta"]["counts"].items()
-        ]
-        return self.spark.createDataFrame(rows, "snap_id int, Action string, n bigint")
+        """Keys per action of every applied snapshot."""
+        loads = read_batches(self.spark, f"{self.root}/loads", LOADS).where(F.col(BATCH) > 0)
+        return loads.select(F.col(BATCH).cast("int").alias("snap_id"), "Action", "n")
 
     def late_rows(self) -> DataFrame:
-        return self.batches.read("late", self.base_schema().add("snap_id", T.IntegerType()))
+        """Rows that no load has used."""
+        return self._landed().where(LATE).drop(LATE, BATCH)
 
 
-def on_time_filter_batch(log: BatchLog, late_seconds: int = 86_400):
-    """A ``foreachBatch`` sink keeping on-time rows and setting late rows aside.
+@dataclass
+class LateRowFilter:
+    """A stream's on-time rows, and its late ones beside them.  ``schema`` is that of the stream."""
 
-    Read the results with ``log.read("on_time", schema)`` and ``log.read("late", schema)``.
-    """
+    spark: SparkSession
+    root: str
+    schema: T.StructType
+    late_seconds: int = 86_400
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        late = F.coalesce(late_condition(self.late_seconds), F.lit(False))
+        write_batch(batch.withColumn(LATE, late), self.root, batch_id, (LATE,))
+
+    def _rows(self) -> DataFrame:
+        return read_batches(self.spark, self.root, T.StructType([*self.schema.fields, T.StructField(LATE, T.BooleanType())]))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id) is not None:
-            return
-        attempt = log.new_attempt()
-        late = late_condition(late_seconds)
-        batch.where(~late).write.parquet(log.output("on_time", attempt))
-        batch.where(late).write.parquet(log.output("late", attempt))
-        log.commit(batch_id, attempt)
+    def on_time(self) -> DataFrame:
+        return self._rows().where(~F.col(LATE)).select(*self.schema.fieldNames())
 
-    return sink
+    def late(self) -> DataFrame:
+        return self._rows().where(LATE).select(*self.schema.fieldNames())
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str) -> None:
