@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from versiontrail.functions.columns import as_of_text, parse_key
-from versiontrail.operators.analytics import LEFT_ALONE, history_checks
+from versiontrail.functions.columns import as_of_text
+from versiontrail.operators.analytics import COPIES, LEFT_ALONE, distinct_history_checks, history_checks, with_copies
 from versiontrail.operators.changes import q
 from versiontrail.operators.history import apply_snapshot, initial_load
 from versiontrail.operators.keys import history_bounds
@@ -35,6 +35,26 @@ from versiontrail.sources.files import VersionedFolder, read_table, write_table
 from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec, check_drift, check_spec
 
 
+def set_rejects_aside(snapshot_rows: DataFrame, root: str, text_key: str, payload: list[str], group: list[str]) -> DataFrame:
+    """Sort raw snapshot rows with `classify_rows`; returns the sorted rows.
+
+    Rows with a bad key, extra exact copies and all rows of conflicting keys go to
+    ``root/quarantine`` with their status and copy count, and per-snapshot
+    counts of those problems to ``root/snapshot_checks``.
+    """
+    group = [c for c in group if c in snapshot_rows.columns]
+    classified = materialize(classify_rows(snapshot_rows, text_key, payload, group))
+    clean = q("status") == F.lit(CLEAN)
+    # Extra copies of clean rows are rejected too: one copy stays.
+    rejected = classified.where(~clean | (q("n_copies") > 1)).withColumns({
+        "reason": F.when(clean, F.lit("copy")).otherwise(q("status")), "n_copies": F.when(clean, q("n_copies") - 1).otherwise(q("n_copies")),
+    })
+    write_table(rejected, f"{root}/quarantine")
+    if group:
+        write_table(report_classified(classified, text_key, group[0]), f"{root}/snapshot_checks")
+    return classified
+
+
 def land(
     snapshot_rows: DataFrame,
     root: str,
@@ -42,33 +62,13 @@ def land(
     payload: tuple[str, ...] = ("first_name", "last_name", "company", "role"),
     group: tuple[str, ...] = ("snap_id",),
 ) -> DataFrame:
-    """Land raw snapshot rows as a typed source table at ``root/source``.
+    """Land raw snapshot rows as a typed source table at ``root/source``; returns it as written.
 
-    Clean rows (one per key) are written with the parsed key; rows with a
-    bad key, extra exact copies and all rows of conflicting keys go to
-    ``root/quarantine`` with their status and copy count, and per-snapshot
-    counts of those problems to ``root/snapshot_checks``.  Returns the typed
-    table as written.
+    Clean rows (one per key) are written with the parsed key; `set_rejects_aside` keeps the others.
     """
-    payload = list(payload)
-    group = [c for c in group if c in snapshot_rows.columns]
-    classified = materialize(classify_rows(snapshot_rows, text_key, payload, group))
-    clean = classified.where(q("status") == F.lit(CLEAN)).select(
-        q("key_value").alias(text_key), *[q(c) for c in payload]
-    ).distinct()
-    write_table(clean, f"{root}/source")
-    rejected = classified.where(q("status") != F.lit(CLEAN)).withColumn(
-        "reason", q("status")
-    ).unionByName(
-        # Extra copies of clean rows are rejected too: one copy was landed.
-        classified.where((q("status") == F.lit(CLEAN)) & (q("n_copies") > 1))
-        .withColumn("n_copies", q("n_copies") - 1)
-        .withColumn("reason", F.lit("copy"))
-    )
-    write_table(rejected, f"{root}/quarantine")
-    group_col = group[0] if group else None
-    if group_col is not None:
-        write_table(report_classified(classified, text_key, group_col), f"{root}/snapshot_checks")
+    classified = set_rejects_aside(snapshot_rows, root, text_key, list(payload), list(group))
+    clean = classified.where(q("status") == F.lit(CLEAN))
+    write_table(clean.select(q("key_value").alias(text_key), *[q(c) for c in payload]).distinct(), f"{root}/source")
     return read_table(snapshot_rows.sparkSession, f"{root}/source")
 
 
@@ -189,18 +189,19 @@ def load_dimension(
         refuse(snapshot_report(snapshot_rows.withColumn("__all", F.lit(0)), spec.keys[0], payload[1:], "__all"), KEY_PROBLEMS)
         if found:
             refuse(history_checks(stored_history, spec), LEFT_ALONE)
-    landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
     if found:
-        write_table(history_checks(stored_history, spec), f"{work}/history_checks")
-        # Conflicting keys must reach the load to be left alone, so the load
-        # reads every row with a valid key, not only the landed clean rows.
-        typed = snapshot_rows.select(
-            parse_key(q(spec.keys[0])).alias(spec.keys[0]), *[q(c) for c in payload[1:]]
-        ).where(q(spec.keys[0]).isNotNull())
-        t = apply_snapshot(stored_history, typed, spec, as_of)
-        expected = stored_history.distinct().count() + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
+        # Conflicting keys must reach the load to be left alone, so it gets every row with a valid key.
+        rows = set_rejects_aside(snapshot_rows, work, spec.keys[0], payload[1:], ["snap_id"]).where(q("key_value").isNotNull())
+        typed = rows.select(q("key_value").alias(spec.keys[0]), *[q(c) for c in payload[1:]])
+        # Copies of history rows are removed once, for the checks, the load and the row count alike.
+        seen = Observation("history")
+        history = materialize(with_copies(stored_history), seen, [F.count(F.lit(1)).alias("rows")], name="history")
+        write_table(distinct_history_checks(history, spec), f"{work}/history_checks")
+        t = apply_snapshot(history.drop(COPIES), typed, spec, as_of, dedupe_history=False)
+        expected = seen.get["rows"] + t.counts.get(INSERT, 0) + t.counts.get(UPDATE, 0)
         new = t.history()
     else:
+        landed = land(snapshot_rows, work, spec.keys[0], tuple(payload[1:]))
         new = materialize(initial_load(landed, spec, as_of, payload))
         expected = new.count()
     staged = store.stage(new, label=label)
