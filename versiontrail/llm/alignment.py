@@ -49,7 +49,7 @@ ALIGNED = (
 
 
 #: A task remembers the tokens of so many words.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 
 @dataclass
