@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from versiontrail.operators.history import (
 from versiontrail.operators.keys import history_bounds
 from versiontrail.session import materialize
 from versiontrail.operators.changes import q
-from versiontrail.spec import DELETE, INSERT, UPDATE, DimensionSpec
+from versiontrail.spec import DELETE, INSERT, NOCHANGE, UPDATE, DimensionSpec
 
 
 @dataclass
@@ -82,27 +83,59 @@ def start_chain_from_snapshot(snapshot: DataFrame, spec: DimensionSpec, as_of) -
     )
 
 
-def advance(chain: Chain, snapshot: DataFrame, as_of) -> Transition:
-    """Apply one snapshot to the chain's active part and move the chain on."""
+def advance(
+    chain: Chain,
+    snapshot: DataFrame,
+    as_of,
+    covered: Column | None = None,
+    accept: Callable[[Transition], bool] | None = None,
+) -> Transition:
+    """Apply one snapshot to the chain's active part and move the chain on.
+
+    ``covered`` is a condition on key columns for deliveries that hold only some of the keys:
+    where it is not true, versions stay as they are and snapshot rows are ignored.
+    ``accept`` is asked before the load changes anything.  If it says no, the load is only
+    listed in ``chain.loads`` as held back, with its counts.
+    """
+    active = chain.active
+    if covered is not None:
+        covered = F.coalesce(covered, F.lit(False))
+        active, snapshot = active.where(covered), snapshot.where(covered)
     t = apply_snapshot(
-        chain.active,
+        active,
         snapshot,
         chain.spec,
         as_of,
         dedupe_history=False,
         bounds=(chain.max_sk, chain.latest_change),
     )
+    held_back = accept is not None and not accept(t)
+    chain.loads.append({"as_of": t.as_of, "counts": dict(t.counts), "held_back": held_back})
+    if held_back:
+        return t
+    after = t.state()
+    if covered is not None:
+        after = after.unionByName(chain.active.where(~covered).withColumn(CLOSING, F.lit(False)))
     # One write holds both the rows this load closed and the new active part.
-    state = materialize(t.state(), name="chain-state", partition_by=(CLOSING,))
+    state = materialize(after, name="chain-state", partition_by=(CLOSING,))
     chain.closed_parts.append(state.where(q(CLOSING)).drop(CLOSING))
     chain.active = state.where(~q(CLOSING)).drop(CLOSING)
     chain.max_sk = t.max_sk_after
     if any(t.counts.get(a, 0) for a in (INSERT, UPDATE, DELETE)):
         chain.latest_change = t.as_of
-    chain.loads.append({"as_of": t.as_of, "counts": dict(t.counts)})
     return t
 
 
+def closes_at_most(share: float) -> Callable[[Transition], bool]:
+    """Accepts a load unless it closes more than ``share`` of the keys that were open, as an empty or truncated delivery would."""
+
+    def accept(t: Transition) -> bool:
+        n = {a: t.counts.get(a, 0) for a in (NOCHANGE, UPDATE, DELETE)}
+        return n[DELETE] <= Fraction(str(share)) * sum(n.values())
+
+    return accept
+
+
 def run_chain(
     chain: Chain,
     snapshots: Iterable[tuple[object, DataFrame, object]],

@@ -37,12 +37,13 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     return rows if before is None else rows.where(F.col(BATCH) < before)
 
 
-def read_newest(spark: SparkSession, root: str, schema: T.StructType, key: str) -> DataFrame:
-    """A table to which later batches add new versions of rows: of each ``key``, the rows of its newest batch.
+def read_newest(spark: SparkSession, root: str, schema: T.StructType, key: str | list[str]) -> DataFrame:
+    """A table to which later batches add new versions of rows: of each ``key`` (one column or several), the rows of its newest batch.
 
     Only the keys of later batches are compared; the rows of the first one are read in place.
     """
+    keys = [key] if isinstance(key, str) else key
     rows = read_batches(spark, root, schema)
-    newest = rows.where(F.col(BATCH) > 0).groupBy(key).agg(F.max(BATCH).alias("newest"))
-    kept = rows.join(newest, key, "left").where(F.col(BATCH) >= F.coalesce("newest", F.lit(0)))
+    newest = rows.where(F.col(BATCH) > 0).groupBy(*keys).agg(F.max(BATCH).alias("newest"))
+    kept = rows.join(newest, keys, "left").where(F.col(BATCH) >= F.coalesce("newest", F.lit(0)))
     return kept.select(*schema.fieldNames())
