@@ -3,13 +3,14 @@
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from tests import model
 from tests.test_series import HIST_COLS, PAYLOAD, _rows, model_series, staff_inputs
 from versiontrail.operators.repairs import one_spelling
-from versiontrail.plans import early_facts, staff, staff_repairs
+from versiontrail.plans import early_facts, staff_repairs
 
 
 @pytest.fixture(params=["tiny", "odd"])
@@ -100,18 +101,29 @@ def test_spellings_of_one_name(spark):
     assert got == ["Café ", "Café ", "acme", "acme", "acme", "", "", None]
 
 
-def test_month_report(spark, folder):
+def test_month_report(spark):
+    # Made-up stretches: across months, split in two, outside the report, without an allocation, without an employer.
+    schema = "emp_id long, company string, alloc_pct decimal(5,2), valid_from string, valid_to string"
+    rows = [
+        (1, "A", 50, "2025-01-31 23:59:50", "2025-03-02 06:30:15"),
+        (2, "A", 100, "2025-02-01 00:00:00", "2025-02-10 12:00:00"),
+        (2, "A", 100, "2025-02-10 12:00:00", "2025-03-01 00:00:00"),
+        (3, "A", None, "2025-02-05 00:00:00", model.OPEN_END),
+        (3, "B", None, "2025-03-01 00:00:00", "2025-03-01 00:00:01"),
+        (4, None, 80, "2024-01-01 00:00:00", model.OPEN_END),
+        (5, "C", 80, "2024-01-01 00:00:00", "2025-01-01 00:00:00"),
+        (6, "C", 80, "2025-04-01 00:00:00", model.OPEN_END),
+    ]
+    rows = [(i, c, None if p is None else Decimal(p), a, b) for i, c, p, a, b in rows]
     parse = lambda t: datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
     people, work = defaultdict(set), defaultdict(float)
-    rows = staff_repairs.staff_assignment_timeline(spark, folder).collect()
-    for m in range(1, 8):
+    for m in range(1, 4):
         start, end = datetime(2025, m, 1), datetime(2025, m + 1, 1)
-        for r in rows:
-            time = (min(parse(r["valid_to"]), end) - max(parse(r["valid_from"]), start)).total_seconds()
+        for i, company, share, since, until in rows:
+            time = (min(parse(until), end) - max(parse(since), start)).total_seconds()
             if time > 0:
-                key = (f"2025-{m:02}", r["company"])
-                people[key].add(r["emp_id"])
-                work[key] += float(r["alloc_pct"] or 0) / 100 * time / (end - start).total_seconds()
-    got = {(r["month"], r["company"]): (r["people"], r["fte"]) for r in staff_repairs.monthly_fte_report(spark, folder).collect()}
-    assert {k: n for k, (n, _) in got.items()} == {k: len(v) for k, v in people.items()}
-    assert {k: fte for k, (_, fte) in got.items()} == pytest.approx(work)
+                people[f"2025-{m:02}", company].add(i)
+                work[f"2025-{m:02}", company] += float(share or 0) / 100 * time / (end - start).total_seconds()
+    got = staff_repairs.fte_by_month(spark.createDataFrame(rows, schema), "2025-01", "2025-03").collect()
+    assert {(r["month"], r["company"]): r["people"] for r in got} == {k: len(v) for k, v in people.items()}
+    assert {(r["month"], r["company"]): r["fte"] for r in got} == pytest.approx(work)
