@@ -1,9 +1,7 @@
 """Licence notices against a comparison of every window of a text with every wording."""
 
-from itertools import product
-
 from versiontrail.llm.license_templates import GNU, TEMPLATES
-from versiontrail.llm.licenses import LEAST_DICE, scan_licenses, window_lengths, words_of
+from versiontrail.llm.licenses import LEAST_DICE, scan_licenses, words_of
 
 #: Made-up texts and the licences they state.
 TEXTS = [
@@ -30,17 +28,18 @@ def by_comparing_all(text):
     for name, wording in TEMPLATES:
         known = words_of(wording)
         pairs = set(zip(known, known[1:]))
-        for start, length in product(range(len(words) - 1), window_lengths(len(known))):
-            window = words[start : start + length]
-            own = set(zip(window, window[1:]))
-            common = len(own & pairs)
-            if own and 2 * common / (len(own) + len(pairs)) >= LEAST_DICE:
-                hits.append((-common, -2 * common / (len(own) + len(pairs)), start, name, start + len(window)))
+        for start in range(len(words) - 1):
+            own = set()
+            for end in range(start + 2, len(words) + 1):
+                own.add((words[end - 2], words[end - 1]))
+                common = len(own & pairs)
+                if 2 * common / (len(own) + len(pairs)) >= LEAST_DICE:
+                    hits.append((-common, -2 * common / (len(own) + len(pairs)), end - start, start, name))
     kept = []
     for hit in sorted(hits):
-        if not any(o[2] < hit[4] and hit[2] < o[4] for o in kept):
+        if not any(o[3] < hit[3] + hit[2] and hit[3] < o[3] + o[2] for o in kept):
             kept.append(hit)
-    return [h[3] for h in sorted(kept, key=lambda h: h[2])]
+    return [h[4] for h in sorted(kept, key=lambda h: h[3])]
 
 
 def test_notices_equal_a_comparison_of_all_windows(spark, odd_docs):
@@ -59,3 +58,19 @@ def test_odd_and_repeated_rows(spark, odd_docs):
     assert scan_licenses(odd_docs).count() == 0 == scan_licenses(odd_docs.limit(0)).count()
     twice = spark.createDataFrame([(1, "Released under the MIT License.", "x")] * 2, "doc_id long, text string, license string")
     assert [r["license"] for r in scan_licenses(twice).collect()] == ["MIT", "MIT"]
+
+
+def test_words_differ_anywhere_in_a_notice(spark):
+    """Made-up changes to the opening of a notice, and many words put into it or left out of it."""
+    terms = "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense"
+    mit = next(text for _, text in TEMPLATES if text.startswith("Permission is hereby granted"))
+    texts = [
+        mit.replace("Permission is hereby granted, free of charge,", "We grant leave at no cost"),
+        mit.replace("associated documentation files", "each of the many data sets, fonts, sounds, icons and all other associated documentation files"),
+        mit.replace(terms, "to deal in the Software"),
+        "Anybody may redistribute it under the terms of the " + mit[:60],
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = {i: by_comparing_all(text) for i, text in enumerate(texts)}
+    assert {i: [r["license"] for r in found if r["doc_id"] == i] for i in expected} == expected
+    assert expected[0] == expected[1] == ["MIT"] and expected[3] == []
