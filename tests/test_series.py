@@ -3,7 +3,10 @@
 import duckdb
 
 from tests import model
+from versiontrail import session
 from versiontrail.plans import assignments, contractors, staff, staff_publish
+from versiontrail.plans.series import run_chain, start_chain_from_snapshot
+from versiontrail.spec import DimensionSpec
 
 HIST_COLS = ["id", "first_name", "last_name", "company", "role", "sk_id", "effective_date", "expiration_date", "flag"]
 PAYLOAD = HIST_COLS[:5]
@@ -195,3 +198,18 @@ def test_csv_scan_matches_brute_force(spark, tiny, odd):
                                             *(fields + [None] * 5)[:5]])))
         got = contractors.csv_scan(spark, folder).collect()
         assert model.bag(got, cols) == model.bag(expected, cols)
+
+
+def test_more_loads_bring_no_more_passes(spark, monkeypatch):
+    """Versions that stay as they are must not be written again for every load."""
+    written, path = [], session.scratch_path
+    monkeypatch.setattr(session, "scratch_path", lambda *a: written.append(a) or path(*a))
+    used = []
+    for n in (2, 5):
+        frames = [spark.createDataFrame([(1, "x"), (2, "y" * k)], "id int, company string") for k in range(n + 1)]
+        chain = start_chain_from_snapshot(frames[0], DimensionSpec(tracked=("company",)), "2024-01-01 00:00:00")
+        written.clear()
+        run_chain(chain, [(k, f, f"2024-02-0{k} 00:00:00") for k, f in enumerate(frames[1:], 1)])
+        used.append(len(written))
+        assert sorted(r["sk_id"] for r in chain.history().collect()) == list(range(1, n + 3))
+    assert used[0] == used[1]

@@ -24,9 +24,11 @@ from versiontrail.operators.history import (
     apply_snapshot,
     closed_versions,
     initial_load,
+    check_as_of,
     union_all,
 )
 from versiontrail.operators.keys import history_bounds
+from versiontrail.operators.many_loads import apply_snapshots, fits_one_pass
 from versiontrail.session import materialize
 from versiontrail.operators.changes import q
 from versiontrail.spec import DELETE, INSERT, NOCHANGE, UPDATE, DimensionSpec
@@ -141,9 +143,30 @@ def run_chain(
     snapshots: Iterable[tuple[object, DataFrame, object]],
     on_load: Callable[[object, Transition], None] | None = None,
 ) -> Chain:
-    """Apply ``(label, snapshot, as_of)`` in order; ``on_load`` sees each transition."""
+    """Apply ``(label, snapshot, as_of)`` in order; ``on_load`` sees each transition.
+
+    Without ``on_load``, all snapshots are applied in one pass where the dimension allows it.
+    """
+    snapshots = list(snapshots)
+    if snapshots and on_load is None and fits_one_pass(chain.active, chain.spec):
+        _advance_over_all(chain, [(snapshot, as_of_text(as_of)) for _, snapshot, as_of in snapshots])
+        return chain
     for label, snapshot, as_of in snapshots:
         t = advance(chain, snapshot, as_of)
         if on_load is not None:
             on_load(label, t)
     return chain
+
+
+def _advance_over_all(chain: Chain, snapshots: list[tuple[DataFrame, str]]) -> None:
+    """Move the chain on by all snapshots at once."""
+    check_as_of(snapshots[0][1], chain.latest_change)
+    loads = apply_snapshots(chain.active, snapshots, chain.spec, chain.max_sk)
+    for (_, as_of), counts in zip(snapshots, loads.counts):
+        check_as_of(as_of, chain.latest_change)
+        chain.loads.append({"as_of": as_of, "counts": counts, "held_back": False})
+        chain.max_sk += counts[INSERT] + counts[UPDATE]
+        if any(counts[a] for a in (INSERT, UPDATE, DELETE)):
+            chain.latest_change = as_of
+    chain.closed_parts.append(loads.closed)
+    chain.active = loads.active
