@@ -1,7 +1,10 @@
 """Plan shape: no single-task numbering, no Python in the hot path, pushdown."""
 
+import pytest
+
 from versiontrail.operators.changes import label_changes
-from versiontrail.plans import staff
+from versiontrail.operators.many_loads import apply_snapshots
+from versiontrail.plans import series, staff, staff_repairs
 
 
 def plan_text(df):
@@ -54,3 +57,12 @@ def test_change_set_shuffles_each_input_once_by_key(spark, tiny):
     assert text.count("Window") == 0
     executed = plan_text(ch)
     assert executed.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("job", [staff_repairs.extend_tracking])
+def test_snapshots_are_brought_together_once(spark, tiny, monkeypatch, job):
+    passes = []
+    monkeypatch.setattr(series, "advance", lambda *_: pytest.fail("a snapshot was applied on its own"))
+    monkeypatch.setattr(series, "apply_snapshots", lambda *args: passes.append(1) or apply_snapshots(*args))
+    job(spark, tiny)
+    assert len(passes) == 1
