@@ -4,6 +4,7 @@ import pytest
 
 from versiontrail.operators.changes import label_changes
 from versiontrail.operators.many_loads import apply_snapshots
+from versiontrail.operators.repairs import one_spelling, retrack
 from versiontrail.plans import series, staff, staff_repairs
 
 
@@ -59,7 +60,16 @@ def test_change_set_shuffles_each_input_once_by_key(spark, tiny):
     assert executed.count("Exchange hashpartitioning") == 3
 
 
-@pytest.mark.parametrize("job", [staff_repairs.extend_tracking])
+def test_spelling_and_merging_shuffle_the_history_once(spark):
+    # Made-up employers.
+    rows = [(1, "Acme", "a", 1, "2024-01-01", "2024-02-01", False), (1, "ACME", "a", 2, "2024-02-01", staff.STAFF.open_end, True), (2, "Acme", "b", 3, "2024-01-01", staff.STAFF.open_end, True)]
+    schema = "id long, company string, role string, sk_id long, effective_date string, expiration_date string, flag boolean"
+    merged = retrack(one_spelling(spark.createDataFrame(rows, schema), "company", dedupe=False), staff.STAFF, staff.STAFF.tracked, dedupe=False)
+    assert plan_text(merged).count("Exchange hashpartitioning") == 1
+    assert sorted(r["company"] for r in merged.collect()) == ["Acme", "Acme"]
+
+
+@pytest.mark.parametrize("job", [staff_repairs.extend_tracking, staff.company_flows])
 def test_snapshots_are_brought_together_once(spark, tiny, monkeypatch, job):
     passes = []
     monkeypatch.setattr(series, "advance", lambda *_: pytest.fail("a snapshot was applied on its own"))
