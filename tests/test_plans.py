@@ -5,6 +5,7 @@ import pytest
 from versiontrail.operators.changes import label_changes
 from versiontrail.operators.many_loads import apply_snapshots
 from versiontrail.operators.repairs import one_spelling, retrack
+from versiontrail.operators.snapshots import classify_rows
 from versiontrail.plans import series, staff, staff_repairs
 
 
@@ -60,6 +61,12 @@ def test_change_set_shuffles_each_input_once_by_key(spark, tiny):
     assert executed.count("Exchange hashpartitioning") == 3
 
 
+def test_snapshot_rows_are_classified_after_one_shuffle(spark, tiny):
+    snaps = staff.table(spark, tiny, "staff_snapshots")
+    text = plan_text(classify_rows(snaps, "id", staff.PAYLOAD[1:], ["snap_id"]))
+    assert text.count("Exchange ") == 1 and "Join" not in text
+
+
 def test_spelling_and_merging_shuffle_the_history_once(spark):
     # Made-up employers.
     rows = [(1, "Acme", "a", 1, "2024-01-01", "2024-02-01", False), (1, "ACME", "a", 2, "2024-02-01", staff.STAFF.open_end, True), (2, "Acme", "b", 3, "2024-01-01", staff.STAFF.open_end, True)]
