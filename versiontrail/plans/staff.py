@@ -26,6 +26,7 @@ from versiontrail.operators.changes import (
 )
 from versiontrail.operators.history import Transition, apply_snapshot, initial_load
 from versiontrail.operators.keys import dense_number, history_bounds, max_surrogate_key
+from versiontrail.operators.many_loads import ACTION, BEFORE, END, LOAD
 from versiontrail.operators.snapshots import (
     CLEAN,
     classify_rows,
@@ -291,13 +292,13 @@ def initial_load_job(spark: SparkSession, tables: str) -> DataFrame:
 # Chains of loads ------------------------------------------------------------
 
 
-def _series(spark: SparkSession, tables: str, upto: int | None = None, on_load=None) -> Chain:
+def _series(spark: SparkSession, tables: str, upto: int | None = None) -> Chain:
     snaps = table(spark, tables, "staff_snapshots")
     history = table(spark, tables, "staff_history")
     times = load_times(spark, tables)
     ks = sorted(times) if upto is None else [k for k in sorted(times) if k <= upto]
     chain = start_chain(history, STAFF)
-    return run_chain(chain, [(k, typed_snapshot(snaps, k), times[k]) for k in ks], on_load)
+    return run_chain(chain, [(k, typed_snapshot(snaps, k), times[k]) for k in ks])
 
 
 def apply_snapshot_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -315,41 +316,25 @@ def action_counts(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "snap_id int, Action string, n bigint")
 
 
-def _flows(k: int, t: Transition) -> DataFrame:
-    c = t.changes
-    a = q(STAFF.action)
-    h, s = q("company" + HISTORY_SUFFIX), q("company" + CURRENT_SUFFIX)
-    moved = (a == F.lit(UPDATE)) & ~h.eqNullSafe(s)
-    events = c.select(
-        F.explode(
-            F.array(
-                F.struct(F.when(a == F.lit(INSERT), s).alias("company"), (a == F.lit(INSERT)).alias("on"), F.lit("j").alias("kind")),
-                F.struct(F.when(a == F.lit(DELETE), h).alias("company"), (a == F.lit(DELETE)).alias("on"), F.lit("l").alias("kind")),
-                F.struct(s.alias("company"), moved.alias("on"), F.lit("i").alias("kind")),
-                F.struct(h.alias("company"), moved.alias("on"), F.lit("o").alias("kind")),
-            )
-        ).alias("e")
-    ).where(q("e")["on"])
-    return (
-        events.groupBy(q("e")["company"].alias("company"))
-        .agg(
-            F.count(F.when(q("e")["kind"] == "j", 1)).alias("joiners"),
-            F.count(F.when(q("e")["kind"] == "l", 1)).alias("leavers"),
-            F.count(F.when(q("e")["kind"] == "i", 1)).alias("moved_in"),
-            F.count(F.when(q("e")["kind"] == "o", 1)).alias("moved_out"),
-        )
-        .select(F.lit(k).cast("int").alias("snap_id"), "*")
-    )
-
-
 def company_flows(spark: SparkSession, tables: str) -> DataFrame:
     """Joiners, leavers and movers per employer at each load of the series."""
-    parts: list[DataFrame] = []
-    _series(spark, tables, on_load=lambda k, t: parts.append(materialize(_flows(k, t))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    opened_by, closed_by, old = q(ACTION), q(END), q(BEFORE)["company"]
+    opened, updated = q(LOAD) > 0, (q(LOAD) > 0) & (opened_by == F.lit(UPDATE))
+    moved = updated & ~old.eqNullSafe(q("company"))
+    event = lambda on, load, company, kind, n=1: F.when(on, F.struct(load.alias("load"), company.alias("company"), F.lit(kind).alias("kind"), F.lit(n).alias("n")))
+    events = F.array(
+        event(opened & (opened_by == F.lit(INSERT)), q(LOAD), q("company"), "joiners"),
+        # Every closed version counts as a leaver, less those that an update replaced.
+        event(closed_by.isNotNull(), closed_by, q("company"), "leavers"),
+        event(updated, q(LOAD), old, "leavers", -1),
+        event(moved, q(LOAD), q("company"), "moved_in"),
+        event(moved, q(LOAD), old, "moved_out"),
+    )
+    rows = _series(spark, tables).versions.select(F.explode(F.array_compact(events)).alias("e")).select("e.*")
+    kinds = ["joiners", "leavers", "moved_in", "moved_out"]
+    flows = rows.groupBy("load", "company").agg(*[F.coalesce(F.sum(F.when(q("kind") == F.lit(k), q("n"))), F.lit(0)).alias(k) for k in kinds])
+    snap_ids = F.array(*[F.lit(k) for k in sorted(load_times(spark, tables))])
+    return flows.where(F.greatest(*kinds) > 0).select(F.get(snap_ids, q("load") - 1).cast("int").alias("snap_id"), "company", *kinds)
 
 
 def history_rebuild_from_snapshots(spark: SparkSession, tables: str) -> DataFrame:
