@@ -1,10 +1,10 @@
 """Change detection: match the open history with a snapshot and label each key.
 
-Plan shape.  Open and null-flag history rows are de-duplicated and reduced
-to one row per key by an aggregate that combines map-side, so a key with
-any number of rows costs one shuffled row per task; the aggregate counts the
-key's rows and carries the row itself, which is exact when the key has a
-single row.  The snapshot is reduced to one row per key the same way.  The
+Plan shape.  Open and null-flag history rows are dealt out by key, then
+de-duplicated and reduced to one row per key where they meet; the aggregate
+counts the key's rows and carries the row itself, which is exact when the key
+has a single row.  Snapshot rows are reduced the same way.  Most keys have one
+row only, so combining rows before they are dealt out would gain nothing.  The
 full outer join between the two is therefore one-to-one and cannot be
 skewed, and both sides arrive hash-partitioned on the key, so it adds no
 exchange of its own.  Closed history rows never enter the comparison.
@@ -57,11 +57,13 @@ def open_side(history: DataFrame, spec: DimensionSpec, dedupe: bool = True) -> D
     """One row per key of the open and null-flag history rows (copies once):
     the number of rows, open rows and null-flag rows, and the row itself
     (meaningful when there is a single row)."""
-    rows = open_rows(history, spec)
+    keys = [q(k) for k in spec.keys]
+    # Dealt out by key once; copies, which share their key, meet there too.
+    rows = open_rows(history, spec).repartition(*keys)
     if dedupe:
         rows = rows.distinct()
     others = [c for c in rows.columns if c not in spec.keys]
-    return rows.groupBy(*[q(k) for k in spec.keys]).agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(N_HIST),
         F.count(F.when(q(spec.flag), 1)).alias(N_OPEN),
         F.count(F.when(q(spec.flag).isNull(), 1)).alias(N_NULL_FLAG),
@@ -83,9 +85,8 @@ def snapshot_side(snapshot: DataFrame, spec: DimensionSpec, payload: list[str])
     """One row per snapshot key, with ``N_ROWS`` 1 when all its rows agree and
     2 when it has two different rows.
 
-    The smallest and largest row of each key are found by one aggregate that
-    combines map-side, so a key repeated any number of times costs one
-    shuffled row per task; the key conflicts exactly when they differ.
+    The key conflicts exactly when its smallest and largest row differ.  Rows are
+    dealt out by key first: combined before that, every key would send both rows.
     Payloads Spark cannot order (maps) take a distinct-then-count plan.
     """
     types = {f.name: f.dataType for f in snapshot.schema.fields}
@@ -95,7 +96,7 @@ def snapshot_side(snapshot: DataFrame, spec: DimensionSpec, payload: list[str])
         return snapshot.groupBy(*keys).agg(F.lit(1).alias(N_ROWS))
     if all(_orderable(types[c]) for c in others):
         row = F.struct(*[q(c) for c in others])
-        agg = snapshot.groupBy(*keys).agg(F.min(row).alias("__vt_lo"), F.max(row).alias("__vt_hi"))
+        agg = snapshot.repartition(*keys).groupBy(*keys).agg(F.min(row).alias("__vt_lo"), F.max(row).alias("__vt_hi"))
         return agg.select(
             *keys,
             F.when(q("__vt_lo").eqNullSafe(q("__vt_hi")), 1).otherwise(2).alias(N_ROWS),

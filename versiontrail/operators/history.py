@@ -103,6 +103,11 @@ def initial_load(
     return stamp_open(numbered, spec, as_of).select(*[q(c) for c in spec.history_columns(payload)])
 
 
+def history_side(changes: DataFrame, action: str, spec: DimensionSpec, columns: list[str]) -> DataFrame:
+    """The history rows of keys that got ``action``, as they were stored before the load."""
+    return changes.where(q(spec.action) == F.lit(action)).select(*[q(c + HISTORY_SUFFIX).alias(c) for c in columns])
+
+
 @dataclass
 class Transition:
     """One snapshot applied to a history, split into its parts.
@@ -126,11 +131,8 @@ class Transition:
         return self.spec.history_columns(self.payload)
 
     def _history_side(self, action: str) -> DataFrame:
-        hist = [c + HISTORY_SUFFIX for c in self.columns]
-        rows = self.changes.where(q(self.spec.action) == F.lit(action))
-        if action == SKIPPED:
-            rows = rows.where(q(SINGLE))
-        return rows.select(*[q(h).alias(c) for h, c in zip(hist, self.columns)])
+        rows = self.changes.where(q(SINGLE)) if action == SKIPPED else self.changes
+        return history_side(rows, action, self.spec, self.columns)
 
     @property
     def multi_rows(self) -> DataFrame:
@@ -168,9 +170,13 @@ class Transition:
         """Every history-side row of the change set in one projection: kept
         as stored for unchanged and left-alone keys, closed at the load time
         for deleted and changed keys.  ``closing`` marks the closed rows."""
+        return self._old_side(NOCHANGE, DELETE, UPDATE)
+
+    def _old_side(self, *actions: str) -> DataFrame:
+        """`old_side` for left-alone keys and those with one of ``actions``."""
         a = q(self.spec.action)
         closing = a.isin(DELETE, UPDATE)
-        kept = a.isin(NOCHANGE, DELETE, UPDATE) | ((a == F.lit(SKIPPED)) & F.coalesce(q(SINGLE), F.lit(False)))
+        kept = a.isin(*actions) | ((a == F.lit(SKIPPED)) & F.coalesce(q(SINGLE), F.lit(False)))
         cols = []
         for c in self.columns:
             h = q(c + HISTORY_SUFFIX)
@@ -227,12 +233,13 @@ class Transition:
             [self.old_side.where(~q(CLOSING)), self.multi_rows, self.opened], self.columns
         )
 
-    def state(self) -> DataFrame:
+    def state(self, unchanged: bool = True) -> DataFrame:
         """The rows this load closed and the new active part, told apart by
-        ``CLOSING``; two scans of the change set in all."""
+        ``CLOSING``; two scans of the change set in all.  The change set keeps the
+        ``unchanged`` rows, so a caller that reads them there need not write them again."""
         return union_all(
             [
-                self.old_side,
+                self.old_side if unchanged else self._old_side(DELETE, UPDATE),
                 self.multi_rows.withColumn(CLOSING, F.lit(False)),
                 self.opened.withColumn(CLOSING, F.lit(False)),
             ],
@@ -270,13 +277,15 @@ def apply_snapshot(
     as_of,
     dedupe_history: bool = True,
     bounds: tuple[int, str | None] | None = None,
+    changes_path: str | None = None,
 ) -> Transition:
     """Apply one full snapshot to a history at load time ``as_of``.
 
     Checks run before any row is written: the configuration, schema drift,
     the load time against the newest recorded change, and null snapshot keys.
     ``bounds`` (largest key, newest change) may be passed when the caller
-    already knows them, which saves a pass over the history.
+    already knows them, which saves a pass over the history.  The change set is
+    written to ``changes_path``, or to a fresh folder.
     """
     as_of = as_of_text(as_of)
     payload = spec.payload_of_history(history)
@@ -290,6 +299,7 @@ def apply_snapshot(
         observed,
         change_metrics(spec),
         name="changes",
+        path=changes_path,
     )
     counts = {k: int(v) for k, v in observed.get.items()}
     if counts.pop("null_keys"):

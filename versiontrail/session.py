@@ -37,7 +37,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/versiontrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, observation=None, metrics=None, name: str = "stage", partition_by: tuple[str, ...] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, observation=None, metrics=None, name: str = "stage", partition_by: tuple[str, ...] = (), path: str | None = None
+) -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint folder and read it back.
 
     Later actions read the files instead of recomputing the plan, every action
@@ -45,11 +47,12 @@ def materialize(df: DataFrame, observation=None, metrics=None, name: str = "stag
     columnar, so later passes read only the columns they use.  When
     ``observation`` and ``metrics`` are given, the metrics are computed during
     the same write (no extra pass over the data).  Later filters on the columns of
-    ``partition_by`` read only the files they need.
+    ``partition_by`` read only the files they need.  A caller that needs the table after a
+    restart names its ``path``; an earlier attempt there is replaced.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    mode, path = ("overwrite", path) if path else ("errorifexists", scratch_path(spark, name))
     if observation is not None:
         df = df.observe(observation, *metrics)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])

@@ -7,8 +7,8 @@ notes how far landing time has advanced.  Snapshot ``k`` is complete once landin
 applied in order, by the batch rules of `apply_snapshot`.
 
 Everything is kept in Parquet tables with a partition per batch or load (`versiontrail.sources.batches`).
-A load writes the rows it closed and the rows that are active after it, so closed versions are
-written once.  Its action counts are written last and mark it as done.  After a stop, a replayed
+A load writes its change set, which holds the unchanged rows, and beside it the rows that it closed,
+opened or left alone.  Its action counts are written last and mark it as done.  After a stop, a replayed
 batch or a load that was cut off replaces its own partition; nothing is applied twice or lost.
 """
 
@@ -23,12 +23,11 @@ from pyspark.sql import types as T
 
 from versiontrail.functions.columns import parse_key
 from versiontrail.operators.changes import q
-from versiontrail.operators.history import CLOSING, apply_snapshot
+from versiontrail.operators.history import CLOSING, apply_snapshot, history_side
 from versiontrail.plans.publish import history_meta, next_meta
 from versiontrail.plans.series import closed_versions_condition
-from versiontrail.session import materialize
 from versiontrail.sources.batches import BATCH, batch_written, read_batches, write_batch
-from versiontrail.spec import ACTIONS, DimensionSpec
+from versiontrail.spec import ACTIONS, NOCHANGE, DimensionSpec
 
 LATE = "late"
 LOADS = T.StructType(
@@ -87,15 +86,16 @@ class SnapshotStreamLoader:
     # --- applying snapshots --------------------------------------------------
 
     def _write_load(self, load: int, state: DataFrame, meta: dict, counts: dict) -> None:
-        """Write a load's closed and active rows, then its counts, which mark it as done."""
+        """Write a load's rows other than the unchanged ones, then its counts, which mark it as done."""
         write_batch(state.select(*self.history_schema.fieldNames()), f"{self.root}/history", load, (CLOSING,))
         rows = [(a, int(counts.get(a, 0)), meta["max_sk"], meta["latest_change"]) for a in ACTIONS]
         write_batch(self.spark.createDataFrame(rows, LOADS).coalesce(1), f"{self.root}/loads", load)
         self.done, self.meta = load, meta
 
     def _start(self) -> None:
-        base = materialize(self.base_history.select(*self.columns).distinct(), name="stream-base")
-        self._write_load(0, base.withColumn(CLOSING, closed_versions_condition(self.spec)), history_meta(base, self.spec), {})
+        base = self.base_history.select(*self.columns)
+        state = base.distinct().withColumn(CLOSING, closed_versions_condition(self.spec))
+        self._write_load(0, state, history_meta(base, self.spec), {})
 
     def on_time_rows(self, k: int) -> DataFrame:
         """Landed on-time rows of snapshot ``k`` from every batch."""
@@ -116,8 +116,10 @@ class SnapshotStreamLoader:
                 *[q(c) for c in self.payload[1:]],
             ).where(q(self.spec.keys[0]).isNotNull())
             bounds = (int(self.meta["max_sk"]), self.meta["latest_change"])
-            t = apply_snapshot(self.active(), typed, self.spec, as_of, dedupe_history=False, bounds=bounds)
-            self._write_load(k, t.state(), next_meta(self.meta, t), t.counts)
+            t = apply_snapshot(
+                self.active(), typed, self.spec, as_of, dedupe_history=False, bounds=bounds, changes_path=self._changes(k)
+            )
+            self._write_load(k, t.state(unchanged=False), next_meta(self.meta, t), t.counts)
             applied.append(k)
         return applied
 
@@ -127,16 +129,24 @@ class SnapshotStreamLoader:
 
     # --- results --------------------------------------------------------------
 
-    def _versions(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.root}/history", self.history_schema).where(F.col(BATCH) <= self.done)
+    def _changes(self, load: int) -> str:
+        return f"{self.root}/changes/{BATCH}={load}"
+
+    def _with_unchanged(self, written: Column) -> DataFrame:
+        """The ``written`` rows of all loads so far, and those that the newest load left unchanged."""
+        versions = read_batches(self.spark, f"{self.root}/history", self.history_schema)
+        rows = versions.where((F.col(BATCH) <= self.done) & written).select(*self.columns)
+        if self.done <= 0:
+            return rows
+        return rows.unionByName(history_side(self.spark.read.parquet(self._changes(self.done)), NOCHANGE, self.spec, self.columns))
 
     def history(self) -> DataFrame:
         """Every version after the newest load: what each load closed, and what is active now."""
-        return self._versions().where(q(CLOSING) | (F.col(BATCH) == self.done)).select(*self.columns)
+        return self._with_unchanged(q(CLOSING) | (F.col(BATCH) == self.done))
 
     def active(self) -> DataFrame:
         """The versions that are not closed."""
-        return self._versions().where(~q(CLOSING) & (F.col(BATCH) == self.done)).select(*self.columns)
+        return self._with_unchanged(~q(CLOSING) & (F.col(BATCH) == self.done))
 
     def current(self) -> DataFrame:
         """The open version of every key."""
