@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from versiontrail.operators.changes import open_side
+from versiontrail.plans import staff_repairs
 from versiontrail.plans.staff import PAYLOAD, STAFF
 from versiontrail.sources.batches import read_batches
 from versiontrail.streaming.snapshot_stream import SnapshotStreamLoader
@@ -48,3 +49,23 @@ def test_copies_are_removed_where_the_rows_of_a_key_meet(spark):
     history = _history(spark)
     side = open_side(history.unionByName(history), STAFF)
     assert _exchanges(side) == 1 and {r[0] for r in side.select("__vt_n_hist").collect()} == {1}
+
+
+def test_a_timeline_is_built_where_employees_meet(spark, monkeypatch):
+    staff = spark.createDataFrame(
+        [(1, 10, "C", "D", "b", "d"), (1, 11, "C", "E", "e", "g"), (2, 12, "C", "D", "a", "c")],
+        "id long, sk_id long, company string, role string, effective_date string, expiration_date string",
+    )
+    assigned = spark.createDataFrame(
+        [(1, "P", 1, 50, "a", "h"), (1, "Q", 2, 50, "c", "f"), (2, "P", 3, 50, "d", "e"), (3, "P", 4, 50, "a", "b")],
+        "emp_id long, project_code string, sk_id long, alloc_pct int, effective_date string, expiration_date string",
+    )
+    monkeypatch.setattr(staff_repairs, "apply_snapshot_series", lambda *_: staff.hint("merge"))
+    monkeypatch.setattr(staff_repairs, "assignment_history_series", lambda *_: assigned)
+    timeline = staff_repairs.staff_assignment_timeline(spark, "")
+    assert _exchanges(timeline) == 2
+    found = sorted((r["assignment_sk_id"], r["valid_from"], r["valid_to"], r["staff_sk_id"]) for r in timeline.collect())
+    assert found == [
+        (1, "a", "b", None), (1, "b", "d", 10), (1, "d", "e", None), (1, "e", "g", 11), (1, "g", "h", None),
+        (2, "c", "d", 10), (2, "d", "e", None), (2, "e", "f", 11), (3, "d", "e", None), (4, "a", "b", None),
+    ]
