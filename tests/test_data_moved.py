@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from versiontrail.operators.changes import open_side
 from versiontrail.plans import staff_repairs
+from versiontrail.plans.series import advance, start_chain
 from versiontrail.plans.staff import PAYLOAD, STAFF
 from versiontrail.sources.batches import read_batches
 from versiontrail.streaming.snapshot_stream import SnapshotStreamLoader
@@ -41,6 +42,18 @@ def test_a_streamed_load_writes_changed_versions_only_and_survives_a_restart(spa
     assert {r["batch"]: r["count"] for r in written} == {0: 100, 1: 2, 2: 2}
 
 
+def test_a_chained_load_reads_unchanged_versions_from_the_change_set(spark, monkeypatch):
+    from versiontrail.plans import series
+
+    written, write = [], series.materialize
+    monkeypatch.setattr(series, "materialize", lambda df, *a, **k: written.append(write(df, *a, **k)) or written[-1])
+    history = _history(spark)
+    chain = start_chain(history, STAFF)
+    advance(chain, _changed(history, 7, "E"), FIRST)
+    assert [w.count() for w in written] == [2]
+    assert chain.active.count() == 100 and chain.history().count() == 101
+
+
 def _exchanges(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 

@@ -1,8 +1,8 @@
 """A chain of snapshot loads.
 
 Closed versions never change again, so a chain only carries the non-closed
-rows (the active part) from load to load.  Each load's newly closed rows and
-the new active part are checkpointed, which cuts the lineage between loads
+rows (the active part) from load to load.  Each load's change set and the rows
+it closed or opened are written, which cuts the lineage between loads
 and means a load never rereads or rewrites the closed part of the history.
 The history after the chain is the union of the closed parts and the last
 active part.
@@ -119,13 +119,16 @@ def advance(
     chain.loads.append({"as_of": t.as_of, "counts": dict(t.counts), "held_back": held_back})
     if held_back:
         return t
-    after = t.state()
+    # Unchanged rows are read where the change set holds them, unless rows outside the delivery are written anyway.
+    after = t.state(unchanged=covered is not None)
     if covered is not None:
         after = after.unionByName(chain.active.where(~covered).withColumn(CLOSING, F.lit(False)))
     # One write holds both the rows this load closed and the new active part.
     state = materialize(after, name="chain-state", partition_by=(CLOSING,))
     chain.closed_parts.append(state.where(q(CLOSING)).drop(CLOSING))
     chain.active = state.where(~q(CLOSING)).drop(CLOSING)
+    if covered is None:
+        chain.active = chain.active.unionByName(t.unchanged)
     chain.max_sk = t.max_sk_after
     if any(t.counts.get(a, 0) for a in (INSERT, UPDATE, DELETE)):
         chain.latest_change = t.as_of
