@@ -2,13 +2,15 @@
 
 import hashlib
 import os
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from versiontrail.llm.alignment import align_documents, alignment_digests, byte_letters, count_links, pair_counts
+from versiontrail.llm.alignment import Aligner, align_documents, alignment_digests, byte_letters, byte_level_side, count_links, pair_counts, piece_side
 from versiontrail.session import materialize
 
 
@@ -89,3 +91,18 @@ def test_counts_are_of_the_whole_corpus_whatever_the_blocks(spark, tiny, brute):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_links(materialize(align_documents(docs))).count() == 0
+
+
+def test_memory_of_a_block_stays_a_small_multiple_of_its_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json") as spec, open(f"{folder}/piece_bpe_32k.model", "rb") as model:
+        aligner = Aligner(byte_level_side(spec.read()), piece_side(model.read()))
+    words = random.Random(5)
+    known = ["the", "history", "of", "employers", "unremarkable", "versions", "a", "keeps"]
+    texts = [" ".join(words.choices(known, k=300)) for _ in range(600)]
+    aligner.align(texts[:1], 0)
+    tracemalloc.start()
+    aligner.align(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * sum(map(len, texts))

@@ -16,7 +16,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain
 
@@ -34,6 +34,8 @@ from versiontrail.session import materialize
 
 #: Texts are aligned in blocks of so many characters, or one text.
 BLOCK_CHARS = 2_000_000
+#: The tokens of so many characters, or of one text, are laid out at a time.
+PART_CHARS = 200_000
 
 #: How byte-level tokenizers cut a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,6 +160,26 @@ class Aligner:
 
     def align(self, texts: list[str], block: int) -> dict[str, pa.Array]:
         """The columns of ``ALIGNED`` for the texts, and a last row that lists the pairs of the block."""
+        # The frames of all tokens are many times as large as the text, so they are built for a part of the block at a time.
+        found = [self._align_part(texts[i:j]) for i, j in _runs([len(t) for t in texts], PART_CHARS)]
+        counts, groups, keys = zip(*found) if found else ([np.zeros((4, 0), np.int64)], [[]], [np.zeros(0, np.int64)])
+        counts, keys = np.concatenate(counts, axis=1), np.concatenate(keys)
+        n_links = counts[3]
+        link, pairs = pd.factorize(keys)
+        doc = np.repeat(np.arange(len(texts)), n_links)
+        held = np.bincount(pd.unique(doc * max(1, len(pairs)) + link) % max(1, len(pairs)), minlength=len(pairs))
+        numbers = [pa.array(np.append(n, 0), pa.int64()) for n in counts]
+        own = pa.ListArray.from_arrays(np.append(0, n_links.cumsum()).astype(np.int32), link.astype(np.int32))
+        return dict(zip(("n_a", "n_b", "n_groups", "n_links"), numbers)) | {
+            "groups": pa.array([*chain.from_iterable(groups), None], pa.string()),
+            "block": pa.array(np.full(len(texts) + 1, block), pa.int64()),
+            "links": pa.concat_arrays([own, pa.nulls(1, own.type)]),
+            "pairs": pa.array([None] * len(texts) + [pairs], pa.list_(pa.int64())),
+            "held": pa.array([None] * len(texts) + [held], pa.list_(pa.int32())),
+        }
+
+    def _align_part(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Per text the numbers of tokens of both sides, of groups and of links, and its groups; the pair of ids of every link, text by text."""
         found = self._tokens(texts)
         sides, frames = (self.a, self.b), []
         for side in (0, 1):
@@ -170,23 +192,11 @@ class Aligner:
         a, b = frames
         rows_a, rows_b = overlaps(a[["doc", "start", "row"]], b[["doc", "start", "row"]])
         doc = a["doc"].to_numpy()[rows_a]
-        link, pairs = pd.factorize(a["id"].to_numpy()[rows_a] << 32 | b["id"].to_numpy()[rows_b])
-        held = np.bincount(pd.unique(doc * max(1, len(pairs)) + link) % max(1, len(pairs)), minlength=len(pairs))
-
+        keys = a["id"].to_numpy()[rows_a] << 32 | b["id"].to_numpy()[rows_b]
         ends = np.intersect1d(a["end"].to_numpy(), b["end"].to_numpy(), assume_unique=True)
         n_groups, groups = self._groups(a, b, ends, len(texts))
-        by_doc = np.argsort(doc, kind="stable")
-        n_links = np.bincount(doc, minlength=len(texts))
-        n_tokens = [np.bincount(side["doc"], minlength=len(texts)) for side in (a, b)]
-        numbers = [pa.array(np.append(n, 0), pa.int64()) for n in (*n_tokens, n_groups, n_links)]
-        own = pa.ListArray.from_arrays(np.append(0, n_links.cumsum()).astype(np.int32), link[by_doc].astype(np.int32))
-        return dict(zip(("n_a", "n_b", "n_groups", "n_links"), numbers)) | {
-            "groups": pa.array([*groups, None], pa.string()),
-            "block": pa.array(np.full(len(texts) + 1, block), pa.int64()),
-            "links": pa.concat_arrays([own, pa.nulls(1, own.type)]),
-            "pairs": pa.array([None] * len(texts) + [pairs], pa.list_(pa.int64())),
-            "held": pa.array([None] * len(texts) + [held], pa.list_(pa.int32())),
-        }
+        counts = [np.bincount(side["doc"], minlength=len(texts)) for side in (a, b)]
+        return np.stack([*counts, n_groups, np.bincount(doc, minlength=len(texts))]), groups, keys[np.argsort(doc, kind="stable")]
 
     def _groups(self, a: pd.DataFrame, b: pd.DataFrame, ends: np.ndarray, texts: int) -> tuple[np.ndarray, list[str]]:
         """Per text, the number of groups and their ids: ``a1,a2|b1;a3|b2,b3``."""
@@ -230,11 +240,15 @@ def align_documents(docs: DataFrame, shared: Broadcast | None = None, block_char
 
 def _blocks(batch: pa.RecordBatch, chars: int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with a bounded sum of text, or one row."""
-    block = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // chars
-    stops = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
-    for start, stop in zip(stops, stops[1:]):
-        if start < stop:
-            yield batch.slice(start, stop - start)
+    for start, stop in _runs(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False), chars):
+        yield batch.slice(start, stop - start)
+
+
+def _runs(sizes: Sequence[int], most: int) -> list[tuple[int, int]]:
+    """Where to cut a row of texts of these sizes into runs of about ``most`` characters, or of one text."""
+    run = np.cumsum(sizes, dtype=np.int64) // most
+    stops = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]
+    return [(start, stop) for start, stop in zip(stops, stops[1:]) if start < stop]
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
