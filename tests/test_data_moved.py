@@ -82,3 +82,19 @@ def test_a_timeline_is_built_where_employees_meet(spark, monkeypatch):
         (1, "a", "b", None), (1, "b", "d", 10), (1, "d", "e", None), (1, "e", "g", 11), (1, "g", "h", None),
         (2, "c", "d", 10), (2, "d", "e", None), (2, "e", "f", 11), (3, "d", "e", None), (4, "a", "b", None),
     ]
+
+
+def test_history_and_snapshots_are_compared_where_employees_meet(spark, monkeypatch, tmp_path):
+    values = lambda company, role: {"first_name": "A", "last_name": "B", "company": company, "role": role}
+    landed = [("1", values("C", None)), ("2", values("C", "D")), ("3", values("C", "D")), ("4", values("C", "D")), ("4", values("C", "E")), ("6", values("C", "D"))]
+    landed = [{"snap_id": k, "id": i, **v} for k in (1, 2) for i, v in landed + [("6", values("C", "D"))]]
+    spark.createDataFrame(landed, "snap_id int, id string, first_name string, last_name string, company string, role string").write.parquet(f"{tmp_path}/staff_snapshots.parquet")
+    held = [(1, "C", None, "a", "z"), (2, "C", "F", "a", "c"), (2, "C", "D", "c", "z"), (4, "C", "D", "a", "c"), (5, "C", "D", "a", "z"), (6, "X", "D", "a", "z"), (6, "C", "D", "c", "z")]
+    history = spark.createDataFrame(held, "id long, company string, role string, effective_date string, expiration_date string")
+    monkeypatch.setattr(staff_repairs, "apply_snapshot_series", lambda *_: history)
+    monkeypatch.setattr(staff_repairs, "load_times", lambda *_: {1: "b", 2: "d"})
+    found = staff_repairs.reconcile_history_with_snapshots(spark, str(tmp_path))
+    assert _exchanges(found) == 1
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, "differs"), (1, 3, "missing"), (1, 4, "extra"), (1, 5, "extra"), (1, 6, "differs"), (2, 3, "missing"), (2, 5, "extra"),
+    ]
